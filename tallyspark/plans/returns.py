@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tallyspark.operators import outcomes as oc, tasks as tk, writeback as wb
 from tallyspark.schemas import OUTCOME_COLUMNS, TASK_KEY, TYPED_TASKS
 from tallyspark.session import fresh_dir
-from tallyspark.sources.sinks import read_latest, write_snapshot
+from tallyspark.sources.sinks import complete_versions, read_latest, version_path, write_snapshot
 from tallyspark.sources.tables import read_attempts, read_login_failures, read_sheet_rows
 
 RUN_TS = "2026-01-05T00:00:00"
@@ -134,6 +134,9 @@ def writeback_run(spark: SparkSession, tables_dir: str, snapshot_root: str,
     captures are reported.
     """
     version = run_version(run_ts)
+    if not dry_run and version in complete_versions(spark, snapshot_root):
+        # A replay: the version is complete and would be rewritten identically.
+        return spark.read.schema(TYPED_TASKS).parquet(version_path(snapshot_root, version))
     base = read_latest(spark, snapshot_root, TYPED_TASKS, before=version)
     if base is None:
         base = _typed(spark, tables_dir)
