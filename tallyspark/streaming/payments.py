@@ -84,25 +84,42 @@ def run_cohort_active_users(spark: SparkSession, lines: DataFrame, out: str, che
     run_available(months, "update", sink, checkpoint)
 
 
-def _run(spark: SparkSession, tables_dir: str, kind: str, job, result: str = "",
-         max_files: int | None = None) -> DataFrame:
-    work = fresh_dir(spark, kind)
+def stream_job(spark: SparkSession, job, source: str, work: str, result: str = "",
+               max_files: int | None = None) -> DataFrame | None:
+    """Run (or resume) ``job`` over the payment files at ``source`` in ``work``.
+
+    Returns the newest published result, or None before any batch.
+    """
     out = f"{work}/out"
-    job(spark, _source(spark, tables_dir, max_files), out, f"{work}/checkpoint")
+    lines = read_stream(spark, source, schemas.PAYMENTS, max_files)
+    job(spark, lines, out, f"{work}/checkpoint")
     return read_latest(spark, f"{out}/{result}" if result else out)
 
 
+def _run(spark: SparkSession, tables_dir: str, kind: str, job, batch_op, result: str = "") -> DataFrame:
+    found = stream_job(spark, job, table_path(tables_dir, "payments"), fresh_dir(spark, kind), result)
+    if found is None:
+        return batch_op(spark.createDataFrame([], schemas.PAYMENTS))
+    return found
+
+
+def _cells(txns: DataFrame) -> DataFrame:
+    from tallyspark.operators.cohorts import cohort_active_users
+    return cohort_active_users(txns)
+
+
 def streaming_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir, "stream-category-counts", run_category_counts)
+    return _run(spark, tables_dir, "stream-category-counts", run_category_counts, pay.category_counts)
 
 
 def streaming_user_net_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir, "stream-user-net", run_user_net_amounts)
+    return _run(spark, tables_dir, "stream-user-net", run_user_net_amounts, pay.user_net_amounts)
 
 
 def streaming_monthly_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir, "stream-monthly-flow", run_monthly_net_flow, "flow")
+    return _run(spark, tables_dir, "stream-monthly-flow", run_monthly_net_flow, pay.monthly_net_flow,
+                "flow")
 
 
 def streaming_cohort_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir, "stream-cohorts", run_cohort_active_users, "cells")
+    return _run(spark, tables_dir, "stream-cohorts", run_cohort_active_users, _cells, "cells")

@@ -103,26 +103,38 @@ def incremental_job(spark: SparkSession, tables_dir: str, work: str, attempts_pa
     return work
 
 
-def deduplicated_attempt_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = fresh_dir(spark, "stream-captures")
-    run_deduplication(spark, _attempt_stream(spark, table_path(tables_dir, "return_attempts")),
-                      f"{work}/out", f"{work}/checkpoint")
+def deduplication_job(spark: SparkSession, source: str, work: str,
+                      max_files: int | None = None) -> DataFrame:
+    """Run (or resume) the de-duplication of captures at ``source``; all distinct so far."""
+    run_deduplication(spark, _attempt_stream(spark, source, max_files), f"{work}/out",
+                      f"{work}/checkpoint")
     if not _has_batches(spark, f"{work}/out"):
         return _empty_attempts(spark)
     return read_capture_log(spark, f"{work}/out")
 
 
+def deduplicated_attempt_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deduplication_job(spark, table_path(tables_dir, "return_attempts"),
+                             fresh_dir(spark, "stream-captures"))
+
+
 def _has_batches(spark: SparkSession, root: str) -> bool:
     from tallyspark.sources.sinks import _fs
     fs, path, _ = _fs(spark, root)
     return fs.exists(path)
 
 
-def process_returns_incrementally(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = incremental_job(spark, tables_dir, fresh_dir(spark, "stream-returns"))
+def latest_tasks(spark: SparkSession, work: str) -> DataFrame:
     return read_latest(spark, f"{work}/tasks", schemas.TYPED_TASKS)
 
 
-def streaming_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = incremental_job(spark, tables_dir, fresh_dir(spark, "stream-returns"))
+def latest_summary(spark: SparkSession, work: str) -> DataFrame:
     return read_latest(spark, f"{work}/summary")
+
+
+def process_returns_incrementally(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return latest_tasks(spark, incremental_job(spark, tables_dir, fresh_dir(spark, "stream-returns")))
+
+
+def streaming_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return latest_summary(spark, incremental_job(spark, tables_dir, fresh_dir(spark, "stream-returns")))
