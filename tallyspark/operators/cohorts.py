@@ -118,7 +118,10 @@ def cohort_matrix(txns: DataFrame, months: list[date] | None = None) -> DataFram
 
 def cohort_heat_cells(txns: DataFrame, cutoff: float = 0.6) -> DataFrame:
     """Positive cells, flagged ``dark`` when above cutoff x the largest cell."""
-    cells = cohort_active_users(txns)
+    return heat_cells_from_cells(cohort_active_users(txns), cutoff)
+
+
+def heat_cells_from_cells(cells: DataFrame, cutoff: float = 0.6) -> DataFrame:
     top = cells.agg(F.max("active_users").alias("top")).first()["top"]
     if top is None:
         return cells.withColumn("dark", F.lit(False)).limit(0)

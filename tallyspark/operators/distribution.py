@@ -193,17 +193,20 @@ BOX_PLOT_COLUMNS = ["q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
                     "lower_whisker", "upper_whisker", "min", "max"]
 
 
-def box_plot_stats(values: DataFrame, col: str = "amount", whis: float = 1.5) -> DataFrame:
+def box_plot_stats(values: DataFrame, col: str = "amount", whis: float = 1.5,
+                   figures: dict | None = None) -> DataFrame:
+    """The box-plot figures as one row; ``figures`` reuses ones already computed."""
     spark = values.sparkSession
     schema = ", ".join(f"{c} double" for c in BOX_PLOT_COLUMNS)
-    fig = box_plot_figures(values, col, whis)
+    fig = figures if figures is not None else box_plot_figures(values, col, whis)
     rows = [] if fig is None else [tuple(fig[c] for c in BOX_PLOT_COLUMNS)]
     return spark.createDataFrame(rows, schema)
 
 
-def box_plot_outliers(values: DataFrame, col: str = "amount", whis: float = 1.5) -> DataFrame:
+def box_plot_outliers(values: DataFrame, col: str = "amount", whis: float = 1.5,
+                      figures: dict | None = None) -> DataFrame:
     """Rows strictly outside the fences, each tagged 'low' or 'high'."""
-    fig = box_plot_figures(values, col, whis)
+    fig = figures if figures is not None else box_plot_figures(values, col, whis)
     if fig is None:
         return values.withColumn("side", F.lit(None).cast("string")).limit(0)
     v = F.col(col).cast("double")

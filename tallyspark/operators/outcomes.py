@@ -195,19 +195,28 @@ def decide(tasks: DataFrame, attempts: DataFrame, failures: DataFrame,
     return joined.withColumn("_out", out)
 
 
+def outcome_rows(decided: DataFrame) -> DataFrame:
+    """The outcome rows of ``decide``'s output."""
+    return _flatten(decided)
+
+
+def awaiting_rows(decided: DataFrame) -> DataFrame:
+    """Tasks of ``decide``'s output left pending for lack of a usable capture."""
+    return decided.filter(F.col("_out").isNull()).select(*TASK_KEY, "order_id", "platform")
+
+
 def process_returns(tasks: DataFrame, attempts: DataFrame, failures: DataFrame,
                     supported=SUPPORTED_PLATFORMS, order_id: str | None = None) -> DataFrame:
     """One outcome row per task that has one."""
     if order_id:
         tasks = tasks.filter(F.col("order_id") == F.lit(order_id))
-    return _flatten(decide(tasks, attempts, failures, supported))
+    return outcome_rows(decide(tasks, attempts, failures, supported))
 
 
 def awaiting_attempt(tasks: DataFrame, attempts: DataFrame, failures: DataFrame,
                      supported=SUPPORTED_PLATFORMS) -> DataFrame:
     """Tasks left pending because no usable capture exists (none, or conflicting)."""
-    decided = decide(tasks, attempts, failures, supported)
-    return decided.filter(F.col("_out").isNull()).select(*TASK_KEY, "order_id", "platform")
+    return awaiting_rows(decide(tasks, attempts, failures, supported))
 
 
 def preview_run(tasks: DataFrame, supported=SUPPORTED_PLATFORMS) -> DataFrame:

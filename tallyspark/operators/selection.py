@@ -79,17 +79,21 @@ def order_statistics(df: DataFrame, value: str, positions: dict[tuple, Sequence[
     base = df.select(*keys, F.col(value).alias("_v"))
 
     for _ in range(MAX_PASSES):
-        todo = [(i, w) for i, w in enumerate(windows) if not w.done]
+        todo = [w for w in windows if not w.done]
         if not todo:
             break
-        wrows = [tuple(w.group) + (i, w.lo, w.hi, w.rows <= EXACT_ROWS) for i, w in todo]
+        # Targets inside the same value window share one histogram.
+        shared: dict[tuple, int] = {}
+        for w in todo:
+            shared.setdefault((w.group, w.lo, w.hi, w.rows <= EXACT_ROWS), len(shared))
+        wrows = [tuple(g) + (wid, lo, hi, exact) for (g, lo, hi, exact), wid in shared.items()]
         wdf = spark.createDataFrame(wrows, wschema)
         if keys:
+            left = base
             cond = [base[k].eqNullSafe(wdf[f"_k{j}"]) for j, k in enumerate(keys)]
         else:
-            base_c, wdf = base.withColumn("_c", F.lit(0)), wdf.withColumn("_c", F.lit(0))
-            cond = [base_c["_c"] == wdf["_c"]]
-        left = base if keys else base_c
+            left, wdf = base.withColumn("_c", F.lit(0)), wdf.withColumn("_c", F.lit(0))
+            cond = [left["_c"] == wdf["_c"]]
         inside = (left.join(F.broadcast(wdf), cond, "inner")
                   .filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))))
         span = F.col("_hi").cast("double") - F.col("_lo").cast("double")
@@ -105,14 +109,15 @@ def order_statistics(df: DataFrame, value: str, positions: dict[tuple, Sequence[
         hist = hist.withColumn(
             "_before", F.coalesce(F.sum("_cnt").over(order.rowsBetween(Window.unboundedPreceding, -1)),
                                   F.lit(0)))
-        targets = spark.createDataFrame([(i, w.k - w.below) for i, w in todo],
-                                        "_wid int, _rel long")
+        wanted = [(i, shared[(w.group, w.lo, w.hi, w.rows <= EXACT_ROWS)], w.k - w.below)
+                  for i, w in enumerate(windows) if not w.done]
+        targets = spark.createDataFrame(wanted, "_tid int, _wid int, _rel long")
         chosen = (hist.join(F.broadcast(targets), "_wid")
                   .filter((F.col("_before") < F.col("_rel"))
                           & (F.col("_rel") <= F.col("_before") + F.col("_cnt")))
-                  .select("_wid", "_before", "_cnt", "_bmin", "_bmax").collect())
+                  .select("_tid", "_before", "_cnt", "_bmin", "_bmax").collect())
         for r in chosen:
-            w = windows[r["_wid"]]
+            w = windows[r["_tid"]]
             lo, hi, rows, below = r["_bmin"], r["_bmax"], r["_cnt"], w.below + r["_before"]
             if lo == hi:
                 w.value, w.done = lo, True

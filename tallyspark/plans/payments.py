@@ -228,23 +228,36 @@ def payments_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def analysis_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The result tables of the five payment analyses."""
+    """The result tables of the five payment analyses.
+
+    Inputs that several tables share are computed once: the account totals
+    (checkpointed), the cohort cells and the box-plot figures.
+    """
+    txns = read_payments(spark, tables_dir)
+    totals = pay.user_net_amounts(txns).checkpoint(eager=True)
+    loads = pay.load_amounts(txns).select("txn_id", "user_id", "txn_time", "amount")
+    amounts = loads.select("amount")
+    figures = distribution.box_plot_figures(amounts)
+    cells = cohorts.cohort_active_users(txns).checkpoint(eager=True)
+    credits = pay.filter_transactions(txns, txn_type=pay.CREDIT).select("amount")
     return {
         "seventh_highest_imps_debit": seventh_highest_imps_debit(spark, tables_dir),
         "imps_debit_at_position": imps_debit_at_position(spark, tables_dir),
         "top_imps_debits": top_imps_debits(spark, tables_dir),
-        "category_counts": category_counts(spark, tables_dir),
-        "category_summary": category_summary(spark, tables_dir),
-        "load_amount_summary": load_amount_summary(spark, tables_dir),
-        "load_amount_histogram": load_amount_histogram(spark, tables_dir),
-        "load_amount_normal_fit": load_amount_normal_fit(spark, tables_dir),
-        "load_amount_box_plot": load_amount_box_plot(spark, tables_dir),
-        "load_amount_outliers": load_amount_outliers(spark, tables_dir),
-        "debit_cohort_grid": debit_cohort_grid(spark, tables_dir),
-        "cohort_sizes": cohort_sizes(spark, tables_dir),
-        "cohort_heat_cells": cohort_heat_cells(spark, tables_dir),
-        "top_decile_users": top_decile_users(spark, tables_dir),
-        "top_percentile_users": top_percentile_users(spark, tables_dir),
+        "category_counts": pay.category_counts(txns),
+        "category_summary": pay.category_summary(txns),
+        "load_amount_summary": distribution.amount_summary(credits),
+        "load_amount_histogram": distribution.histogram(amounts),
+        "load_amount_normal_fit": distribution.normal_fit(amounts),
+        "load_amount_box_plot": distribution.box_plot_stats(amounts, figures=figures),
+        "load_amount_outliers": distribution.box_plot_outliers(loads, figures=figures),
+        "debit_cohort_grid": cohorts.cohort_grid_from_cells(cells, cohorts.observed_months(txns)),
+        "cohort_sizes": cohorts.cohort_sizes(txns),
+        "cohort_heat_cells": cohorts.heat_cells_from_cells(cells),
+        "top_decile_users": ranking.top_ntile(totals).select(
+            "user_id", "net_amount", "total_debit", "total_credit", "decile"),
+        "top_percentile_users": ranking.top_percentile(totals).select(
+            "user_id", "net_amount", "total_debit", "total_credit", "percentile_rank"),
     }
 
 

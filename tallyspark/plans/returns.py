@@ -142,16 +142,19 @@ def writeback_run(spark: SparkSession, tables_dir: str, snapshot_root: str,
         base = _typed(spark, tables_dir)
     pending = tk.pending_tasks(base)
     attempts = read_attempts(spark, tables_dir)
-    failures = read_login_failures(spark, tables_dir)
-    results = oc.process_returns(pending, attempts, failures)
-    updated = wb.apply_results(base, results, run_ts)
+    decided = oc.decide(pending, attempts, read_login_failures(spark, tables_dir))
+    updated = wb.apply_results(base, oc.outcome_rows(decided), run_ts)
     if dry_run:
         return updated
-    path = write_snapshot(updated, snapshot_root, version)
-    reports = f"{snapshot_root.rstrip('/')}/_reports/v={version}"
-    oc.awaiting_attempt(pending, attempts, failures).write.mode("overwrite").parquet(
-        f"{reports}/awaiting_attempt")
-    oc.conflicting_attempts(attempts).write.mode("overwrite").parquet(f"{reports}/conflicting_attempts")
+    decided.persist()
+    try:
+        path = write_snapshot(updated, snapshot_root, version)
+        reports = f"{snapshot_root.rstrip('/')}/_reports/v={version}"
+        oc.awaiting_rows(decided).write.mode("overwrite").parquet(f"{reports}/awaiting_attempt")
+        oc.conflicting_attempts(attempts).write.mode("overwrite").parquet(
+            f"{reports}/conflicting_attempts")
+    finally:
+        decided.unpersist()
     return spark.read.schema(TYPED_TASKS).parquet(path)
 
 

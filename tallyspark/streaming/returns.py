@@ -67,7 +67,7 @@ def run_incremental(spark: SparkSession, typed: DataFrame, failures: DataFrame,
     failures = failures.select("source_file", "platform")
     if latest_version(spark, tasks_root) is None:
         first = oc.process_returns(tk.pending_tasks(base), _empty_attempts(spark), failures)
-        write_snapshot(first, out_root, 0)
+        first = spark.read.schema(schemas.OUTCOMES).parquet(write_snapshot(first, out_root, 0))
         write_snapshot(wb.apply_results(base, first, run_ts), tasks_root, 0)
         write_snapshot(wb.run_summary(first), sum_root, 0)
 
@@ -77,14 +77,14 @@ def run_incremental(spark: SparkSession, typed: DataFrame, failures: DataFrame,
         captures = read_capture_log(spark, log_root, batch_id).join(touched, TASK_KEY, "left_semi")
         base_t = base.join(touched, TASK_KEY, "left_semi")
         out_t = oc.process_returns(tk.pending_tasks(base_t), captures, failures)
-        rows_t = wb.apply_results(base_t, out_t, run_ts)
         version = batch_id + 1
         prev_out = read_latest(spark, out_root, schemas.OUTCOMES, before=version)
-        prev_out = prev_out.join(touched, TASK_KEY, "left_anti")
-        out_path = write_snapshot(prev_out.unionByName(out_t), out_root, version)
+        merged = prev_out.join(touched, TASK_KEY, "left_anti").unionByName(out_t)
+        outs = spark.read.schema(schemas.OUTCOMES).parquet(write_snapshot(merged, out_root, version))
+        rows_t = wb.apply_results(base_t, outs.join(touched, TASK_KEY, "left_semi"), run_ts)
         prev_rows = read_latest(spark, tasks_root, schemas.TYPED_TASKS, before=version)
         write_snapshot(merge_updates(prev_rows, rows_t, TASK_KEY), tasks_root, version)
-        write_snapshot(wb.run_summary(spark.read.parquet(out_path)), sum_root, version)
+        write_snapshot(wb.run_summary(outs), sum_root, version)
 
     run_available(distinct_captures(attempts), "append", sink, f"{work}/checkpoint")
 

@@ -22,6 +22,17 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(path)
 
 
+def _once(sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap a sink so the micro-batch is computed once however often the sink reads it."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def run_available(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None],
                   checkpoint: str, name: str | None = None) -> None:
     """Consume everything available now, batch by batch, then stop.
@@ -29,7 +40,7 @@ def run_available(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int],
     Progress is kept in ``checkpoint``; a later call resumes after the last
     committed batch.
     """
-    writer = (stream.writeStream.outputMode(mode).foreachBatch(sink)
+    writer = (stream.writeStream.outputMode(mode).foreachBatch(_once(sink))
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
