@@ -91,6 +91,16 @@ def first_order_id(tasks: DataFrame) -> str:
     return "" if row is None else row["order_id"]
 
 
+def awaiting_attempt_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending tasks marked for an attempt that have no usable capture yet.
+
+    These are the tasks a run leaves pending: no capture arrived, or two
+    different captures conflict and neither is trusted.
+    """
+    return oc.awaiting_attempt(_tasks(spark, tables_dir), read_attempts(spark, tables_dir),
+                               read_login_failures(spark, tables_dir))
+
+
 def tasks_for_order(spark: SparkSession, tables_dir: str, order_id: str | None = None) -> DataFrame:
     """Outcomes of one order's line items; by default the first pending task's order."""
     if order_id is None:

@@ -122,3 +122,10 @@ def test_diagonal_equals_cohort_sizes(spark, sf001):
     diag = {r["cohort_month"]: r["active_users"] for r in grid.collect()}
     sizes = {r["cohort_month"]: r["users"] for r in cohorts.cohort_sizes(txns).collect()}
     assert diag == sizes
+
+
+def test_sql_on_a_registered_view(spark, sf001):
+    from tallyspark.operators.sql import run_sql
+    txns = spark.read.parquet(os.path.join(sf001, "payments.parquet"))
+    via_sql = run_sql(txns, pay.CATEGORY_COUNTS_SQL, "payments")
+    assert sorted(map(tuple, via_sql.collect())) == sorted(map(tuple, pay.category_counts(txns).collect()))
