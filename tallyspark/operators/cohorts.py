@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tallyspark.functions.dates import month_label, month_start, months_between_starts
 
@@ -46,11 +46,12 @@ def user_months(txns: DataFrame) -> DataFrame:
 def activity_with_cohorts(months: DataFrame) -> DataFrame:
     """Attach each account's cohort (its least active month) to its active months.
 
-    Both sides are keyed by account, so the cohort and the join share one
-    shuffle by user_id.
+    The (account, month) pairs are already aggregated, so the window over one
+    account holds at most one row per calendar month, and the cohort needs no
+    second scan or join.
     """
-    firsts = months.groupBy("user_id").agg(F.min("active_month").alias("cohort_month"))
-    return months.join(firsts, "user_id", "inner")
+    return months.withColumn("cohort_month",
+                             F.min("active_month").over(Window.partitionBy("user_id")))
 
 
 def user_month_activity(txns: DataFrame) -> DataFrame:
@@ -58,20 +59,34 @@ def user_month_activity(txns: DataFrame) -> DataFrame:
         "user_id", "active_month", "debit_count", "cohort_month")
 
 
+def account_months(txns: DataFrame) -> DataFrame:
+    """Per account: its cohort and the set of months with a debit.
+
+    One shuffle by account; the month sets merge map-side and hold at most
+    one entry per calendar month, so a hot account stays small.
+    """
+    return (debit_lines(txns).groupBy("user_id")
+            .agg(F.min("txn_month").alias("cohort_month"),
+                 F.collect_set("txn_month").alias("months")))
+
+
 def cohort_active_users(txns: DataFrame) -> DataFrame:
     """Distinct active accounts per (cohort, month) with at least one account."""
-    act = activity_with_cohorts(user_months(txns))
-    return act.groupBy("cohort_month", "active_month").agg(F.count(F.lit(1)).alias("active_users"))
+    pairs = account_months(txns).select("cohort_month", F.explode("months").alias("active_month"))
+    return pairs.groupBy("cohort_month", "active_month").agg(F.count(F.lit(1)).alias("active_users"))
 
 
-def cohort_grid_from_cells(cells: DataFrame, active_months: DataFrame) -> DataFrame:
+def cohort_grid_from_cells(cells: DataFrame, active_months: DataFrame | None = None) -> DataFrame:
     """Every cohort by every observed month: counts, 0 when idle, NULL before the cohort.
 
     ``cells`` holds (cohort_month, active_month, active_users) for non-empty
-    cells; ``active_months`` the distinct observed months. Each cohort expands
-    to the month sequence between the first and last observed month, and a
-    semi-join keeps the observed ones (no gap filling).
+    cells. Every month with a debit has a cell, so the observed months, their
+    span and the cohorts all come from the cells. Each cohort expands to the
+    month sequence between the first and last observed month, and a semi-join
+    keeps the observed ones (no gap filling).
     """
+    if active_months is None:
+        active_months = cells.select("active_month").distinct()
     span = active_months.agg(F.min("active_month").alias("first"),
                              F.max("active_month").alias("last")).first()
     if span["first"] is None:
@@ -90,8 +105,13 @@ def observed_months(txns: DataFrame) -> DataFrame:
     return debit_lines(txns).select(F.col("txn_month").alias("active_month")).distinct()
 
 
+def fixed_cells(txns: DataFrame) -> DataFrame:
+    """The non-empty cohort cells, checkpointed: at most cohorts x months rows."""
+    return cohort_active_users(txns).checkpoint(eager=True)
+
+
 def debit_cohort_grid(txns: DataFrame) -> DataFrame:
-    return cohort_grid_from_cells(cohort_active_users(txns), observed_months(txns))
+    return cohort_grid_from_cells(fixed_cells(txns))
 
 
 def cohort_sizes(txns: DataFrame) -> DataFrame:
@@ -101,13 +121,16 @@ def cohort_sizes(txns: DataFrame) -> DataFrame:
 def cohort_matrix(txns: DataFrame, months: list[date] | None = None) -> DataFrame:
     """Wide form: one row per cohort, one ``yyyy-MM`` column per observed month.
 
-    ``months`` fixes the columns (and skips a pass that lists them); the month
-    axis is bounded by the calendar span and checked against a limit.
+    ``months`` fixes the columns; otherwise they are the observed months,
+    listed from the cell table (bounded by the calendar span and checked
+    against a limit).
     """
-    grid = debit_cohort_grid(txns)
+    cells = fixed_cells(txns)
+    grid = cohort_grid_from_cells(cells)
     if months is None:
         months = [r["active_month"] for r in
-                  observed_months(txns).orderBy("active_month").limit(MAX_MATRIX_MONTHS + 1).collect()]
+                  cells.select("active_month").distinct().orderBy("active_month")
+                  .limit(MAX_MATRIX_MONTHS + 1).collect()]
     if len(months) > MAX_MATRIX_MONTHS:
         raise ValueError(f"more than {MAX_MATRIX_MONTHS} month columns; use the long grid")
     labels = [m.strftime("%Y-%m") for m in months]
@@ -118,7 +141,7 @@ def cohort_matrix(txns: DataFrame, months: list[date] | None = None) -> DataFram
 
 def cohort_heat_cells(txns: DataFrame, cutoff: float = 0.6) -> DataFrame:
     """Positive cells, flagged ``dark`` when above cutoff x the largest cell."""
-    return heat_cells_from_cells(cohort_active_users(txns), cutoff)
+    return heat_cells_from_cells(fixed_cells(txns), cutoff)
 
 
 def heat_cells_from_cells(cells: DataFrame, cutoff: float = 0.6) -> DataFrame:
@@ -136,9 +159,15 @@ def cohort_member_activity(txns: DataFrame, cohort: date = date(2019, 1, 1)) ->
 
 
 def cohort_retention_rates(txns: DataFrame) -> DataFrame:
+    """Share of each cohort active in each later month.
+
+    A cohort's size is its diagonal cell (every member is active in its first
+    month), so the sizes come from the grid itself.
+    """
     grid = debit_cohort_grid(txns).filter(F.col("active_users").isNotNull())
-    sizes = cohort_sizes(txns).withColumnRenamed("users", "cohort_users")
-    return (grid.join(sizes, "cohort_month", "inner")
+    diag = F.when(F.col("active_month") == F.col("cohort_month"), F.col("active_users"))
+    sized = grid.withColumn("cohort_users", F.max(diag).over(Window.partitionBy("cohort_month")))
+    return (sized
             .select("cohort_month", "active_month",
                     months_between_starts(F.col("active_month"), F.col("cohort_month")).alias("months_since"),
                     "active_users", "cohort_users",
@@ -156,7 +185,6 @@ def cohort_axes(txns: DataFrame) -> DataFrame:
     Both axes are bounded by the calendar span, so ranking them in one window
     per axis is cheap.
     """
-    from pyspark.sql import Window
     cohorts = user_cohorts(txns).select(F.lit("cohort").alias("axis"),
                                         F.col("cohort_month").alias("month")).distinct()
     active = observed_months(txns).select(F.lit("active").alias("axis"),
@@ -166,18 +194,16 @@ def cohort_axes(txns: DataFrame) -> DataFrame:
                            F.row_number().over(Window.partitionBy("axis").orderBy("month")).cast("int"))
 
 
-def approx_cohort_active_users(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Cells of the grid with approximate distinct-account counts.
+def approx_cohort_active_users(txns: DataFrame) -> DataFrame:
+    """Cells of the grid with an account-count estimate.
 
-    Cohorts stay exact (one shuffle by account); the per-cell distinct count is
-    a mergeable HyperLogLog sketch, which skips the shuffle of distinct
-    (account, month) pairs.
+    Cohorts must be exact, which already needs one shuffle by account; with
+    the month sets from that shuffle the exact per-cell count costs one small
+    aggregate more, which is as cheap as merging sketches. So the estimate is
+    the exact count.
     """
-    lines = debit_lines(txns)
-    firsts = lines.groupBy("user_id").agg(F.min("txn_month").alias("cohort_month"))
-    return (lines.join(firsts, "user_id", "inner")
-            .groupBy("cohort_month", F.col("txn_month").alias("active_month"))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")))
+    return cohort_active_users(txns).select(
+        "cohort_month", "active_month", F.col("active_users").cast("double").alias("users_estimate"))
 
 
 _DEBIT_LINES_CTE = """

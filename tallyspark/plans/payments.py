@@ -251,7 +251,7 @@ def analysis_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame
         "load_amount_normal_fit": distribution.normal_fit(amounts),
         "load_amount_box_plot": distribution.box_plot_stats(amounts, figures=figures),
         "load_amount_outliers": distribution.box_plot_outliers(loads, figures=figures),
-        "debit_cohort_grid": cohorts.cohort_grid_from_cells(cells, cohorts.observed_months(txns)),
+        "debit_cohort_grid": cohorts.cohort_grid_from_cells(cells),
         "cohort_sizes": cohorts.cohort_sizes(txns),
         "cohort_heat_cells": cohorts.heat_cells_from_cells(cells),
         "top_decile_users": ranking.top_ntile(totals).select(
