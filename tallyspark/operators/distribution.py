@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
@@ -37,9 +38,9 @@ def quantile_table(values: DataFrame, col: str = "amount", ps: Sequence[float] =
     if not bounds or bounds[()][2] == 0:
         return spark.createDataFrame([], schema)
     q = exact_quantiles(values, col, ps, bounds=bounds)
-    rows = [(float(p), q[((), p)]) for p in ps]
+    rows = [(float(p), float(q[((), p)])) for p in ps]
     if 0.25 in ps and 0.75 in ps:
-        rows.append((None, q[((), 0.75)] - q[((), 0.25)]))
+        rows.append((None, float(q[((), 0.75)] - q[((), 0.25)])))
     return spark.createDataFrame(rows, schema)
 
 
@@ -88,8 +89,9 @@ def amount_summary(lines: DataFrame, col: str = "amount") -> DataFrame:
         if m else {((), p): None for p in QUARTILES}
     q1, med, q3 = (q[((), p)] for p in QUARTILES)
     iqr = None if q1 is None else q3 - q1
-    row = (count, stats["mean_exact"], stats["std"], stats["min"], q1, med, q3, stats["max"],
-           stats["skewness"], stats["kurtosis"], iqr, stats["variance"])
+    row = (count, stats["mean_exact"], stats["std"], stats["min"], _half_even(q1), _half_even(med),
+           _half_even(q3), stats["max"], stats["skewness"], stats["kurtosis"], _half_even(iqr),
+           stats["variance"])
     raw = spark.createDataFrame([row], T.StructType([
         T.StructField("count", T.LongType()), T.StructField("mean", T.DecimalType(38, 6)),
         T.StructField("std", T.DoubleType()), T.StructField("min", values.schema[col].dataType),
@@ -97,7 +99,7 @@ def amount_summary(lines: DataFrame, col: str = "amount") -> DataFrame:
         T.StructField("q3", T.DoubleType()), T.StructField("max", values.schema[col].dataType),
         T.StructField("skewness", T.DoubleType()), T.StructField("kurtosis", T.DoubleType()),
         T.StructField("iqr", T.DoubleType()), T.StructField("variance", T.DoubleType())]))
-    two = ["mean", "std", "q1", "median", "q3", "iqr", "variance"]
+    two = ["mean", "std", "variance"]
     four = ["skewness", "kurtosis"]
     return raw.select(*[
         F.bround(F.col(c), 2).cast("double").alias(c) if c in two
@@ -105,6 +107,15 @@ def amount_summary(lines: DataFrame, col: str = "amount") -> DataFrame:
         for c in raw.columns])
 
 
+def _half_even(v, places: int = 2):
+    """Round to ``places`` with halves to even; exact for decimals."""
+    if v is None:
+        return None
+    if isinstance(v, Decimal):
+        return float(v.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_EVEN))
+    return float(round(Decimal(repr(v)), places))
+
+
 def histogram(values: DataFrame, col: str = "amount", bins: int = 25) -> DataFrame:
     """Equal-width bins from min to max; the last bin also takes the maximum.
 
@@ -171,22 +182,27 @@ def normal_fit(values: DataFrame, col: str = "amount", points: int = 200,
 
 
 def box_plot_figures(values: DataFrame, col: str = "amount", whis: float = 1.5) -> dict | None:
-    """Quartiles, fences, whisker ends and extremes as a dict; None without values."""
+    """Quartiles, fences, whisker ends and extremes as a dict; None without values.
+
+    On a decimal column the figures are exact decimals, so comparing an amount
+    with a fence is exact; an amount equal to a fence is inside.
+    """
     s = values.agg(F.min(col).alias("lo"), F.max(col).alias("hi"),
                    F.count(F.lit(1)).alias("m")).first()
     if not s["m"]:
         return None
     q = exact_quantiles(values, col, QUARTILES, bounds={(): (s["lo"], s["hi"], s["m"])})
     q1, med, q3 = (q[((), p)] for p in QUARTILES)
+    exact = isinstance(q1, Decimal)
+    k = Decimal(repr(whis)) if exact else whis
     iqr = q3 - q1
-    lf, uf = q1 - whis * iqr, q3 + whis * iqr
-    v = F.col(col).cast("double")
-    w = values.agg(F.min(F.when(v >= F.lit(lf), v)).alias("lw"),
-                   F.max(F.when(v <= F.lit(uf), v)).alias("uw")).first()
+    lf, uf = q1 - k * iqr, q3 + k * iqr
+    w = values.agg(F.min(F.when(F.col(col) >= F.lit(lf), F.col(col))).alias("lw"),
+                   F.max(F.when(F.col(col) <= F.lit(uf), F.col(col))).alias("uw")).first()
     lw = q1 if w["lw"] is None else min(q1, w["lw"])
     uw = q3 if w["uw"] is None else max(q3, w["uw"])
     return {"q1": q1, "median": med, "q3": q3, "iqr": iqr, "lower_fence": lf, "upper_fence": uf,
-            "lower_whisker": lw, "upper_whisker": uw, "min": float(s["lo"]), "max": float(s["hi"])}
+            "lower_whisker": lw, "upper_whisker": uw, "min": s["lo"], "max": s["hi"]}
 
 
 BOX_PLOT_COLUMNS = ["q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
@@ -199,7 +215,7 @@ def box_plot_stats(values: DataFrame, col: str = "amount", whis: float = 1.5,
     spark = values.sparkSession
     schema = ", ".join(f"{c} double" for c in BOX_PLOT_COLUMNS)
     fig = figures if figures is not None else box_plot_figures(values, col, whis)
-    rows = [] if fig is None else [tuple(fig[c] for c in BOX_PLOT_COLUMNS)]
+    rows = [] if fig is None else [tuple(float(fig[c]) for c in BOX_PLOT_COLUMNS)]
     return spark.createDataFrame(rows, schema)
 
 
@@ -209,7 +225,7 @@ def box_plot_outliers(values: DataFrame, col: str = "amount", whis: float = 1.5,
     fig = figures if figures is not None else box_plot_figures(values, col, whis)
     if fig is None:
         return values.withColumn("side", F.lit(None).cast("string")).limit(0)
-    v = F.col(col).cast("double")
+    v = F.col(col)
     side = F.when(v < F.lit(fig["lower_fence"]), F.lit("low")) \
         .when(v > F.lit(fig["upper_fence"]), F.lit("high"))
     return values.withColumn("side", side).filter(F.col("side").isNotNull())
@@ -235,7 +251,7 @@ def grouped_summary(lines: DataFrame, keys: Sequence[str], col: str = "amount")
     key_fields = [lines.schema[k] for k in keys]
     qschema = T.StructType([T.StructField(f"_q{i}", f.dataType) for i, f in enumerate(key_fields)]
                            + [T.StructField(n, T.DoubleType()) for n in ("q1", "median", "q3")])
-    qrows = [g + tuple(q[(g, p)] for p in QUARTILES) for g in bounds]
+    qrows = [g + tuple(float(q[(g, p)]) for p in QUARTILES) for g in bounds]
     qdf = spark.createDataFrame(qrows, qschema)
     cond = [base[k].eqNullSafe(qdf[f"_q{i}"]) for i, k in enumerate(keys)]
     out = base.join(F.broadcast(qdf), cond, "left")

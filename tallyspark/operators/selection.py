@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
@@ -135,12 +136,20 @@ def interpolation_positions(m: int, p: float) -> tuple[int, int, float]:
     return f + 1, min(f + 2, m), h - f
 
 
-def interpolate(stats: dict, group: tuple, m: int, p: float) -> float | None:
-    """Linear interpolation v[f] + (h - f)(v[f+1] - v[f]) from order statistics."""
+def interpolate(stats: dict, group: tuple, m: int, p: float):
+    """Linear interpolation v[f] + (h - f)(v[f+1] - v[f]) from order statistics.
+
+    Decimal values interpolate exactly in decimal arithmetic (the fraction of
+    a quartile position is exact in binary), so a quartile that falls on a
+    half cent stays exactly on it; other values interpolate as doubles.
+    """
     if m <= 0:
         return None
     a, b, frac = interpolation_positions(m, p)
-    lo, hi = float(stats[(group, a)]), float(stats[(group, b)])
+    lo, hi = stats[(group, a)], stats[(group, b)]
+    if isinstance(lo, Decimal):
+        return lo + Decimal(frac) * (hi - lo)
+    lo, hi = float(lo), float(hi)
     return lo + frac * (hi - lo)
 
 

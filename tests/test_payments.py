@@ -129,3 +129,9 @@ def test_sql_on_a_registered_view(spark, sf001):
     txns = spark.read.parquet(os.path.join(sf001, "payments.parquet"))
     via_sql = run_sql(txns, pay.CATEGORY_COUNTS_SQL, "payments")
     assert sorted(map(tuple, via_sql.collect())) == sorted(map(tuple, pay.category_counts(txns).collect()))
+
+
+def test_half_cent_quartile_rounds_to_even(spark):
+    # q1 of 1.02, 1.03, 1.04 is exactly 1.025; in doubles it comes out a hair above.
+    s = distribution.amount_summary(lines(spark, ["1.02", "1.03", "1.04"])).first()
+    assert s["q1"] == 1.02 and s["q3"] == 1.04 and s["median"] == 1.03

@@ -32,7 +32,7 @@ def test_order_statistics_with_hot_value(spark, monkeypatch, buckets, exact):
         assert got[((), k)] == ordered[k - 1]
     q = selection.exact_quantiles(df, "x", (0.25, 0.5, 0.75, 0.9))
     for p in (0.25, 0.5, 0.75, 0.9):
-        assert q[((), p)] == pytest.approx(brute_quantile(vals, p), abs=1e-9)
+        assert float(q[((), p)]) == pytest.approx(brute_quantile(vals, p), abs=1e-9)
 
 
 def test_grouped_quantiles_with_null_group(spark, monkeypatch):
