@@ -134,14 +134,16 @@ def run_version(run_ts: str) -> int:
 
 
 def writeback_run(spark: SparkSession, tables_dir: str, snapshot_root: str,
-                  run_ts: str = RUN_TS, dry_run: bool = False) -> DataFrame:
+                  run_ts: str = RUN_TS, dry_run: bool = False,
+                  history_root: str | None = None) -> DataFrame:
     """One return run: decide outcomes for the pending rows and write a new snapshot.
 
     The base is the newest complete snapshot older than this run, or the typed
     sheet rows when there is none; the new version is written next to it,
     never over it. A dry run computes the same table and writes nothing.
     Alongside the snapshot, tasks awaiting a usable capture and conflicting
-    captures are reported.
+    captures are reported, and with ``history_root`` the run's outcomes are
+    appended to the results history.
     """
     version = run_version(run_ts)
     if not dry_run and version in complete_versions(spark, snapshot_root):
@@ -163,6 +165,8 @@ def writeback_run(spark: SparkSession, tables_dir: str, snapshot_root: str,
         oc.awaiting_rows(decided).write.mode("overwrite").parquet(f"{reports}/awaiting_attempt")
         oc.conflicting_attempts(attempts).write.mode("overwrite").parquet(
             f"{reports}/conflicting_attempts")
+        if history_root:
+            append_history(oc.outcome_rows(decided), history_root, f"run-{version}", run_ts)
     finally:
         decided.unpersist()
     return spark.read.schema(TYPED_TASKS).parquet(path)
@@ -188,9 +192,12 @@ def read_history(spark: SparkSession, history_root: str) -> DataFrame:
 
 
 def results_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History of a live run and a dry run over the same tables, repeats kept."""
-    root = fresh_dir(spark, "history")
-    append_history(_outcomes(spark, tables_dir), root, "run-" + str(run_version(RUN_TS)), RUN_TS)
-    append_history(oc.preview_run(_tasks(spark, tables_dir)), root,
-                   "preview-" + str(run_version(RUN_TS)), RUN_TS)
-    return read_history(spark, root)
+    """History of two successive runs over the same tables, repeats kept.
+
+    The second run, a day later, starts from the first run's snapshot, so
+    tasks that stayed pending get their outcomes recorded again.
+    """
+    work = fresh_dir(spark, "history")
+    for run_ts in (RUN_TS, "2026-01-06T00:00:00"):
+        writeback_run(spark, tables_dir, f"{work}/tasks", run_ts, history_root=f"{work}/history")
+    return read_history(spark, f"{work}/history")

@@ -46,42 +46,71 @@ def run_user_net_amounts(spark: SparkSession, lines: DataFrame, out: str, checkp
 
 
 def run_monthly_net_flow(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> None:
-    """Monthly flow from per-(month, account) state; distinct accounts stay exact."""
-    parts = pay.monthly_flow_parts(lines)
-    pairs_root = f"{out}/_pairs"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        prev = read_latest(spark, pairs_root, before=batch_id + 1)
-        pairs_path = write_snapshot(merge_updates(prev, batch, ["txn_month", "user_id"]),
-                                    pairs_root, batch_id + 1)
-        merged = spark.read.parquet(pairs_path)
-        write_snapshot(pay.monthly_net_flow_from_parts(merged), f"{out}/flow", batch_id + 1)
-
-    run_available(parts, "update", sink, checkpoint)
+    """Monthly flow from two stateful queries over the same lines.
+
+    Debit and credit sums are a streaming aggregate by month (state: one row
+    per month). Active accounts come from a streaming de-duplication of
+    (month, account) pairs followed by a count per month: the state store
+    looks each pair up, so a batch costs time in proportion to its own size,
+    and a back-dated line simply lands in its own month. Both results are
+    small and published whole; ``monthly_net_flow_view`` joins them.
+    """
+    timed = lines.filter(F.col("txn_time").isNotNull()) \
+        .withColumn("txn_month", month_start(F.col("txn_time")))
+    sums = timed.groupBy("txn_month").agg(
+        F.sum(F.when(F.col("txn_type") == F.lit(pay.DEBIT), F.col("amount"))).alias("debit_total"),
+        F.sum(F.when(F.col("txn_type") == F.lit(pay.CREDIT), F.col("amount"))).alias("credit_total"))
+    actives = (timed.filter(F.col("user_id").isNotNull()).select("txn_month", "user_id")
+               .dropDuplicates().groupBy("txn_month").agg(F.count(F.lit(1)).alias("active_users")))
+
+    def publish(root):
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            write_snapshot(batch, root, batch_id + 1)
+        return sink
+
+    run_available(sums, "complete", publish(f"{out}/_sums"), f"{checkpoint}/sums")
+    run_available(actives, "complete", publish(f"{out}/_actives"), f"{checkpoint}/actives")
+
+
+def monthly_net_flow_view(spark: SparkSession, out: str) -> DataFrame | None:
+    """The published monthly flow: newest sums joined with newest active counts."""
+    sums = read_latest(spark, f"{out}/_sums")
+    if sums is None:
+        return None
+    actives = read_latest(spark, f"{out}/_actives")
+    zero = F.lit(0).cast("decimal(28,2)")
+    flow = sums.select("txn_month",
+                       F.coalesce("debit_total", zero).cast("decimal(28,2)").alias("debit_total"),
+                       F.coalesce("credit_total", zero).cast("decimal(28,2)").alias("credit_total"))
+    if actives is not None:
+        flow = flow.join(actives, "txn_month", "left")
+    else:
+        flow = flow.withColumn("active_users", F.lit(None).cast("bigint"))
+    return flow.select("txn_month", "debit_total", "credit_total",
+                       (F.col("debit_total") - F.col("credit_total")).alias("net"),
+                       F.coalesce("active_users", F.lit(0).cast("bigint")).alias("active_users"))
 
 
 def run_cohort_active_users(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> None:
-    """Cohort cells from per-(account, month) state.
+    """Cohort cells from per-account state: first month and set of active months.
 
-    A back-dated debit adds an earlier month to its account, which moves the
-    account's cohort when the cells are recomputed from the merged pairs.
+    The month set of an account holds at most one entry per calendar month.
+    A back-dated debit adds an earlier month, which moves the account's cohort
+    when the cells are recomputed from the merged per-account table.
     """
-    debits = lines.filter((F.col("txn_type") == F.lit(pay.DEBIT)) & F.col("user_id").isNotNull()
-                          & F.col("txn_time").isNotNull())
-    months = debits.groupBy("user_id", month_start(F.col("txn_time")).alias("active_month")) \
-        .agg(F.count(F.lit(1)).alias("debit_count"))
-    pairs_root = f"{out}/_pairs"
+    from tallyspark.operators.cohorts import account_months
+    accounts = account_months(lines)
+    accounts_root = f"{out}/_accounts"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        from tallyspark.operators.cohorts import activity_with_cohorts
-        prev = read_latest(spark, pairs_root, before=batch_id + 1)
-        pairs_path = write_snapshot(merge_updates(prev, batch, ["user_id", "active_month"]),
-                                    pairs_root, batch_id + 1)
-        act = activity_with_cohorts(spark.read.parquet(pairs_path))
-        cells = act.groupBy("cohort_month", "active_month").agg(F.count(F.lit(1)).alias("active_users"))
+        prev = read_latest(spark, accounts_root, before=batch_id + 1)
+        path = write_snapshot(merge_updates(prev, batch, ["user_id"]), accounts_root, batch_id + 1)
+        merged = spark.read.parquet(path)
+        cells = (merged.select("cohort_month", F.explode("months").alias("active_month"))
+                 .groupBy("cohort_month", "active_month").agg(F.count(F.lit(1)).alias("active_users")))
         write_snapshot(cells, f"{out}/cells", batch_id + 1)
 
-    run_available(months, "update", sink, checkpoint)
+    run_available(accounts, "update", sink, checkpoint)
 
 
 def stream_job(spark: SparkSession, job, source: str, work: str, result: str = "",
@@ -93,6 +122,8 @@ def stream_job(spark: SparkSession, job, source: str, work: str, result: str = "
     out = f"{work}/out"
     lines = read_stream(spark, source, schemas.PAYMENTS, max_files)
     job(spark, lines, out, f"{work}/checkpoint")
+    if result == "flow":
+        return monthly_net_flow_view(spark, out)
     return read_latest(spark, f"{out}/{result}" if result else out)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tallyspark import schemas
 from tallyspark.operators import outcomes as oc, tasks as tk, writeback as wb
 from tallyspark.operators.outcomes import ATTEMPT_COLUMNS
-from tallyspark.plans.returns import RUN_TS
+from tallyspark.plans.returns import RUN_TS, append_history
 from tallyspark.schemas import TASK_KEY
 from tallyspark.session import fresh_dir
 from tallyspark.sources.sinks import latest_version, read_latest, write_snapshot
@@ -57,8 +57,12 @@ def _empty_attempts(spark: SparkSession) -> DataFrame:
 
 
 def run_incremental(spark: SparkSession, typed: DataFrame, failures: DataFrame, attempts: DataFrame,
-                    work: str, run_ts: str = RUN_TS) -> None:
-    """Consume the available captures and publish task, outcome and total versions."""
+                    work: str, run_ts: str = RUN_TS, history_root: str | None = None) -> None:
+    """Consume the available captures and publish task, outcome and total versions.
+
+    With ``history_root``, each batch's recomputed outcomes are appended to the
+    results history as run ``batch-<id>``.
+    """
     base_root, log_root = f"{work}/base", f"{work}/captures"
     tasks_root, out_root, sum_root = f"{work}/tasks", f"{work}/outcomes", f"{work}/summary"
     if latest_version(spark, base_root) is None:
@@ -85,6 +89,9 @@ def run_incremental(spark: SparkSession, typed: DataFrame, failures: DataFrame,
         prev_rows = read_latest(spark, tasks_root, schemas.TYPED_TASKS, before=version)
         write_snapshot(merge_updates(prev_rows, rows_t, TASK_KEY), tasks_root, version)
         write_snapshot(wb.run_summary(outs), sum_root, version)
+        if history_root:
+            append_history(outs.join(touched, TASK_KEY, "left_semi"), history_root,
+                           f"batch-{batch_id}", run_ts)
 
     run_available(distinct_captures(attempts), "append", sink, f"{work}/checkpoint")
 
@@ -94,12 +101,13 @@ def _attempt_stream(spark: SparkSession, path: str, max_files: int | None = None
 
 
 def incremental_job(spark: SparkSession, tables_dir: str, work: str, attempts_path: str | None = None,
-                    max_files: int | None = None, run_ts: str = RUN_TS) -> str:
+                    max_files: int | None = None, run_ts: str = RUN_TS,
+                    history_root: str | None = None) -> str:
     """Run (or resume) the incremental job in ``work``; returns ``work``."""
     rows = read_sheet_rows(spark, tables_dir)
     run_incremental(spark, tk.typed_task_rows(rows), read_login_failures(spark, tables_dir),
                     _attempt_stream(spark, attempts_path or table_path(tables_dir, "return_attempts"),
-                                    max_files), work, run_ts)
+                                    max_files), work, run_ts, history_root)
     return work
 
 

@@ -250,3 +250,17 @@ def test_writeback_idempotent(spark, scratch):
     assert dry.count() == first.count()
     from tallyspark.sources.sinks import complete_versions
     assert 20260107000000 not in complete_versions(spark, scratch)
+
+
+def test_history_keeps_every_run(spark, scratch):
+    path = os.path.join(data_root(), "sf0.01")
+    hist = f"{scratch}/history"
+    plans.writeback_run(spark, path, f"{scratch}/tasks", RUN_TS, history_root=hist)
+    plans.writeback_run(spark, path, f"{scratch}/tasks", "2026-01-06T00:00:00", history_root=hist)
+    h = plans.read_history(spark, hist)
+    first = plans.process_returns(spark, path).count()
+    counts = {r["run_id"]: r["count"] for r in h.groupBy("run_id").count().collect()}
+    assert counts["run-20260105000000"] == first
+    still_pending = [r for r in h.filter(h.run_id == "run-20260105000000").collect()
+                     if not r["success"] and "human review" not in r["return_status"].lower()]
+    assert counts["run-20260106000000"] >= len(still_pending)
