@@ -42,6 +42,13 @@ def integer_or_null(c: Column) -> Column:
     return F.when(c.rlike(INTEGER_TEXT), strip_ws(c).try_cast("int"))
 
 
+def lenient_number(c: Column, kind=MONEY) -> Column:
+    """Text to a number of ``kind`` (money or "int"); NULL when blank or junk."""
+    if kind == "int":
+        return integer_or_null(c)
+    return money_or_null(c)
+
+
 def blank_zero_money(c: Column) -> Column:
     """Blank gives 0, money text its value, anything else NULL (junk)."""
     return F.when(is_blank(c), F.lit(0).cast(MONEY)).otherwise(money_or_null(c))

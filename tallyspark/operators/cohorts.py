@@ -31,10 +31,20 @@ def user_cohorts(txns: DataFrame) -> DataFrame:
     return debit_lines(txns).groupBy("user_id").agg(F.min("txn_month").alias("cohort_month"))
 
 
+def attach_cohort(events: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Inner many-to-one join adding each account's ``cohort_month``."""
+    return events.join(cohorts.select("user_id", "cohort_month"), "user_id", "inner")
+
+
+def cohort_events(events: DataFrame, cohorts: DataFrame, month: date) -> DataFrame:
+    """Semi-join: the events of the accounts whose cohort is ``month``."""
+    members = cohorts.filter(F.col("cohort_month") == F.lit(month)).select("user_id")
+    return events.join(members, "user_id", "left_semi")
+
+
 def debits_with_cohort(txns: DataFrame) -> DataFrame:
-    lines = debit_lines(txns)
-    return (lines.join(user_cohorts(txns), "user_id", "inner")
-            .select("txn_id", "user_id", "txn_time", "amount", "txn_month", "cohort_month"))
+    return attach_cohort(debit_lines(txns), user_cohorts(txns)).select(
+        "txn_id", "user_id", "txn_time", "amount", "txn_month", "cohort_month")
 
 
 def user_months(txns: DataFrame) -> DataFrame:
@@ -153,9 +163,8 @@ def heat_cells_from_cells(cells: DataFrame, cutoff: float = 0.6) -> DataFrame:
 
 def cohort_member_activity(txns: DataFrame, cohort: date = date(2019, 1, 1)) -> DataFrame:
     """Debit lines of the accounts whose cohort is ``cohort``."""
-    members = user_cohorts(txns).filter(F.col("cohort_month") == F.lit(cohort)).select("user_id")
-    return (debit_lines(txns).join(members, "user_id", "left_semi")
-            .select("txn_id", "user_id", "txn_time", "amount", "txn_month"))
+    return cohort_events(debit_lines(txns), user_cohorts(txns), cohort).select(
+        "txn_id", "user_id", "txn_time", "amount", "txn_month")
 
 
 def cohort_retention_rates(txns: DataFrame) -> DataFrame:

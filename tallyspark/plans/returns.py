@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tallyspark.operators import outcomes as oc, tasks as tk, writeback as wb
 from tallyspark.schemas import OUTCOME_COLUMNS, TASK_KEY, TYPED_TASKS
 from tallyspark.session import fresh_dir
-from tallyspark.sources.sinks import complete_versions, read_latest, version_path, write_snapshot
+from tallyspark.sources.sinks import complete_versions, read_latest, version_path, write_tasks
 from tallyspark.sources.tables import read_attempts, read_login_failures, read_sheet_rows
 
 RUN_TS = "2026-01-05T00:00:00"
@@ -160,7 +160,7 @@ def writeback_run(spark: SparkSession, tables_dir: str, snapshot_root: str,
         return updated
     decided.persist()
     try:
-        path = write_snapshot(updated, snapshot_root, version)
+        path = write_tasks(updated, snapshot_root, version)
         reports = f"{snapshot_root.rstrip('/')}/_reports/v={version}"
         oc.awaiting_rows(decided).write.mode("overwrite").parquet(f"{reports}/awaiting_attempt")
         oc.conflicting_attempts(attempts).write.mode("overwrite").parquet(

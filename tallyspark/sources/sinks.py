@@ -63,6 +63,13 @@ def write_snapshot(df: DataFrame, root: str, version: int) -> str:
     return path
 
 
+def write_tasks(tasks: DataFrame, root: str, version: int, dry_run: bool = False) -> str | None:
+    """Persist a task table as a new snapshot version; a dry run writes nothing."""
+    if dry_run:
+        return None
+    return write_snapshot(tasks, root, version)
+
+
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     versions = [v for v in complete_versions(spark, root) if before is None or v < before]
     return versions[-1] if versions else None

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB running reference SQL over the same files."""
+"""Comparing a Spark result with DuckDB running the same question in SQL over the same files."""
 
 import decimal
 import math

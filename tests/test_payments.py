@@ -9,7 +9,7 @@ from tallyspark import schemas
 from tallyspark.operators import cohorts, distribution, payments as pay, ranking
 from tallyspark.plans import payments as plans
 from tests.conftest import data_root
-from tests.oracle import assert_same
+from tests.duckcheck import assert_same
 
 CASES = [
     ("seventh_highest_imps_debit", ranking.SEVENTH_HIGHEST_IMPS_DEBIT_SQL),

@@ -10,7 +10,7 @@ from tallyspark import schemas
 from tallyspark.operators import cohorts, outcomes as oc, payments as pay, tasks as tk, writeback as wb
 from tallyspark.streaming import payments as sp, returns as sr
 from tests.conftest import data_root
-from tests.oracle import canon
+from tests.duckcheck import canon
 
 RUN_TS = "2026-01-05T00:00:00"
 
