@@ -186,3 +186,41 @@ SELECT CAST(date_trunc('month', txn_time) AS DATE) AS txn_month,
        count(DISTINCT user_id) AS active_users
 FROM payments WHERE txn_time IS NOT NULL GROUP BY 1
 """
+
+
+# The payment rails and directions the export is expected to use.
+KNOWN_RAILS = ("UPI", "IMPS", "NEFT", "RTGS", "IFT")
+KNOWN_DIRECTIONS = (DEBIT, CREDIT)
+
+
+def repeated_payment_lines(txns: DataFrame) -> DataFrame:
+    """Lines that occur more than once with all six values equal, with their copies."""
+    return (txns.groupBy(*PAYMENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+            .filter(F.col("copies") > 1))
+
+
+def off_vocabulary_values(txns: DataFrame) -> DataFrame:
+    """Narration and txn_type values outside the known vocabulary, with line counts.
+
+    Values are compared exactly, so case and white-space variants are
+    reported; NULL is reported as its own value.
+    """
+    def report(col: str, known) -> DataFrame:
+        return (txns.filter(~F.coalesce(F.col(col).isin(list(known)), F.lit(False)))
+                .groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("lines"))
+                .select(F.lit(col).alias("column"), "value", "lines"))
+    return report("narration", KNOWN_RAILS).unionByName(report("txn_type", KNOWN_DIRECTIONS))
+
+
+REPEATED_PAYMENT_LINES_SQL = """
+SELECT txn_time, user_id, amount, narration, txn_type, txn_id, count(*) AS copies
+FROM payments GROUP BY ALL HAVING count(*) > 1
+"""
+
+OFF_VOCABULARY_VALUES_SQL = """
+SELECT 'narration' AS "column", narration AS value, count(*) AS lines FROM payments
+WHERE narration IS NULL OR narration NOT IN ('UPI', 'IMPS', 'NEFT', 'RTGS', 'IFT') GROUP BY narration
+UNION ALL
+SELECT 'txn_type', txn_type, count(*) FROM payments
+WHERE txn_type IS NULL OR txn_type NOT IN ('DEBIT', 'CREDIT') GROUP BY txn_type
+"""

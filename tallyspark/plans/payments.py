@@ -64,6 +64,14 @@ def distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pay.distinct_users(read_payments(spark, tables_dir)).orderBy(F.col("user_id").asc_nulls_first())
 
 
+def repeated_payment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pay.repeated_payment_lines(read_payments(spark, tables_dir))
+
+
+def off_vocabulary_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pay.off_vocabulary_values(read_payments(spark, tables_dir))
+
+
 def monthly_category_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pay.monthly_category_volume(read_payments(spark, tables_dir))
 

@@ -27,6 +27,8 @@ CASES = [
     ("distinct_users", pay.DISTINCT_USERS_SQL),
     ("monthly_category_volume", pay.MONTHLY_CATEGORY_VOLUME_SQL),
     ("monthly_net_flow", pay.MONTHLY_NET_FLOW_SQL),
+    ("repeated_payment_lines", pay.REPEATED_PAYMENT_LINES_SQL),
+    ("off_vocabulary_values", pay.OFF_VOCABULARY_VALUES_SQL),
     ("load_amount_quantiles", distribution.LOAD_AMOUNT_QUANTILES_SQL),
     ("load_amount_shape", distribution.LOAD_AMOUNT_SHAPE_SQL),
     ("load_amount_histogram", distribution.LOAD_AMOUNT_HISTOGRAM_SQL),
