@@ -137,3 +137,18 @@ def test_half_cent_quartile_rounds_to_even(spark):
     # q1 of 1.02, 1.03, 1.04 is exactly 1.025; in doubles it comes out a hair above.
     s = distribution.amount_summary(lines(spark, ["1.02", "1.03", "1.04"])).first()
     assert s["q1"] == 1.02 and s["q3"] == 1.04 and s["median"] == 1.03
+
+
+def test_ingest_rejects_another_layout(spark, scratch):
+    from tallyspark.sources.tables import LayoutError
+    bad_dir = os.path.join(scratch, "tables")
+    # Made-up export with the amount typed as text.
+    spark.createDataFrame([(datetime.datetime(2024, 1, 1), 1, "10.00", "UPI", "DEBIT", 1)],
+                          "txn_time timestamp_ntz, user_id bigint, amount string, narration string, "
+                          "txn_type string, txn_id bigint").write.parquet(os.path.join(bad_dir, "payments.parquet"))
+    target = os.path.join(scratch, "typed")
+    with pytest.raises(LayoutError):
+        plans.ingest_payments(spark, bad_dir, target)
+    assert not os.path.exists(target)
+    good = plans.ingest_payments(spark, os.path.join(data_root(), "sf0.01"), os.path.join(scratch, "ok"))
+    assert good["row_count"] == spark.read.parquet(os.path.join(data_root(), "sf0.01", "payments.parquet")).count()
