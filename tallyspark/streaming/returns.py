@@ -1,19 +1,18 @@
 """Return outcomes applied incrementally as captured attempts arrive.
 
-Redelivered exact copies are dropped by a streaming de-duplication on all
-seven columns (state keyed by the whole capture, so a copy arriving days
-later is still recognised). Each micro-batch then
-
-1. appends its new distinct captures to a capture log folder named by the
-   batch id,
-2. recomputes the outcome of only the tasks it touched, from every logged
-   capture of those tasks (a second, different capture withdraws an earlier
-   outcome), and
-3. publishes a new version of the task table, of the outcomes and of the run
-   totals.
-
-Version 0 is the triage pass before any capture, so rules 1 to 5 hold from
-the first batch on. A replayed batch rewrites its own versions identically.
+The state of each task is the least and the greatest of its captures, kept
+by a streaming aggregation keyed by the task: a redelivered exact copy
+changes neither, and a second, different capture makes them differ, which
+withdraws the attempt-based outcome. In update mode each micro-batch hands
+over exactly the tasks it touched, with that summary, so the batch
+
+1. recomputes the outcome of only those tasks, and
+2. publishes a new version of the outcomes, of the task table and of the
+   run totals.
+
+No capture log is rescanned. Version 0 is the triage pass before any
+capture, so rules 1 to 5 hold from the first batch on. A replayed batch
+rewrites its own versions identically.
 """
 
 from __future__ import annotations
@@ -63,7 +62,7 @@ def run_incremental(spark: SparkSession, typed: DataFrame, failures: DataFrame,
     With ``history_root``, each batch's recomputed outcomes are appended to the
     results history as run ``batch-<id>``.
     """
-    base_root, log_root = f"{work}/base", f"{work}/captures"
+    base_root = f"{work}/base"
     tasks_root, out_root, sum_root = f"{work}/tasks", f"{work}/outcomes", f"{work}/summary"
     if latest_version(spark, base_root) is None:
         write_snapshot(typed, base_root, 0)
@@ -76,11 +75,16 @@ def run_incremental(spark: SparkSession, typed: DataFrame, failures: DataFrame,
         write_snapshot(wb.run_summary(first), sum_root, 0)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_root}/batch_id={batch_id}")
-        touched = batch.select(*TASK_KEY).distinct()
-        captures = read_capture_log(spark, log_root, batch_id).join(touched, TASK_KEY, "left_semi")
+        # The touched tasks' summaries, written once per batch and read back
+        # as a plain table for the joins below.
+        path = f"{work}/touched/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        batch = spark.read.parquet(path)
+        touched = batch.select(*TASK_KEY)
+        singles = batch.filter(F.col("_lo").eqNullSafe(F.col("_hi"))).select(
+            *TASK_KEY, *[F.col(f"_lo.{c}").alias(c) for c in ATTEMPT_COLUMNS if c not in TASK_KEY])
         base_t = base.join(touched, TASK_KEY, "left_semi")
-        out_t = oc.process_returns(tk.pending_tasks(base_t), captures, failures)
+        out_t = oc.process_returns(tk.pending_tasks(base_t), singles, failures)
         version = batch_id + 1
         prev_out = read_latest(spark, out_root, schemas.OUTCOMES, before=version)
         merged = prev_out.join(touched, TASK_KEY, "left_anti").unionByName(out_t)
@@ -93,7 +97,13 @@ def run_incremental(spark: SparkSession, typed: DataFrame, failures: DataFrame,
             append_history(outs.join(touched, TASK_KEY, "left_semi"), history_root,
                            f"batch-{batch_id}", run_ts)
 
-    run_available(distinct_captures(attempts), "append", sink, f"{work}/checkpoint")
+    run_available(capture_summaries(attempts), "update", sink, f"{work}/checkpoint", cache=False)
+
+
+def capture_summaries(attempts: DataFrame) -> DataFrame:
+    """Per task: least and greatest capture; equal exactly when there is one distinct capture."""
+    row = F.struct(*[F.col(c) for c in ATTEMPT_COLUMNS if c not in TASK_KEY])
+    return attempts.groupBy(*TASK_KEY).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
 
 
 def _attempt_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:

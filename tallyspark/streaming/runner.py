@@ -34,13 +34,15 @@ def _once(sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int],
 
 
 def run_available(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None],
-                  checkpoint: str, name: str | None = None) -> None:
+                  checkpoint: str, name: str | None = None, cache: bool = True) -> None:
     """Consume everything available now, batch by batch, then stop.
 
     Progress is kept in ``checkpoint``; a later call resumes after the last
-    committed batch.
+    committed batch. ``cache`` keeps each micro-batch in memory while the
+    sink reads it; a sink that writes its batch once and reads the copy
+    passes False.
     """
-    writer = (stream.writeStream.outputMode(mode).foreachBatch(_once(sink))
+    writer = (stream.writeStream.outputMode(mode).foreachBatch(_once(sink) if cache else sink)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
