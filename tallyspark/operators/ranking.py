@@ -93,14 +93,19 @@ def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos
 
 
 def tie_ranks(positioned: DataFrame, keys: Sequence[str], pos_col: str = "pos",
-              rank_col: str = "rank") -> DataFrame:
+              rank_col: str = "rank", size_col: str | None = None) -> DataFrame:
     """rank = least position among rows equal on ``keys`` (NULLs equal).
 
     The least position per key is a partial aggregate; joining it back is a
-    join against one row per key, which AQE splits when a key is hot.
+    join against one row per key, which AQE splits when a key is hot. With
+    ``size_col`` the size of each tie group is added too.
     """
-    firsts = positioned.groupBy(*keys).agg(F.min(pos_col).alias(rank_col))
-    firsts = firsts.select(*[F.col(k).alias(f"_tk{i}") for i, k in enumerate(keys)], rank_col)
+    aggs = [F.min(pos_col).alias(rank_col)]
+    if size_col:
+        aggs.append(F.count(F.lit(1)).alias(size_col))
+    firsts = positioned.groupBy(*keys).agg(*aggs)
+    firsts = firsts.select(*[F.col(k).alias(f"_tk{i}") for i, k in enumerate(keys)], rank_col,
+                           *([size_col] if size_col else []))
     cond = [F.col(k).eqNullSafe(F.col(f"_tk{i}")) for i, k in enumerate(keys)]
     joined = positioned.join(firsts, cond, "inner")
     return joined.drop(*[f"_tk{i}" for i in range(len(keys))])
@@ -130,6 +135,29 @@ def percent_ranks(totals: DataFrame, value: str = "net_amount", key: str = "user
     return ranked.withColumn("pct_rank", pct.cast("double")).drop("_apos", "_arank")
 
 
+def percent_ranks_and_deciles(totals: DataFrame, value: str = "net_amount", key: str = "user_id",
+                              buckets: int = 10) -> DataFrame:
+    """``pct_rank`` and ``decile`` from a single distributed sort.
+
+    The ascending sort (value NULL first, key ascending) gives each row its
+    position p, its tie group's rank r and size s. The position in the
+    descending order (value NULL last, key ascending) is then
+    (n - r + 1 - s) + (p - r) + 1: the rows of larger values come first, and
+    within a tie group the keys keep their ascending order. This also holds
+    for the NULL group, which is first ascending and last descending.
+    """
+    n = _count(totals)
+    positioned = global_positions(
+        totals, [F.col(value).asc_nulls_first(), F.col(key).asc_nulls_first()], "_apos")
+    ranked = tie_ranks(positioned, [value], "_apos", "_arank", "_asize")
+    denom = max(n - 1, 1)
+    pct = F.when(F.lit(n) == 1, F.lit(0.0)).otherwise((F.col("_arank") - 1) / F.lit(float(denom)))
+    desc_pos = (F.lit(n) - F.col("_arank") + 1 - F.col("_asize")) + (F.col("_apos") - F.col("_arank")) + 1
+    return (ranked.withColumn("pct_rank", pct.cast("double"))
+            .withColumn("decile", ntile_of(desc_pos, F.lit(n), buckets))
+            .drop("_apos", "_arank", "_asize"))
+
+
 def deciles(totals: DataFrame, value: str = "net_amount", key: str = "user_id",
             buckets: int = 10) -> DataFrame:
     """``decile`` = ntile(buckets) by value descending (NULL last), key ascending."""

@@ -98,8 +98,7 @@ def top_percentile_users(spark: SparkSession, tables_dir: str, threshold: float
 
 def user_percent_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = _user_totals(spark, tables_dir).select("user_id", "net_amount")
-    pct = ranking.percent_ranks(totals)
-    both = ranking.deciles(pct)
+    both = ranking.percent_ranks_and_deciles(totals)
     return both.select("user_id", "net_amount", "pct_rank", "decile")
 
 

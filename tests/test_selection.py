@@ -70,6 +70,10 @@ def test_global_positions_and_ranks(spark):
             expect[r[0]] = b + 1
         pos += size
     assert {r["user_id"]: r["decile"] for r in dec} == expect
+    one_sort = {r["user_id"]: (r["pct_rank"], r["decile"])
+                for r in ranking.percent_ranks_and_deciles(df).collect()}
+    assert {u: d for u, (_, d) in one_sort.items()} == expect
+    assert all(one_sort[u][0] == pytest.approx(pct[u]) for u in pct)
     top = {r["user_id"] for r in ranking.top_ntile(df).collect()}
     assert top == {u for u, b in expect.items() if b == 1}
 
