@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tallyspark.session import shared_dir
 
@@ -188,10 +188,6 @@ def top_percentile(totals: DataFrame, threshold: float = 0.90, value: str = "net
             .drop("pct_rank"))
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 SEVENTH_HIGHEST_IMPS_DEBIT_SQL = """
 WITH d AS (SELECT amount, user_id, txn_time, txn_id,
                   dense_rank() OVER (ORDER BY amount DESC) AS rnk

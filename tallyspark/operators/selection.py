@@ -38,10 +38,6 @@ class _Window:
     done: bool = False
 
 
-def _key_struct(keys: Sequence[str]):
-    return F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-
-
 def order_statistics(df: DataFrame, value: str, positions: dict[tuple, Sequence[int]],
                      keys: Sequence[str] = (), bounds: dict[tuple, tuple] | None = None) -> dict:
     """Values at 1-based ascending ``positions`` of ``value`` per group.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tallyspark.functions.text import (blank_as_empty, blank_zero_integer, blank_zero_money,
                                        money_or_null, platform_key, strip_ws)
-from tallyspark.schemas import TASK_KEY
+from tallyspark.schemas import TASK_KEY, TASKS
 
 MIN_WIDTH = 11
 REQUIRED_TEXT = {0: "address", 1: "contact", 2: "product_link", 5: "order_date", 6: "order_id",
@@ -34,9 +34,8 @@ def typed_columns() -> list[Column]:
     cols["amount"] = blank_zero_money(cell(3))
     cols["num_products"] = blank_zero_integer(cell(4))
     cols["refund_amount"] = money_or_null(cell(13))
-    order = ["address", "contact", "product_link", "amount", "num_products", "order_date",
-             "order_id", "delivery_date", "return_window", "status", "platform", "refund_id",
-             "return_status", "refund_amount", "timestamp", "log"]
+    # Sheet columns A to P in order, as the task layout lists them.
+    order = [f.name for f in TASKS.fields if f.name not in TASK_KEY]
     return [F.col("source_file"), F.col("row_number")] + [cols[n].alias(n) for n in order]
 
 

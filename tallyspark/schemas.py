@@ -37,11 +37,6 @@ LOGIN_FAILURES = T.StructType([
     T.StructField("failed_at", T.TimestampNTZType()),
 ])
 
-# Sheet columns A to P, by 0-based cell position.
-TASK_COLUMNS = ["address", "contact", "product_link", "amount", "num_products",
-                "order_date", "order_id", "delivery_date", "return_window", "status",
-                "platform", "refund_id", "return_status", "refund_amount", "timestamp", "log"]
-
 TASK_KEY = ["source_file", "row_number"]
 
 TASKS = T.StructType([
