@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallyspark.operators import outcomes as oc, tasks as tk, writeback as wb
-from tallyspark.schemas import OUTCOME_COLUMNS, TASK_KEY, TYPED_TASKS
+from tallyspark.schemas import OUTCOME_COLUMNS, TASK_KEY, TASKS, TYPED_TASKS
 from tallyspark.session import fresh_dir
 from tallyspark.sources.sinks import complete_versions, read_latest, version_path, write_tasks
 from tallyspark.sources.tables import read_attempts, read_login_failures, read_sheet_rows
@@ -32,8 +32,26 @@ def typed_task_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _typed(spark, tables_dir)
 
 
+def run_intake(spark: SparkSession, tables_dir: str, target: str) -> dict:
+    """Type the uploaded sheet rows once and write the run's inputs below ``target``.
+
+    ``pending`` holds the typed pending tasks, ``rejected`` the quarantined
+    pending rows whose amount or item count cannot be read. Rows narrower than
+    11 cells are dropped. Returns the paths and row counts.
+    """
+    rows = read_sheet_rows(spark, tables_dir)
+    pending_path, rejected_path = f"{target}/pending", f"{target}/rejected"
+    tk.return_task_intake(rows).write.mode("errorifexists").parquet(pending_path)
+    tk.rejected_task_rows(rows).write.mode("errorifexists").parquet(rejected_path)
+    return {"pending": pending_path, "rejected": rejected_path,
+            "pending_rows": spark.read.parquet(pending_path).count(),
+            "rejected_rows": spark.read.parquet(rejected_path).count()}
+
+
 def return_task_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _tasks(spark, tables_dir)
+    """The pending work list, written by ``run_intake`` and read back."""
+    written = run_intake(spark, tables_dir, fresh_dir(spark, "intake"))
+    return spark.read.schema(TASKS).parquet(written["pending"])
 
 
 def rejected_task_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -264,3 +264,13 @@ def test_history_keeps_every_run(spark, scratch):
     still_pending = [r for r in h.filter(h.run_id == "run-20260105000000").collect()
                      if not r["success"] and "human review" not in r["return_status"].lower()]
     assert counts["run-20260106000000"] >= len(still_pending)
+
+
+def test_intake_writes_pending_and_quarantine(spark, scratch):
+    path = os.path.join(data_root(), "sf0.01")
+    out = plans.run_intake(spark, path, f"{scratch}/intake")
+    raw = rows_of("sf0.01", "return_sheet_rows")
+    assert out["pending_rows"] == len(brute.intake(raw))
+    assert out["rejected_rows"] == plans.rejected_task_rows(spark, path).count()
+    with pytest.raises(Exception):
+        plans.run_intake(spark, path, f"{scratch}/intake")
