@@ -54,11 +54,15 @@ def _kurt(m: Column, g2: Column, constant: Column) -> Column:
     return F.when(m < 4, F.lit(None)).when(constant, F.lit(0.0)).otherwise(corrected)
 
 
-def moments(values: DataFrame, col: str = "amount", keys: Sequence[str] = ()) -> DataFrame:
-    """m, mean, sample std and variance, min, max, G1 and G2 per group, unrounded."""
+def moments(values: DataFrame, col: str = "amount", keys: Sequence[str] = (),
+            extra: Sequence = ()) -> DataFrame:
+    """m, mean, sample std and variance, min, max, G1 and G2 per group, unrounded.
+
+    NULL values are skipped; ``extra`` adds aggregates computed in the same pass.
+    """
     x = F.col(col)
     agg = values.groupBy(*keys).agg(
-        F.count(x).alias("m"), F.avg(x).alias("mean_exact"),
+        *extra, F.count(x).alias("m"), F.avg(x).alias("mean_exact"),
         F.stddev_samp(x).alias("std"), F.var_samp(x).alias("variance"),
         F.min(x).alias("min"), F.max(x).alias("max"),
         F.skewness(x).alias("g1"), F.kurtosis(x).alias("g2"))
@@ -82,8 +86,9 @@ def amount_summary(lines: DataFrame, col: str = "amount") -> DataFrame:
     """
     spark = lines.sparkSession
     values = lines.filter(F.col(col).isNotNull())
-    stats = moments(values, col).first()
-    count = lines.count()
+    # The moment aggregates skip NULLs, so one pass over all lines also counts them.
+    stats = moments(lines.withColumn("_line", F.lit(1)), col, extra=[F.count("_line").alias("lines")]).first()
+    count = stats["lines"]
     m = stats["m"]
     q = exact_quantiles(values, col, QUARTILES, bounds={(): (stats["min"], stats["max"], m)}) \
         if m else {((), p): None for p in QUARTILES}
