@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tallyspark.operators import outcomes as oc, tasks as tk, writeback as wb
-from tallyspark.schemas import OUTCOME_COLUMNS, TASK_KEY, TASKS, TYPED_TASKS
+from tallyspark.schemas import OUTCOME_COLUMNS, OUTCOMES, TASK_KEY, TASKS, TYPED_TASKS
 from tallyspark.session import fresh_dir
-from tallyspark.sources.sinks import complete_versions, read_latest, version_path, write_tasks
+from tallyspark.sources.sinks import (complete_versions, read_latest, read_parts, version_path,
+                                      write_part, write_tasks)
 from tallyspark.sources.tables import read_attempts, read_login_failures, read_sheet_rows
 
 RUN_TS = "2026-01-05T00:00:00"
@@ -166,7 +167,7 @@ def writeback_run(spark: SparkSession, tables_dir: str, snapshot_root: str,
     version = run_version(run_ts)
     if not dry_run and version in complete_versions(spark, snapshot_root):
         # A replay: the version is complete and would be rewritten identically.
-        return spark.read.schema(TYPED_TASKS).parquet(version_path(snapshot_root, version))
+        return spark.read.schema(TYPED_TASKS).parquet(version_path(spark, snapshot_root, version))
     base = read_latest(spark, snapshot_root, TYPED_TASKS, before=version)
     if base is None:
         base = _typed(spark, tables_dir)
@@ -180,9 +181,8 @@ def writeback_run(spark: SparkSession, tables_dir: str, snapshot_root: str,
     try:
         path = write_tasks(updated, snapshot_root, version)
         reports = f"{snapshot_root.rstrip('/')}/_reports/v={version}"
-        oc.awaiting_rows(decided).write.mode("overwrite").parquet(f"{reports}/awaiting_attempt")
-        oc.conflicting_attempts(attempts).write.mode("overwrite").parquet(
-            f"{reports}/conflicting_attempts")
+        write_part(oc.awaiting_rows(decided), reports, "awaiting_attempt")
+        write_part(oc.conflicting_attempts(attempts), reports, "conflicting_attempts")
         if history_root:
             append_history(oc.outcome_rows(decided), history_root, f"run-{version}", run_ts)
     finally:
@@ -199,14 +199,19 @@ def return_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wb.return_status_counts(snapshot)
 
 
+HISTORY = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("run_ts", T.StringType())]
+                       + OUTCOMES.fields)
+
+
 def append_history(outcomes: DataFrame, history_root: str, run_id: str, run_ts: str) -> None:
-    """Append one run's outcomes, repeats kept, as its own folder of the history."""
-    (outcomes.select(F.lit(run_id).alias("run_id"), F.lit(run_ts).alias("run_ts"), *OUTCOME_COLUMNS)
-     .write.mode("overwrite").parquet(f"{history_root.rstrip('/')}/run_id={run_id}"))
+    """Append one run's outcomes, repeats kept, as its own part of the history."""
+    write_part(outcomes.select(F.lit(run_id).alias("run_id"), F.lit(run_ts).alias("run_ts"),
+                               *OUTCOME_COLUMNS), history_root, f"run_id={run_id}")
 
 
 def read_history(spark: SparkSession, history_root: str) -> DataFrame:
-    return spark.read.parquet(history_root).select("run_id", "run_ts", *OUTCOME_COLUMNS)
+    found = read_parts(spark, history_root, HISTORY, "run_id=")
+    return found if found is not None else spark.createDataFrame([], HISTORY)
 
 
 def results_history(spark: SparkSession, tables_dir: str) -> DataFrame:

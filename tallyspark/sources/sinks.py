@@ -1,13 +1,15 @@
 """Writers of result tables and of versioned table snapshots.
 
-A snapshot folder holds one sub-folder per version (``v=<id>``); a version
-is complete once its ``_SUCCESS`` marker exists. Writers never touch the
-version being read, and rewriting a version with the same content is
-harmless, so a replayed batch or rerun changes nothing.
+A snapshot folder holds one sub-folder per version (``v=<id>``), and each
+version one attempt folder per write; an attempt is complete once its
+``_SUCCESS`` marker exists. Writers never delete or overwrite anything:
+a replayed batch or rerun finds its complete version and reuses it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.sources.tables import table_path
@@ -27,7 +29,7 @@ def write_results(tables: dict[str, DataFrame], target: str) -> DataFrame:
     index = []
     for name, df in tables.items():
         path = table_path(target, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         index.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(index, "analysis string, path string, rows bigint")
 
@@ -38,29 +40,69 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions below ``root`` that finished writing, ascending."""
-    fs, hroot, jvm = _fs(spark, root)
+def _complete_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """Attempt sub-folders of ``folder`` whose write finished, in name order."""
+    fs, hfolder, jvm = _fs(spark, folder)
+    if not fs.exists(hfolder):
+        return []
+    done = [st.getPath() for st in fs.listStatus(hfolder)
+            if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return sorted(p.toString() for p in done)
+
+
+def _children(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    fs, hroot, _ = _fs(spark, root)
     if not fs.exists(hroot):
         return []
-    out = []
-    for st in fs.listStatus(hroot):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
+    return sorted(st.getPath().getName() for st in fs.listStatus(hroot)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
+def write_part(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as part ``name`` of ``root`` unless a complete copy exists.
+
+    Each write goes to a new attempt folder, ``<root>/<name>/<id>``, and is
+    complete once Spark's ``_SUCCESS`` marker is there. Nothing is ever
+    deleted or overwritten: a replay finds the complete attempt and returns
+    it (its content would be the same), and an interrupted attempt is left
+    aside unread.
+    """
+    spark = df.sparkSession
+    folder = f"{root.rstrip('/')}/{name}"
+    done = _complete_attempts(spark, folder)
+    if done:
+        return done[0]
+    name_of_attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{folder}/{name_of_attempt}")
+    return next(p for p in _complete_attempts(spark, folder) if p.endswith("/" + name_of_attempt))
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version}"
+def part_path(spark: SparkSession, root: str, name: str) -> str | None:
+    done = _complete_attempts(spark, f"{root.rstrip('/')}/{name}")
+    return done[0] if done else None
+
+
+def read_parts(spark: SparkSession, root: str, schema, prefix: str = "") -> DataFrame | None:
+    """All complete parts below ``root`` (names starting with ``prefix``) as one table."""
+    paths = [p for n in _children(spark, root, prefix) if (p := part_path(spark, root, n))]
+    if not paths:
+        return None
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions below ``root`` that have a complete attempt, ascending."""
+    names = _children(spark, root, "v=")
+    return sorted(int(n[2:]) for n in names if part_path(spark, root, n))
+
+
+def version_path(spark: SparkSession, root: str, version: int) -> str | None:
+    return part_path(spark, root, f"v={version}")
 
 
 def write_snapshot(df: DataFrame, root: str, version: int) -> str:
     """Write ``df`` as version ``version`` of the snapshot at ``root``."""
-    path = version_path(root, version)
-    df.write.mode("overwrite").parquet(path)
-    return path
+    return write_part(df, root, f"v={version}")
 
 
 def write_tasks(tasks: DataFrame, root: str, version: int, dry_run: bool = False) -> str | None:
@@ -81,4 +123,4 @@ def read_latest(spark: SparkSession, root: str, schema=None, before: int | None
     if v is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(root, v))
+    return reader.parquet(version_path(spark, root, v))

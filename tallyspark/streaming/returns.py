@@ -12,12 +12,12 @@ over exactly the tasks it touched, with that summary, so the batch
 
 No capture log is rescanned. Version 0 is the triage pass before any
 capture, so rules 1 to 5 hold from the first batch on. A replayed batch
-rewrites its own versions identically.
+finds the versions it completed and reuses them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallyspark import schemas
 from tallyspark.operators import outcomes as oc, tasks as tk, writeback as wb
@@ -25,7 +25,7 @@ from tallyspark.operators.outcomes import ATTEMPT_COLUMNS
 from tallyspark.plans.returns import RUN_TS, append_history
 from tallyspark.schemas import TASK_KEY
 from tallyspark.session import fresh_dir
-from tallyspark.sources.sinks import latest_version, read_latest, write_snapshot
+from tallyspark.sources.sinks import latest_version, read_latest, read_parts, write_part, write_snapshot
 from tallyspark.sources.tables import read_login_failures, read_sheet_rows, table_path
 from tallyspark.streaming.runner import merge_updates, read_stream, run_available
 
@@ -37,18 +37,14 @@ def distinct_captures(attempts: DataFrame) -> DataFrame:
 
 def run_deduplication(spark: SparkSession, attempts: DataFrame, out: str, checkpoint: str) -> None:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        write_part(batch, out, f"batch_id={batch_id}")
 
     run_available(distinct_captures(attempts), "append", sink, checkpoint)
 
 
-def read_capture_log(spark: SparkSession, log_root: str, upto: int | None = None) -> DataFrame:
-    with_batch = T.StructType(schemas.ATTEMPTS.fields + [T.StructField("batch_id", T.LongType())])
-    log = spark.read.schema(with_batch).option(
-        "basePath", log_root).parquet(log_root)
-    if upto is not None:
-        log = log.filter(F.col("batch_id") <= upto)
-    return log.drop("batch_id")
+def read_capture_log(spark: SparkSession, log_root: str) -> DataFrame | None:
+    """Every distinct capture appended so far, or None before the first batch."""
+    return read_parts(spark, log_root, schemas.ATTEMPTS, "batch_id=")
 
 
 def _empty_attempts(spark: SparkSession) -> DataFrame:
@@ -77,9 +73,7 @@ def run_incremental(spark: SparkSession, typed: DataFrame, failures: DataFrame,
     def sink(batch: DataFrame, batch_id: int) -> None:
         # The touched tasks' summaries, written once per batch and read back
         # as a plain table for the joins below.
-        path = f"{work}/touched/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
-        batch = spark.read.parquet(path)
+        batch = spark.read.parquet(write_part(batch, f"{work}/touched", f"batch_id={batch_id}"))
         touched = batch.select(*TASK_KEY)
         singles = batch.filter(F.col("_lo").eqNullSafe(F.col("_hi"))).select(
             *TASK_KEY, *[F.col(f"_lo.{c}").alias(c) for c in ATTEMPT_COLUMNS if c not in TASK_KEY])
@@ -126,9 +120,8 @@ def deduplication_job(spark: SparkSession, source: str, work: str,
     """Run (or resume) the de-duplication of captures at ``source``; all distinct so far."""
     run_deduplication(spark, _attempt_stream(spark, source, max_files), f"{work}/out",
                       f"{work}/checkpoint")
-    if not _has_batches(spark, f"{work}/out"):
-        return _empty_attempts(spark)
-    return read_capture_log(spark, f"{work}/out")
+    found = read_capture_log(spark, f"{work}/out")
+    return found if found is not None else _empty_attempts(spark)
 
 
 def deduplicated_attempt_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,12 +129,6 @@ def deduplicated_attempt_stream(spark: SparkSession, tables_dir: str) -> DataFra
                              fresh_dir(spark, "stream-captures"))
 
 
-def _has_batches(spark: SparkSession, root: str) -> bool:
-    from tallyspark.sources.sinks import _fs
-    fs, path, _ = _fs(spark, root)
-    return fs.exists(path)
-
-
 def latest_tasks(spark: SparkSession, work: str) -> DataFrame:
     return read_latest(spark, f"{work}/tasks", schemas.TYPED_TASKS)
 

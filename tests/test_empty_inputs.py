@@ -13,7 +13,7 @@ from tallyspark.streaming import payments as spay
 from tallyspark.streaming import returns as sret
 
 SKIP = {"ingest_payments", "run_payment_report", "analysis_tables", "writeback_run", "append_history",
-        "read_history", "first_order_id", "run_version", "incremental_job"}
+        "read_history", "first_order_id", "run_version", "incremental_job", "run_intake"}
 
 
 def jobs():
