@@ -18,3 +18,12 @@ def test_parts_are_written_once_and_never_deleted(spark, scratch):
     assert sinks.read_latest(spark, scratch).count() == 3
     assert sinks.read_latest(spark, scratch, before=2).count() == 5
     assert sinks.read_parts(spark, scratch, "id long", "v=").count() == 8
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from tallyspark.__main__ import available_jobs, main
+    from tests.conftest import data_root
+    assert {"top_percentile_users", "process_returns", "streaming_user_net_amounts"} <= set(available_jobs())
+    out = os.path.join(scratch, "counts")
+    main(["category_counts", os.path.join(data_root(), "sf0.01"), "--out", out])
+    assert spark.read.parquet(out).count() == 4
