@@ -18,6 +18,8 @@ from tallyspark.functions.dates import month_label, month_start, months_between_
 
 # Upper bound on the months of one axis that the wide matrix accepts as columns.
 MAX_MATRIX_MONTHS = 1200
+# Month axes up to this length (a century) are broadcast to the cohort grid join.
+MAX_BROADCAST_MONTHS = 1200
 
 
 def debit_lines(txns: DataFrame) -> DataFrame:
@@ -103,8 +105,11 @@ def cohort_grid_from_cells(cells: DataFrame, active_months: DataFrame | None = N
         return cells.limit(0)
     cohorts = cells.select("cohort_month").distinct()
     seq = F.sequence(F.lit(span["first"]), F.lit(span["last"]), F.expr("INTERVAL 1 MONTH"))
+    months_in_span = (span["last"].year - span["first"].year) * 12 + span["last"].month - span["first"].month + 1
+    # The observed months number at most the months in the span; broadcast them only then.
+    axis = F.broadcast(active_months) if months_in_span <= MAX_BROADCAST_MONTHS else active_months
     pairs = (cohorts.select("cohort_month", F.explode(seq).alias("active_month"))
-             .join(F.broadcast(active_months), "active_month", "left_semi"))
+             .join(axis, "active_month", "left_semi"))
     grid = pairs.join(cells, ["cohort_month", "active_month"], "left")
     value = F.when(F.col("active_month") < F.col("cohort_month"), F.lit(None).cast("bigint")) \
         .otherwise(F.coalesce(F.col("active_users"), F.lit(0)))
