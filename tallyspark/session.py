@@ -22,6 +22,11 @@ def build_session(master: str | None = None, app_name: str = "tallyspark",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               # Stream state (account pairs, per-account month sets, per-task
+               # capture summaries) grows with the data: keep it in RocksDB on
+               # local disk instead of the executor heap.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
