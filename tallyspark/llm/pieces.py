@@ -104,8 +104,8 @@ class PieceCodec:
         for i in ids:
             if i in self.bytes:
                 run.append(self.bytes[i])
-            elif i not in self.silent:
-                out += [_lenient(run), self.text[i].replace(SPACE, " ")]
+            else:
+                out += [_lenient(run), "" if i in self.silent else self.text[i].replace(SPACE, " ")]
                 run.clear()
         return "".join(out) + _lenient(run)
 
