@@ -17,12 +17,14 @@ import re
 from functools import cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.corpus import read_documents
+from tallyspark.llm.words import slices
 
 SPACE = "▁"
 END_ID = 2
@@ -51,6 +53,7 @@ class PieceCodec:
         self.automaton.make_automaton()
         self.apart: dict[tuple[int, int], bool] = {}
         self.chunks: dict[str, tuple[int, str, str]] = {}
+        self.packed: dict[str, bytes] = {}
 
     def _merged(self, text: str) -> list[str]:
         """Merge the best-scored neighbours, leftmost first, until none is a piece."""
@@ -93,7 +96,21 @@ class PieceCodec:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, without an end id. An empty text has none."""
-        return [i for chunk in self._cut(text) for i in self._chunk_ids(chunk.replace(" ", SPACE))]
+        return np.frombuffer(self.encode_packed(text), np.int32).tolist()
+
+    def encode_packed(self, text: str) -> bytes:
+        """The ids of a text as 32-bit words."""
+        out = []
+        for chunk in self._cut(text):
+            found = self.packed.get(chunk)
+            if found is None:
+                found = np.array(self._chunk_ids(chunk.replace(" ", SPACE)), np.int32).tobytes()
+                if len(chunk) <= _CACHED_CHARS:
+                    if len(self.packed) >= _CACHED:
+                        self.packed.clear()
+                    self.packed[chunk] = found
+            out.append(found)
+        return b"".join(out)
 
     @staticmethod
     def _cut(text: str) -> list[str]:
@@ -165,9 +182,11 @@ def encoded(docs: DataFrame, model_file: str) -> DataFrame:
     kept = docs.drop("ids")
 
     def encode(batches):
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            ids = pa.array([codec(model_file).encode(t or "") + [END_ID] for t in texts], pa.list_(pa.int32()))
+        end = np.int32(END_ID).tobytes()
+        for batch in slices(batches):
+            packed = [codec(model_file).encode_packed(t or "") + end for t in batch.column("text").to_pylist()]
+            ends = np.cumsum([0, *map(len, packed)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "ids"])
 
     return kept.mapInArrow(encode, kept.withColumn("ids", F.lit(None).cast("array<int>")).schema)
