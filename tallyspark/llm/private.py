@@ -168,7 +168,7 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int,
     for start, end in zip(edges, np.append(edges[1:], len(labels)), strict=True):
         if labels[start] and sure[start:end].mean() >= LEAST_SURE:
             i = int(np.searchsorted(starts, start, "right")) - 1
-            if i < 0:
+            if i < 0 or start - starts[i] >= len(texts[i]):  # in the gap between texts
                 continue
             own = texts[i][max(0, start - starts[i]):end - starts[i]]
             begin = int(max(0, start - starts[i])) + len(own) - len(own.lstrip())
