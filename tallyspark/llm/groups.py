@@ -44,6 +44,24 @@ def whole_blocks(batches) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def many_blocks(batches) -> Iterator[pa.Table]:
+    """About a batch of rows at a time, each block whole, from batches sorted by ``block``."""
+    held = []
+    for batch in batches:
+        ids = batch.column("block").to_numpy(zero_copy_only=False)
+        if not len(ids):
+            continue
+        last = int(np.searchsorted(ids, ids[-1]))  # where the block that may go on begins
+        if held and (last or held[-1].column("block")[-1].as_py() != ids[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        elif last:
+            yield pa.Table.from_batches([batch.slice(0, last)])
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 class Union:
     """Classes of ``n`` things, each named by its least member."""
 
