@@ -34,14 +34,19 @@ def user_cohorts(txns: DataFrame) -> DataFrame:
 
 
 def attach_cohort(events: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """Inner many-to-one join adding each account's ``cohort_month``."""
-    return events.join(cohorts.select("user_id", "cohort_month"), "user_id", "inner")
+    """Inner many-to-one join adding each account's ``cohort_month``.
+
+    The null-safe key keeps the join from reusing the cohorts' grouping, so both sides
+    are shuffled for it and AQE can split an account with very many events.
+    """
+    members = cohorts.select(F.col("user_id").alias("_member"), "cohort_month")
+    return events.join(members, events["user_id"].eqNullSafe(members["_member"])).drop("_member")
 
 
 def cohort_events(events: DataFrame, cohorts: DataFrame, month: date) -> DataFrame:
     """Semi-join: the events of the accounts whose cohort is ``month``."""
-    members = cohorts.filter(F.col("cohort_month") == F.lit(month)).select("user_id")
-    return events.join(members, "user_id", "left_semi")
+    members = cohorts.filter(F.col("cohort_month") == F.lit(month)).select(F.col("user_id").alias("_member"))
+    return events.join(members, events["user_id"].eqNullSafe(members["_member"]), "left_semi")
 
 
 def debits_with_cohort(txns: DataFrame) -> DataFrame:

@@ -87,24 +87,25 @@ def amount_summary(lines: DataFrame, col: str = "amount") -> DataFrame:
     spark = lines.sparkSession
     values = lines.filter(F.col(col).isNotNull())
     # The moment aggregates skip NULLs, so one pass over all lines also counts them.
-    stats = moments(lines.withColumn("_line", F.lit(1)), col, extra=[F.count("_line").alias("lines")]).first()
+    stats = moments(lines.withColumn("_line", F.lit(1)), col, extra=[F.count("_line").alias("lines"), F.sum(col).alias("total")]).first()
     count = stats["lines"]
     m = stats["m"]
     q = exact_quantiles(values, col, QUARTILES, bounds={(): (stats["min"], stats["max"], m)}) \
         if m else {((), p): None for p in QUARTILES}
     q1, med, q3 = (q[((), p)] for p in QUARTILES)
     iqr = None if q1 is None else q3 - q1
-    row = (count, stats["mean_exact"], stats["std"], stats["min"], _half_even(q1), _half_even(med),
+    mean = _half_even(stats["total"] / m) if m else None
+    row = (count, mean, stats["std"], stats["min"], _half_even(q1), _half_even(med),
            _half_even(q3), stats["max"], stats["skewness"], stats["kurtosis"], _half_even(iqr),
            stats["variance"])
     raw = spark.createDataFrame([row], T.StructType([
-        T.StructField("count", T.LongType()), T.StructField("mean", T.DecimalType(38, 6)),
+        T.StructField("count", T.LongType()), T.StructField("mean", T.DoubleType()),
         T.StructField("std", T.DoubleType()), T.StructField("min", values.schema[col].dataType),
         T.StructField("q1", T.DoubleType()), T.StructField("median", T.DoubleType()),
         T.StructField("q3", T.DoubleType()), T.StructField("max", values.schema[col].dataType),
         T.StructField("skewness", T.DoubleType()), T.StructField("kurtosis", T.DoubleType()),
         T.StructField("iqr", T.DoubleType()), T.StructField("variance", T.DoubleType())]))
-    two = ["mean", "std", "variance"]
+    two = ["std", "variance"]
     four = ["skewness", "kurtosis"]
     return raw.select(*[
         F.bround(F.col(c), 2).cast("double").alias(c) if c in two

@@ -55,11 +55,23 @@ def category_counts(txns: DataFrame, categories: Sequence[str] = LISTED_CATEGORI
             .agg(*_type_counts()))
 
 
+def exact_mean(col: str, places: int = 2) -> Column:
+    """Mean of a decimal column, rounded once from sum and count, halves away from zero.
+
+    ``avg`` rounds to a few more places first, which can turn a value into a half.
+    The column must have at most ``places`` places itself.
+    """
+    units = (F.sum(col) * 10 ** places).cast("decimal(38,0)")
+    n = F.count(col).cast("decimal(20,0)")
+    whole = F.floor((2 * F.abs(units) + n) / (2 * n))
+    return F.when(n > 0, F.sign(units.cast("double")) * whole / 10 ** places).cast("double")
+
+
 def category_summary(txns: DataFrame) -> DataFrame:
     """Counts plus mean (2 places, halves away from zero) and sum per narration."""
     return (txns.groupBy(F.col("narration").alias("transaction_category"))
             .agg(*_type_counts(),
-                 F.round(F.avg("amount"), 2).cast("double").alias("avg_amount"),
+                 exact_mean("amount").alias("avg_amount"),
                  F.sum("amount").alias("total_amount")))
 
 

@@ -124,7 +124,8 @@ def _count(df: DataFrame) -> int:
     return df.count()
 
 
-def percent_ranks(totals: DataFrame, value: str = "net_amount", key: str = "user_id") -> DataFrame:
+def percent_ranks(totals: DataFrame, value: str = "net_amount", key: str = "user_id",
+                  percent: str | None = None) -> DataFrame:
     """``pct_rank`` = (rank - 1) / (n - 1) ascending with NULL first; 0 when n = 1."""
     n = _count(totals)
     positioned = global_positions(
@@ -132,7 +133,12 @@ def percent_ranks(totals: DataFrame, value: str = "net_amount", key: str = "user
     ranked = tie_ranks(positioned, [value], "_apos", "_arank")
     denom = max(n - 1, 1)
     pct = F.when(F.lit(n) == 1, F.lit(0.0)).otherwise((F.col("_arank") - 1) / F.lit(float(denom)))
-    return ranked.withColumn("pct_rank", pct.cast("double")).drop("_apos", "_arank")
+    ranked = ranked.withColumn("pct_rank", pct.cast("double"))
+    if percent:
+        # From whole numbers, halves up: a double may lie just below the half.
+        hundredths = F.expr(f"(20000 * (_arank - 1) + {denom}) div {2 * denom}")
+        ranked = ranked.withColumn(percent, (hundredths / 100).cast("double"))
+    return ranked.drop("_apos", "_arank")
 
 
 def percent_ranks_and_deciles(totals: DataFrame, value: str = "net_amount", key: str = "user_id",
@@ -182,10 +188,8 @@ def top_ntile(totals: DataFrame, value: str = "net_amount", key: str = "user_id"
 def top_percentile(totals: DataFrame, threshold: float = 0.90, value: str = "net_amount",
                    key: str = "user_id") -> DataFrame:
     """Rows whose percent rank is at least ``threshold``, tied groups whole."""
-    ranked = percent_ranks(totals, value, key)
-    return (ranked.filter(F.col("pct_rank") >= F.lit(threshold))
-            .withColumn("percentile_rank", F.round(F.col("pct_rank") * 100, 2))
-            .drop("pct_rank"))
+    ranked = percent_ranks(totals, value, key, percent="percentile_rank")
+    return ranked.filter(F.col("pct_rank") >= F.lit(threshold)).drop("pct_rank")
 
 
 SEVENTH_HIGHEST_IMPS_DEBIT_SQL = """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -148,8 +148,11 @@ def order_return_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_version(run_ts: str) -> int:
-    """Snapshot version of a run: its time stamp's digits, so a replay rewrites it."""
-    return int(re.sub(r"[^0-9]", "", run_ts)[:14].ljust(14, "0"))
+    """Snapshot version of a run: its time in UTC to the microsecond, so a replay finds it."""
+    moment = datetime.fromisoformat(run_ts)
+    if moment.tzinfo:
+        moment = moment.astimezone(timezone.utc)
+    return int(moment.strftime("%Y%m%d%H%M%S%f"))
 
 
 def writeback_run(spark: SparkSession, tables_dir: str, snapshot_root: str,

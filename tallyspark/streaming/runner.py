@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files at ``path`` as a stream, in arrival (file) order."""
-    reader = spark.readStream.schema(schema)
+    """Parquet files at ``path`` as a stream, in arrival (file) order.
+
+    Files count however old they are: by default the source would skip those dated a
+    week before the newest one.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
