@@ -165,7 +165,7 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int,
         labels[places], sure[places] = path[:, MARGIN:-MARGIN], certainty[:, MARGIN:-MARGIN]
     edges = np.flatnonzero(np.diff(labels)) + 1
     found = [[] for _ in texts]
-    for start, end in zip(edges, np.append(edges[1:], len(labels)), strict=True):
+    for start, end in zip(edges, np.append(edges, len(labels))[1:], strict=True):
         if labels[start] and sure[start:end].mean() >= LEAST_SURE:
             i = int(np.searchsorted(starts, start, "right")) - 1
             if i < 0 or start - starts[i] >= len(texts[i]):  # in the gap between texts

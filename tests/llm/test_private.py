@@ -4,7 +4,7 @@ import re
 import duckdb
 import numpy as np
 
-from tallyspark.llm.private import KINDS, pattern_spans, private_spans
+from tallyspark.llm.private import KINDS, pattern_spans, private_spans, tagged_spans
 from tallyspark.llm.tagger import Tagger
 
 # All personal data below is made up for these tests.
@@ -55,6 +55,12 @@ def test_gradients_equal_differences():
         assert abs((losses[0] - losses[1]) / 2e-2 - found[name][at]) < 1e-3, name
 
 
+def test_texts_without_any_label():
+    tagger = Tagger(24, len(KINDS) + 1)
+    tagger.weights["bias"][0] = 50
+    assert tagged_spans(["no digit here", "", "one 1"], tagger) == [[], [], []]
+
+
 def test_added_spans_and_odd_rows(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     bare = "thnd of the (343) 555-6039 and er. the on thatea of"
