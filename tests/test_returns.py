@@ -260,10 +260,10 @@ def test_history_keeps_every_run(spark, scratch):
     h = plans.read_history(spark, hist)
     first = plans.process_returns(spark, path).count()
     counts = {r["run_id"]: r["count"] for r in h.groupBy("run_id").count().collect()}
-    assert counts["run-20260105000000"] == first
-    still_pending = [r for r in h.filter(h.run_id == "run-20260105000000").collect()
+    assert counts["run-20260105000000000000"] == first
+    still_pending = [r for r in h.filter(h.run_id == "run-20260105000000000000").collect()
                      if not r["success"] and "human review" not in r["return_status"].lower()]
-    assert counts["run-20260106000000"] >= len(still_pending)
+    assert counts["run-20260106000000000000"] >= len(still_pending)
 
 
 def test_intake_writes_pending_and_quarantine(spark, scratch):
