@@ -249,7 +249,7 @@ def test_writeback_idempotent(spark, scratch):
     dry = plans.writeback_run(spark, path, scratch, "2026-01-07T00:00:00", dry_run=True)
     assert dry.count() == first.count()
     from tallyspark.sources.sinks import complete_versions
-    assert 20260107000000 not in complete_versions(spark, scratch)
+    assert 20260107000000000000 not in complete_versions(spark, scratch)
 
 
 def test_history_keeps_every_run(spark, scratch):
