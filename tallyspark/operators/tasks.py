@@ -113,3 +113,25 @@ def pending_backlog_by_file(rows: DataFrame, supported=SUPPORTED_PLATFORMS) -> D
         F.count_if(pending & readable).alias("pending_tasks"),
         F.count_if(pending & ~readable).alias("rejected_rows"),
         F.count_if(pending & readable & unsupported).alias("unsupported_tasks"))
+
+
+def return_windows(tasks: DataFrame) -> DataFrame:
+    """Each task's last return day and the days left to it on the day of upload.
+
+    The last day itself still counts as open. What can't be read is NULL, and so is all
+    that follows from it.
+    """
+    delivered, window = strip_ws(F.col("delivery_date")), F.lower(strip_ws(F.col("return_window")))
+    clock = "( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+    day = F.when(delivered.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}" + clock), F.substring(delivered, 1, 10)).when(
+        delivered.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}" + clock),
+        F.concat_ws("-", F.substring(delivered, 7, 4), F.substring(delivered, 4, 2), F.substring(delivered, 1, 2)))
+    days = F.regexp_extract(window, r"^([0-9]{1,4})\p{IsWhite_Space}+days?$", 1)
+    uploaded = F.regexp_extract("source_file", "^returns/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+    dated = tasks.select(*TASK_KEY, "order_id", day.try_cast("date").alias("delivered_on"),
+                         days.try_cast("int").alias("window_days"), uploaded.try_cast("date").alias("uploaded_on"))
+    last = F.date_add("delivered_on", F.col("window_days"))
+    left = F.datediff("last_return_day", "uploaded_on")
+    return dated.withColumn("last_return_day", last).withColumn("days_left", left).select(
+        *TASK_KEY, "order_id", "delivered_on", "window_days", "last_return_day", "uploaded_on", "days_left",
+        (F.col("days_left") < 0).alias("out_of_window"))

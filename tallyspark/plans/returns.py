@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -10,7 +11,7 @@ from tallyspark.operators import outcomes as oc, tasks as tk, writeback as wb
 from tallyspark.schemas import OUTCOME_COLUMNS, OUTCOMES, TASK_KEY, TASKS, TYPED_TASKS
 from tallyspark.session import fresh_dir
 from tallyspark.sources.sinks import (complete_versions, read_latest, read_parts, version_path,
-                                      write_part, write_tasks)
+                                      write_part, write_table, write_tasks)
 from tallyspark.sources.tables import read_attempts, read_login_failures, read_sheet_rows
 
 RUN_TS = "2026-01-05T00:00:00"
@@ -99,8 +100,25 @@ def attempt_success_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return oc.attempt_success_phrases(read_attempts(spark, tables_dir))
 
 
+def run_outcomes(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    """Decide all pending tasks and write ``outcomes`` and two reports below ``target``.
+
+    ``awaiting_attempt`` lists the tasks left pending for lack of a usable capture,
+    ``conflicting_attempts`` the tasks with different captures.
+    """
+    attempts = read_attempts(spark, tables_dir)
+    decided = oc.decide(_tasks(spark, tables_dir), attempts, read_login_failures(spark, tables_dir))
+    write_table(decided, f"{target}/decided")
+    decided = spark.read.schema(decided.schema).parquet(f"{target}/decided")
+    write_table(oc.awaiting_rows(decided), f"{target}/awaiting_attempt")
+    write_table(oc.conflicting_attempts(attempts), f"{target}/conflicting_attempts")
+    write_table(oc.outcome_rows(decided), f"{target}/outcomes")
+    return spark.read.schema(OUTCOMES).parquet(f"{target}/outcomes")
+
+
 def process_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _outcomes(spark, tables_dir)
+    """One outcome per task that has one, with the run's reports written beside."""
+    return run_outcomes(spark, tables_dir, fresh_dir(spark, "outcomes"))
 
 
 def first_order_id(tasks: DataFrame) -> str:
@@ -157,7 +175,8 @@ def run_version(run_ts: str) -> int:
 
 def writeback_run(spark: SparkSession, tables_dir: str, snapshot_root: str,
                   run_ts: str = RUN_TS, dry_run: bool = False,
-                  history_root: str | None = None) -> DataFrame:
+                  history_root: str | None = None, supported: Sequence[str] = tk.SUPPORTED_PLATFORMS,
+                  order_id: str = "") -> DataFrame:
     """One return run: decide outcomes for the pending rows and write a new snapshot.
 
     The base is the newest complete snapshot older than this run, or the typed
@@ -165,7 +184,9 @@ def writeback_run(spark: SparkSession, tables_dir: str, snapshot_root: str,
     never over it. A dry run computes the same table and writes nothing.
     Alongside the snapshot, tasks awaiting a usable capture and conflicting
     captures are reported, and with ``history_root`` the run's outcomes are
-    appended to the results history.
+    appended to the results history. ``supported`` names the platforms the run handles,
+    whatever their case and outer white space; with an ``order_id`` only that order's tasks
+    get outcomes.
     """
     version = run_version(run_ts)
     if not dry_run and version in complete_versions(spark, snapshot_root):
@@ -174,9 +195,10 @@ def writeback_run(spark: SparkSession, tables_dir: str, snapshot_root: str,
     base = read_latest(spark, snapshot_root, TYPED_TASKS, before=version)
     if base is None:
         base = _typed(spark, tables_dir)
-    pending = tk.pending_tasks(base)
+    pending = tk.tasks_for_order(tk.pending_tasks(base), order_id)
     attempts = read_attempts(spark, tables_dir)
-    decided = oc.decide(pending, attempts, read_login_failures(spark, tables_dir))
+    decided = oc.decide(pending, attempts, read_login_failures(spark, tables_dir),
+                        [name.strip().lower() for name in supported])
     updated = wb.apply_results(base, oc.outcome_rows(decided), run_ts)
     if dry_run:
         return updated
@@ -197,6 +219,18 @@ def return_run_writeback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return writeback_run(spark, tables_dir, fresh_dir(spark, "tasks"), RUN_TS)
 
 
+def return_run_with_options(spark: SparkSession, tables_dir: str, supported: Sequence[str] = ("flipkart", "amazon"),
+                            order_id: str = "", dry_run: bool = False) -> DataFrame:
+    """A write-back run for chosen platforms and, if given, one order."""
+    return writeback_run(spark, tables_dir, fresh_dir(spark, "tasks"), RUN_TS, dry_run,
+                         supported=supported, order_id=order_id)
+
+
+def return_window_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each pending task's return window ends, and whether it had closed at upload."""
+    return tk.return_windows(_tasks(spark, tables_dir))
+
+
 def return_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshot = writeback_run(spark, tables_dir, fresh_dir(spark, "tasks"), RUN_TS, dry_run=True)
     return wb.return_status_counts(snapshot)
