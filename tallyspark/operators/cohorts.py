@@ -16,11 +16,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tallyspark.functions.dates import month_label, month_start, months_between_starts
 
-# Upper bound on the months of one axis that the wide matrix accepts as columns.
-MAX_MATRIX_MONTHS = 1200
-# Month axes up to this length (a century) are broadcast to the cohort grid join.
-MAX_BROADCAST_MONTHS = 1200
-
 
 def debit_lines(txns: DataFrame) -> DataFrame:
     """Debit lines with an account and a time, with their month."""
@@ -110,11 +105,8 @@ def cohort_grid_from_cells(cells: DataFrame, active_months: DataFrame | None = N
         return cells.limit(0)
     cohorts = cells.select("cohort_month").distinct()
     seq = F.sequence(F.lit(span["first"]), F.lit(span["last"]), F.expr("INTERVAL 1 MONTH"))
-    months_in_span = (span["last"].year - span["first"].year) * 12 + span["last"].month - span["first"].month + 1
-    # The observed months number at most the months in the span; broadcast them only then.
-    axis = F.broadcast(active_months) if months_in_span <= MAX_BROADCAST_MONTHS else active_months
     pairs = (cohorts.select("cohort_month", F.explode(seq).alias("active_month"))
-             .join(axis, "active_month", "left_semi"))
+             .join(active_months, "active_month", "left_semi"))
     grid = pairs.join(cells, ["cohort_month", "active_month"], "left")
     value = F.when(F.col("active_month") < F.col("cohort_month"), F.lit(None).cast("bigint")) \
         .otherwise(F.coalesce(F.col("active_users"), F.lit(0)))
@@ -142,17 +134,13 @@ def cohort_matrix(txns: DataFrame, months: list[date] | None = None) -> DataFram
     """Wide form: one row per cohort, one ``yyyy-MM`` column per observed month.
 
     ``months`` fixes the columns; otherwise they are the observed months,
-    listed from the cell table (bounded by the calendar span and checked
-    against a limit).
+    listed from the cell table; the calendar bounds their number.
     """
     cells = fixed_cells(txns)
     grid = cohort_grid_from_cells(cells)
     if months is None:
         months = [r["active_month"] for r in
-                  cells.select("active_month").distinct().orderBy("active_month")
-                  .limit(MAX_MATRIX_MONTHS + 1).collect()]
-    if len(months) > MAX_MATRIX_MONTHS:
-        raise ValueError(f"more than {MAX_MATRIX_MONTHS} month columns; use the long grid")
+                  cells.select("active_month").distinct().orderBy("active_month").collect()]
     labels = [m.strftime("%Y-%m") for m in months]
     wide = (grid.withColumn("label", month_label(F.col("active_month")))
             .groupBy("cohort_month").pivot("label", labels).agg(F.first("active_users")))

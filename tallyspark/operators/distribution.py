@@ -15,17 +15,11 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from tallyspark.operators.selection import exact_quantiles
+from tallyspark.operators.selection import exact_quantiles, grouped_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def _bounds(values: DataFrame, col: str, keys: Sequence[str] = ()) -> dict:
-    rows = values.groupBy(*keys).agg(F.min(col).alias("lo"), F.max(col).alias("hi"),
-                                     F.count(F.lit(1)).alias("n")).collect()
-    return {tuple(r[k] for k in keys): (r["lo"], r["hi"], r["n"]) for r in rows}
-
-
 def quantile_table(values: DataFrame, col: str = "amount", ps: Sequence[float] = QUARTILES) -> DataFrame:
     """One row per p with the exact quantile, plus a NULL-p row holding the IQR.
 
@@ -33,14 +27,14 @@ def quantile_table(values: DataFrame, col: str = "amount", ps: Sequence[float] =
     there are no values.
     """
     spark = values.sparkSession
-    bounds = _bounds(values, col)
+    bounds = tuple(values.agg(F.min(col), F.max(col), F.count(F.lit(1))).first())
     schema = "p double, value double"
-    if not bounds or bounds[()][2] == 0:
+    if not bounds[2]:
         return spark.createDataFrame([], schema)
     q = exact_quantiles(values, col, ps, bounds=bounds)
-    rows = [(float(p), float(q[((), p)])) for p in ps]
+    rows = [(float(p), float(q[p])) for p in ps]
     if 0.25 in ps and 0.75 in ps:
-        rows.append((None, float(q[((), 0.75)] - q[((), 0.25)])))
+        rows.append((None, float(q[0.75] - q[0.25])))
     return spark.createDataFrame(rows, schema)
 
 
@@ -90,9 +84,9 @@ def amount_summary(lines: DataFrame, col: str = "amount") -> DataFrame:
     stats = moments(lines.withColumn("_line", F.lit(1)), col, extra=[F.count("_line").alias("lines"), F.sum(col).alias("total")]).first()
     count = stats["lines"]
     m = stats["m"]
-    q = exact_quantiles(values, col, QUARTILES, bounds={(): (stats["min"], stats["max"], m)}) \
-        if m else {((), p): None for p in QUARTILES}
-    q1, med, q3 = (q[((), p)] for p in QUARTILES)
+    q = exact_quantiles(values, col, QUARTILES, bounds=(stats["min"], stats["max"], m)) \
+        if m else dict.fromkeys(QUARTILES)
+    q1, med, q3 = (q[p] for p in QUARTILES)
     iqr = None if q1 is None else q3 - q1
     mean = _half_even(stats["total"] / m) if m else None
     row = (count, mean, stats["std"], stats["min"], _half_even(q1), _half_even(med),
@@ -197,8 +191,8 @@ def box_plot_figures(values: DataFrame, col: str = "amount", whis: float = 1.5)
                    F.count(F.lit(1)).alias("m")).first()
     if not s["m"]:
         return None
-    q = exact_quantiles(values, col, QUARTILES, bounds={(): (s["lo"], s["hi"], s["m"])})
-    q1, med, q3 = (q[((), p)] for p in QUARTILES)
+    q = exact_quantiles(values, col, QUARTILES, bounds=(s["lo"], s["hi"], s["m"]))
+    q1, med, q3 = (q[p] for p in QUARTILES)
     exact = isinstance(q1, Decimal)
     k = Decimal(repr(whis)) if exact else whis
     iqr = q3 - q1
@@ -240,27 +234,18 @@ def box_plot_outliers(values: DataFrame, col: str = "amount", whis: float = 1.5,
 def grouped_summary(lines: DataFrame, keys: Sequence[str], col: str = "amount") -> DataFrame:
     """Per group: lines, m, mean, std, exact quartiles, min and max, unrounded.
 
-    Groups are expected to be few (a vocabulary such as rail x direction); the
-    quartiles of all groups are found in the same selection passes. NULL keys
-    form their own groups.
+    Groups may be few and large or very many. NULL keys form their own groups.
     """
-    spark = lines.sparkSession
     keys = list(keys)
     x = F.col(col).cast("double")
     base = lines.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.col(col)).alias("m"),
         F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
         F.min(x).alias("min"), F.max(x).alias("max"))
-    present = lines.filter(F.col(col).isNotNull())
-    bounds = _bounds(present, col, keys)
-    q = exact_quantiles(present, col, QUARTILES, keys, bounds)
-    key_fields = [lines.schema[k] for k in keys]
-    qschema = T.StructType([T.StructField(f"_q{i}", f.dataType) for i, f in enumerate(key_fields)]
-                           + [T.StructField(n, T.DoubleType()) for n in ("q1", "median", "q3")])
-    qrows = [g + tuple(float(q[(g, p)]) for p in QUARTILES) for g in bounds]
-    qdf = spark.createDataFrame(qrows, qschema)
-    cond = [base[k].eqNullSafe(qdf[f"_q{i}"]) for i, k in enumerate(keys)]
-    out = base.join(F.broadcast(qdf), cond, "left")
+    quartiles = grouped_quantiles(lines, col, QUARTILES, keys).toDF(
+        *[f"_q{i}" for i in range(len(keys))], "q1", "median", "q3")
+    cond = [base[k].eqNullSafe(quartiles[f"_q{i}"]) for i, k in enumerate(keys)]
+    out = base.join(quartiles, cond, "left")
     return out.select(*[base[k] for k in keys], "lines", "m", "mean", "std",
                       "q1", "median", "q3", "min", "max")
 

@@ -10,6 +10,9 @@ values exactly. Each pass is a scan plus an aggregate of at most
 windows x buckets rows; only one row per window reaches the driver. A value
 that holds a third of all rows is one bucket with one distinct value and is
 resolved at once.
+
+``grouped_quantiles`` does the same for any number of groups, with nothing per group
+on the driver.
 """
 
 from __future__ import annotations
@@ -22,76 +25,43 @@ from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 BUCKETS = 1024
 EXACT_ROWS = 200_000   # a window this small is resolved by counting its distinct values
-MAX_WINDOWS = 100_000  # windows (groups x targets) handled per pass
-MAX_PASSES = 64
 
 
 @dataclass
 class _Window:
-    group: tuple
-    k: int            # 1-based target position within the group
+    k: int            # 1-based target position
     lo: object        # least value in the window
     hi: object        # greatest value in the window
-    below: int        # values of the group smaller than lo
+    below: int        # values smaller than lo
     rows: int         # values inside the window
     value: object = None
     done: bool = False
 
 
-def order_statistics(df: DataFrame, value: str, positions: dict[tuple, Sequence[int]],
-                     keys: Sequence[str] = (), bounds: dict[tuple, tuple] | None = None) -> dict:
-    """Values at 1-based ascending ``positions`` of ``value`` per group.
+def order_statistics(df: DataFrame, value: str, positions: Sequence[int], bounds: tuple | None = None) -> dict:
+    """``{k: value}`` for 1-based ascending ``positions`` k of ``value``.
 
-    ``df`` holds the non-NULL values; ``positions`` maps a group (a tuple of key
-    values, ``()`` without keys) to the positions wanted; ``bounds`` maps the
-    group to (min, max, count) when the caller already has them. Returns
-    ``{(group, k): value}`` with values of the column's own type.
+    ``df`` holds the non-NULL values; ``bounds`` is (min, max, count) when the caller
+    already has them.
     """
-    keys = list(keys)
     spark = df.sparkSession
     vtype = df.schema[value].dataType
-    if bounds is None:
-        agg = df.groupBy(*keys).agg(F.min(value).alias("lo"), F.max(value).alias("hi"),
-                                    F.count(F.lit(1)).alias("n")).collect()
-        bounds = {tuple(r[k] for k in keys): (r["lo"], r["hi"], r["n"]) for r in agg}
-    windows = []
-    for group, ks in positions.items():
-        if group not in bounds:
-            continue
-        lo, hi, n = bounds[group]
-        for k in sorted(set(ks)):
-            if 1 <= k <= n:
-                w = _Window(group, k, lo, hi, 0, n)
-                if lo == hi:
-                    w.value, w.done = lo, True
-                windows.append(w)
-    if len(windows) > MAX_WINDOWS:
-        raise ValueError(f"{len(windows)} target windows exceed {MAX_WINDOWS}")
-
-    key_fields = [df.schema[k] for k in keys]
-    wschema = T.StructType(
-        [T.StructField(f"_k{i}", f.dataType) for i, f in enumerate(key_fields)]
-        + [T.StructField("_wid", T.IntegerType()), T.StructField("_lo", vtype),
-           T.StructField("_hi", vtype), T.StructField("_exact", T.BooleanType())])
-    base = df.select(*keys, F.col(value).alias("_v"))
-
-    for _ in range(MAX_PASSES):
-        todo = [w for w in windows if not w.done]
-        if not todo:
-            break
+    lo, hi, n = bounds or df.agg(F.min(value), F.max(value), F.count(F.lit(1))).first()
+    windows = [_Window(k, lo, hi, 0, n, lo if lo == hi else None, lo == hi)
+               for k in sorted(set(positions)) if 1 <= k <= n]
+    wschema = T.StructType([T.StructField("_wid", T.IntegerType()), T.StructField("_lo", vtype),
+                            T.StructField("_hi", vtype), T.StructField("_exact", T.BooleanType())])
+    base = df.select(F.col(value).alias("_v"), F.lit(0).alias("_c"))
+
+    # Every pass settles a window, narrows it or marks it for exact counting, so this ends.
+    while todo := [w for w in windows if not w.done]:
         # Targets inside the same value window share one histogram.
         shared: dict[tuple, int] = {}
         for w in todo:
-            shared.setdefault((w.group, w.lo, w.hi, w.rows <= EXACT_ROWS), len(shared))
-        wrows = [tuple(g) + (wid, lo, hi, exact) for (g, lo, hi, exact), wid in shared.items()]
-        wdf = spark.createDataFrame(wrows, wschema)
-        if keys:
-            left = base
-            cond = [base[k].eqNullSafe(wdf[f"_k{j}"]) for j, k in enumerate(keys)]
-        else:
-            left, wdf = base.withColumn("_c", F.lit(0)), wdf.withColumn("_c", F.lit(0))
-            cond = [left["_c"] == wdf["_c"]]
-        inside = (left.join(F.broadcast(wdf), cond, "inner")
+            shared.setdefault((w.lo, w.hi, w.rows <= EXACT_ROWS), len(shared))
+        wrows = [(wid, lo, hi, exact) for (lo, hi, exact), wid in shared.items()]
+        wdf = spark.createDataFrame(wrows, wschema).withColumn("_c", F.lit(0))
+        inside = (base.join(F.broadcast(wdf), "_c")
                   .filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))))
         span = F.col("_hi").cast("double") - F.col("_lo").cast("double")
         frac = (F.col("_v").cast("double") - F.col("_lo").cast("double")) / span
@@ -106,7 +76,7 @@ def order_statistics(df: DataFrame, value: str, positions: dict[tuple, Sequence[
         hist = hist.withColumn(
             "_before", F.coalesce(F.sum("_cnt").over(order.rowsBetween(Window.unboundedPreceding, -1)),
                                   F.lit(0)))
-        wanted = [(i, shared[(w.group, w.lo, w.hi, w.rows <= EXACT_ROWS)], w.k - w.below)
+        wanted = [(i, shared[(w.lo, w.hi, w.rows <= EXACT_ROWS)], w.k - w.below)
                   for i, w in enumerate(windows) if not w.done]
         targets = spark.createDataFrame(wanted, "_tid int, _wid int, _rel long")
         chosen = (hist.join(F.broadcast(targets), "_wid")
@@ -122,7 +92,7 @@ def order_statistics(df: DataFrame, value: str, positions: dict[tuple, Sequence[
                 w.rows = 0  # no progress in floating point: count distinct values next
             else:
                 w.lo, w.hi, w.rows, w.below = lo, hi, rows, below
-    return {(w.group, w.k): w.value for w in windows}
+    return {w.k: w.value for w in windows}
 
 
 def interpolation_positions(m: int, p: float) -> tuple[int, int, float]:
@@ -132,7 +102,7 @@ def interpolation_positions(m: int, p: float) -> tuple[int, int, float]:
     return f + 1, min(f + 2, m), h - f
 
 
-def interpolate(stats: dict, group: tuple, m: int, p: float):
+def interpolate(stats: dict, m: int, p: float):
     """Linear interpolation v[f] + (h - f)(v[f+1] - v[f]) from order statistics.
 
     Decimal values interpolate exactly in decimal arithmetic (the fraction of
@@ -142,28 +112,51 @@ def interpolate(stats: dict, group: tuple, m: int, p: float):
     if m <= 0:
         return None
     a, b, frac = interpolation_positions(m, p)
-    lo, hi = stats[(group, a)], stats[(group, b)]
+    lo, hi = stats[a], stats[b]
     if isinstance(lo, Decimal):
         return lo + Decimal(frac) * (hi - lo)
     lo, hi = float(lo), float(hi)
     return lo + frac * (hi - lo)
 
 
-def exact_quantiles(df: DataFrame, value: str, ps: Sequence[float], keys: Sequence[str] = (),
-                    bounds: dict | None = None) -> dict:
-    """``{(group, p): quantile}`` by linear interpolation, per group of ``keys``."""
+def exact_quantiles(df: DataFrame, value: str, ps: Sequence[float], bounds: tuple | None = None) -> dict:
+    """``{p: quantile}`` by linear interpolation; ``bounds`` as for ``order_statistics``."""
+    bounds = bounds or tuple(df.agg(F.min(value), F.max(value), F.count(F.lit(1))).first())
+    positions = [k for p in ps for k in interpolation_positions(bounds[2], p)[:2]]
+    stats = order_statistics(df, value, positions, bounds)
+    return {p: interpolate(stats, bounds[2], p) for p in ps}
+
+
+def grouped_quantiles(df: DataFrame, value: str, ps: Sequence[float], keys: Sequence[str]) -> DataFrame:
+    """Exact, linearly interpolated quantiles per group: ``keys`` and one double ``q0``, ``q1``, ... per p.
+
+    Distinct values are counted per group and sorted by range over all partitions, so a
+    group of any size is spread out; running counts then tell which values hold the
+    wanted positions. NULL keys form their own groups.
+    """
     keys = list(keys)
-    if bounds is None:
-        agg = df.groupBy(*keys).agg(F.min(value).alias("lo"), F.max(value).alias("hi"),
-                                    F.count(F.lit(1)).alias("n")).collect()
-        bounds = {tuple(r[k] for k in keys): (r["lo"], r["hi"], r["n"]) for r in agg}
-    positions = {}
-    for group, (_, _, n) in bounds.items():
-        ks = []
-        for p in ps:
-            a, b, _ = interpolation_positions(n, p)
-            ks += [a, b]
-        positions[group] = ks
-    stats = order_statistics(df, value, positions, keys, bounds)
-    return {(group, p): interpolate(stats, group, n, p)
-            for group, (_, _, n) in bounds.items() for p in ps}
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    placed = counts.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()).checkpoint()
+    # One row per group and partition: few even for a group that fills many partitions.
+    of_group = Window.partitionBy(*keys)
+    shares = placed.groupBy("_part", *keys).agg(F.sum("_n").alias("_share"))
+    shares = shares.select(
+        F.col("_part").alias("_p"), *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        F.sum("_share").over(of_group).alias("_m"),
+        (F.sum("_share").over(of_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_share")).alias("_earlier"))
+    same = [placed["_part"] == shares["_p"], *[placed[k].eqNullSafe(shares[f"_k{i}"]) for i, k in enumerate(keys)]]
+    inside = Window.partitionBy("_part", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = placed.join(shares, same).withColumn("_upto", F.col("_earlier") + F.sum("_n").over(inside))
+
+    def at(position):
+        return F.max(F.when((position <= F.col("_upto")) & (position > F.col("_upto") - F.col("_n")), F.col("_v")))
+
+    wanted, found = [F.max("_m").alias("_m")], []
+    for i, p in enumerate(ps):
+        place = (F.col("_m") - 1) * F.lit(float(p))
+        wanted += [at(F.floor(place) + 1).alias(f"_a{i}"), at(F.least(F.floor(place) + 2, "_m")).alias(f"_b{i}")]
+        share, low, high = place - F.floor(place), F.col(f"_a{i}"), F.col(f"_b{i}")
+        if isinstance(df.schema[value].dataType, T.DecimalType):
+            share = share.cast("decimal(9,8)")  # a quartile's share is exact
+        found.append((low + share * (high - low)).cast("double").alias(f"q{i}"))
+    return ranked.groupBy(*keys).agg(*wanted).select(*keys, *found)

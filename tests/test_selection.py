@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F, types as T
 
 from tallyspark.operators import ranking, selection
+from tallyspark.operators.distribution import grouped_summary
 
 
 def brute_quantile(values, p):
@@ -26,22 +27,22 @@ def test_order_statistics_with_hot_value(spark, monkeypatch, buckets, exact):
     vals += [Decimal("777.77")] * 1500 + [Decimal("-5.00"), Decimal("0.00"), Decimal("99999999.99")]
     df = spark.createDataFrame([(v,) for v in vals], T.StructType([T.StructField("x", T.DecimalType(18, 2))]))
     ks = [1, 2, 17, len(vals) // 3, len(vals) // 2, len(vals) - 1, len(vals)]
-    got = selection.order_statistics(df, "x", {(): ks})
+    got = selection.order_statistics(df, "x", ks)
     ordered = sorted(vals)
     for k in ks:
-        assert got[((), k)] == ordered[k - 1]
+        assert got[k] == ordered[k - 1]
     q = selection.exact_quantiles(df, "x", (0.25, 0.5, 0.75, 0.9))
     for p in (0.25, 0.5, 0.75, 0.9):
-        assert float(q[((), p)]) == pytest.approx(brute_quantile(vals, p), abs=1e-9)
+        assert float(q[p]) == pytest.approx(brute_quantile(vals, p), abs=1e-9)
 
 
-def test_grouped_quantiles_with_null_group(spark, monkeypatch):
-    monkeypatch.setattr(selection, "BUCKETS", 3)
-    monkeypatch.setattr(selection, "EXACT_ROWS", 5)
+def test_grouped_quantiles_with_null_group(spark):
     rng = random.Random(3)
     rows = [(rng.choice(["a", "b", None]), float(rng.randint(0, 50))) for _ in range(600)]
     df = spark.createDataFrame(rows, "g string, x double")
-    q = selection.exact_quantiles(df, "x", (0.25, 0.75), ["g"])
+    found = selection.grouped_quantiles(df, "x", (0.25, 0.75), ["g"]).collect()
+    q = {((r["g"],), p): r[f"q{i}"] for r in found for i, p in enumerate((0.25, 0.75))}
+    assert len(found) == 3
     for g in ("a", "b", None):
         vals = [x for k, x in rows if k == g]
         for p in (0.25, 0.75):
@@ -83,3 +84,10 @@ def test_positions_split_a_hot_value(spark):
     pos = ranking.global_positions(df, [F.col("v"), F.col("k")], partitions=8)
     got = sorted((r["k"], r["pos"]) for r in pos.collect())
     assert got == [(i, i + 1) for i in range(2000)]
+
+
+def test_quartiles_of_very_many_groups(spark):
+    lines = spark.range(360_000).selectExpr("concat('n', id % 120000) AS g", "CAST(id DIV 120000 AS decimal(18,2)) AS amount")
+    found = grouped_summary(lines, ["g"])
+    assert set(map(tuple, found.select("m", "q1", "median", "q3").collect())) == {(3, 0.5, 1.0, 1.5)}
+    assert found.count() == 120_000
