@@ -27,15 +27,23 @@ PATTERNS = {
 ASSIGNED_CHARS = 6
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 WINDOW = 20
-#: Bits per character that a window must reach, by the characters of the whole run.
-#: Twenty random characters reach about 3.5 of 16 and 4.1 of 64.
-CLASSES = {r"^[0-9a-fA-F-]+$": 3.2, r"^[A-Za-z0-9+/_-]+$": 3.85}
+#: Bits per character that a window must reach, by the characters of the whole run; the
+#: first class that fits counts. Of random strings as long as one window, 2 in 100 stay
+#: below the level of hexadecimal digits, of base32 and of letters of one case with digits.
+#: Mixed case and separators are common in names and paths too, so their level is
+#: stricter: 1 in 10 stays below it.
+CLASSES = {
+    r"^[0-9a-fA-F-]+$": 2.95,
+    r"^([A-Z2-7]+|[a-z2-7]+)$": 3.38,
+    r"^([A-Z0-9]+|[a-z0-9]+)$": 3.44,
+    r"^[A-Za-z0-9+/_-]+$": 3.85,
+}
 #: Runs that are no secret: words, numbers, UUIDs, dated or numbered names, samples.
 ALLOWED = (
     r"^[^0-9]+$",
     r"^[^A-Za-z]+$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^[A-Za-z]+([/_-]?[A-Za-z]+)*[/_-]?[0-9]{1,8}$",
+    r"^[A-Za-z]+([/_-][A-Za-z]+)*[/_-]?[0-9]{1,8}$",
     r"(?i)example|sample|placeholder",
 )
 #: Marks the ends of matches. Texts that hold it get another control character instead,
