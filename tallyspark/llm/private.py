@@ -1,8 +1,8 @@
 """Personal data in texts: fixed patterns plus a trained character tagger.
 
 The patterns find e-mail and IP addresses, card and phone numbers in their usual form.
-The tagger is trained on windows of the corpus that the patterns label, with some phone
-numbers stripped of their country code, and finds further spans of the same kinds. Every
+The tagger is trained on windows that the patterns label anywhere in the corpus, with phone
+numbers also stripped of their country code, and finds further spans of the same kinds. Every
 such span holds a digit or an ``@``, so windows are laid around those characters; each
 window decides the cell in its middle, and the cells together are read as one text.
 """
@@ -14,16 +14,16 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.corpus import read_documents
+from tallyspark.llm.corpus import read_documents, saved
 from tallyspark.llm.tagger import Tagger
-from tallyspark.llm.words import slices
+from tallyspark.llm.words import mixed_bits, slices
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents whose windows train the tagger, about, and the most windows taken.
-SAMPLE, WINDOWS = 3000, 6000
+#: Most windows that train the tagger: of each kind of personal data, and without any.
+LABELLED, PLAIN = 1000, 4000
 STEPS = 300
 CELL, MARGIN = 32, 16
 #: Least mean probability of the labels of a span that only the tagger finds.
@@ -111,36 +111,71 @@ def _windows(values: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(values, CELL + 2 * MARGIN)[cells - MARGIN]
 
 
-def train_tagger(docs: DataFrame) -> Tagger | None:
-    """Train on windows of a bounded sample, or return None if no span is labelled there."""
-    share = min(1.0, SAMPLE / max(docs.count(), 1))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("tagger")), F.lit(1_000_000)) < share * 1_000_000)
+def _least(kinds: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Places of the smallest distinct keys of each kind, as many as may train the tagger."""
+    chosen = []
+    for kind in range(len(KINDS) + 1):
+        own = np.flatnonzero(kinds == kind)
+        _, first = np.unique(keys[own], return_index=True)
+        chosen.append(own[first[:LABELLED if kind else PLAIN]])
+    return np.concatenate(chosen)
+
+
+def training_windows(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Windows and their labels: a bounded sample of each kind from all documents.
 
+    Every text is searched, so that personal data teaches the tagger however rare it is.
+    Windows are chosen by a hash of their content; each task keeps only those that may
+    be among the chosen.
+    """
     def label(batches):
+        held = None
         for batch in slices(batches):
             whole = [t or "" for t in batch.column("text").to_pylist()]
             # Numbers that lose their country code here are phone numbers still.
-            bare = [_COUNTRY.sub("", t) for t in whole if _COUNTRY.search(t)]
-            texts = whole + bare
+            texts = whole + [_COUNTRY.sub("", t) for t in whole if _COUNTRY.search(t)]
             symbols, starts = _symbols(texts)
             labels = np.zeros(len(symbols), np.int8)
-            for i, (text, at) in enumerate(zip(texts, starts.tolist(), strict=True)):
+            for text, at in zip(texts, starts.tolist(), strict=True):
+                for match in _NATIONAL.finditer(text):
+                    labels[at + match.start():at + match.end()] = KINDS.index("phone") + 1
                 for start, kind, end in pattern_spans(text):
                     labels[at + start:at + end] = kind + 1
-                for match in _NATIONAL.finditer(text) if i >= len(whole) else ():
-                    labels[at + match.start():at + match.end()] = KINDS.index("phone") + 1
             cells = _cells(symbols)
-            x, y = _windows(symbols, cells), _windows(labels, cells)
-            yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in v], pa.binary()) for v in (x, y)], names=["x", "y"])
+            both = np.concatenate([_windows(symbols, cells), _windows(labels, cells)], 1)
+            keys = np.zeros(len(both), np.uint64)
+            for part in both.view(np.uint64).T:
+                keys = mixed_bits(keys ^ part)
+            found = both[:, both.shape[1] // 2:].max(1), keys, both
+            held = found if held is None else tuple(map(np.concatenate, zip(held, found, strict=True)))
+            least = _least(*held[:2])
+            held = tuple(x[least] for x in held)
+        if held is not None:
+            kinds, keys, both = held
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(kinds.astype(np.int32)), pa.array(keys.view(np.int64)), pa.array([r.tobytes() for r in both], pa.binary())],
+                names=["kind", "key", "both"])
 
-    rows = chosen.select("text").mapInArrow(label, "x binary, y binary").orderBy(F.xxhash64("x"), "x", "y").limit(WINDOWS).toArrow()
-    if not rows.num_rows:
-        return None
-    x, y = (np.frombuffer(b"".join(c.to_pylist()), np.int8).reshape(-1, CELL + 2 * MARGIN).astype(np.int64) for c in rows.columns)
-    if not y.any():
+    found = saved(docs.sparkSession, docs.select("text").mapInArrow(label, "kind int, key long, both binary"), "windows")
+    # As unsigned numbers, the way the tasks order them.
+    order = Window.partitionBy("kind").orderBy(F.col("key") < 0, "key")
+    chosen = found.dropDuplicates(["kind", "key"]).withColumn("place", F.row_number().over(order)).where(
+        F.col("place") <= F.when(F.col("kind") > 0, LABELLED).otherwise(PLAIN))
+    rows = chosen.orderBy("kind", "place").select("both").toArrow().column(0).to_pylist()
+    both = np.frombuffer(b"".join(rows), np.int8).reshape(len(rows), 2, CELL + 2 * MARGIN).astype(np.int64)
+    return both[:, 0], both[:, 1]
+
+
+def train_tagger(docs: DataFrame) -> Tagger | None:
+    """Train on windows from all documents, or return None if no span is labelled in any."""
+    x, y = training_windows(docs)
+    labelled, plain = np.flatnonzero(y.any(1)), np.flatnonzero(~y.any(1))
+    if not len(labelled):
         return None
+    # Few labelled windows are repeated, or training would hardly meet them.
+    rows = np.concatenate([plain, np.resize(labelled, max(len(labelled), len(plain) // 2))])
     tagger = Tagger(_SYMBOLS, len(KINDS) + 1)
-    tagger.train(x, y, STEPS)
+    tagger.train(x[rows], y[rows], STEPS)
     return tagger
 
 
