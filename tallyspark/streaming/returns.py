@@ -11,8 +11,9 @@ over exactly the tasks it touched, with that summary, so the batch
    run totals.
 
 No capture log is rescanned. Version 0 is the triage pass before any
-capture, so rules 1 to 5 hold from the first batch on. A replayed batch
-finds the versions it completed and reuses them.
+capture, so rules 1 to 5 hold from the first batch on. Each start takes in
+the task rows that came since and decides them from the summaries kept so
+far. A replayed batch is applied again, with the same result.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tallyspark.operators.outcomes import ATTEMPT_COLUMNS
 from tallyspark.plans.returns import RUN_TS, append_history
 from tallyspark.schemas import TASK_KEY
 from tallyspark.session import fresh_dir
-from tallyspark.sources.sinks import latest_version, read_latest, read_parts, write_part, write_snapshot
+from tallyspark.sources.sinks import latest_version, read_latest, read_parts, version_path, write_part, write_snapshot
 from tallyspark.sources.tables import read_login_failures, read_sheet_rows, table_path
 from tallyspark.streaming.runner import merge_updates, read_stream, run_available
 
@@ -55,41 +56,56 @@ def run_incremental(spark: SparkSession, typed: DataFrame, failures: DataFrame,
                     work: str, run_ts: str = RUN_TS, history_root: str | None = None) -> None:
     """Consume the available captures and publish task, outcome and total versions.
 
-    With ``history_root``, each batch's recomputed outcomes are appended to the
-    results history as run ``batch-<id>``.
+    Task rows that aren't in the work folder yet enter first, and captures consumed before
+    their sheet came count for them. With ``history_root``, each batch's recomputed
+    outcomes are appended to the results history as run ``batch-<id>``, and those of
+    later sheets that earlier captures decide as run ``sheets-<version>``.
     """
-    base_root = f"{work}/base"
+    base_root, touched_root = f"{work}/base", f"{work}/touched"
     tasks_root, out_root, sum_root = f"{work}/tasks", f"{work}/outcomes", f"{work}/summary"
-    if latest_version(spark, base_root) is None:
-        write_snapshot(typed, base_root, 0)
-    base = read_latest(spark, base_root, schemas.TYPED_TASKS)
     failures = failures.select("source_file", "platform")
-    if latest_version(spark, tasks_root) is None:
-        first = oc.process_returns(tk.pending_tasks(base), _empty_attempts(spark), failures)
-        first = spark.read.schema(schemas.OUTCOMES).parquet(write_snapshot(first, out_root, 0))
-        write_snapshot(wb.apply_results(base, first, run_ts), tasks_root, 0)
-        write_snapshot(wb.run_summary(first), sum_root, 0)
+
+    def publish(rows: DataFrame, touched: DataFrame, summaries: DataFrame, run_id: str | None) -> None:
+        """Decide ``rows``, whose keys are in ``touched``, and publish the next version."""
+        last = latest_version(spark, sum_root)  # written last, so this version is whole
+        found = [latest_version(spark, root) for root in (tasks_root, out_root, sum_root)]
+        version = max((v + 1 for v in found if v is not None), default=0)
+        outs = oc.process_returns(tk.pending_tasks(rows), single_captures(summaries), failures)
+        prev_rows = None
+        if last is not None:
+            prev_out = spark.read.schema(schemas.OUTCOMES).parquet(version_path(spark, out_root, last))
+            outs = prev_out.join(touched, TASK_KEY, "left_anti").unionByName(outs)
+            prev_rows = spark.read.schema(schemas.TYPED_TASKS).parquet(version_path(spark, tasks_root, last))
+        outs = spark.read.schema(schemas.OUTCOMES).parquet(write_snapshot(outs, out_root, version))
+        rows_t = wb.apply_results(rows, outs.join(touched, TASK_KEY, "left_semi"), run_ts)
+        write_snapshot(merge_updates(prev_rows, rows_t, TASK_KEY), tasks_root, version)
+        if history_root and run_id:
+            decided = outs.join(touched, TASK_KEY, "left_semi").join(summaries.select(*TASK_KEY), TASK_KEY, "left_semi")
+            append_history(decided, history_root, run_id, run_ts)
+        write_snapshot(wb.run_summary(outs), sum_root, version)
+
+    known = read_parts(spark, base_root, schemas.TYPED_TASKS, "v=")
+    added = typed if known is None else _missing(typed, known)
+    if known is None or not added.isEmpty():
+        write_snapshot(added, base_root, 0 if known is None else latest_version(spark, base_root) + 1)
+    base = read_parts(spark, base_root, schemas.TYPED_TASKS, "v=")
+    last = latest_version(spark, sum_root)
+    new = base if last is None else _missing(
+        base, spark.read.schema(schemas.TYPED_TASKS).parquet(version_path(spark, tasks_root, last)))
+    if last is None or not new.isEmpty():
+        summaries = capture_summaries(_empty_attempts(spark))
+        kept = read_parts(spark, touched_root, summaries.schema, "batch_id=")
+        if kept is not None:
+            summaries = kept.join(new.select(*TASK_KEY), TASK_KEY, "left_semi").groupBy(*TASK_KEY).agg(
+                F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+        publish(new, new.select(*TASK_KEY), summaries, None if last is None else f"sheets-{last}")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # The touched tasks' summaries, written once per batch and read back
-        # as a plain table for the joins below.
-        batch = spark.read.parquet(write_part(batch, f"{work}/touched", f"batch_id={batch_id}"))
+        # as a plain table for the joins; later sheets find their captures here.
+        batch = spark.read.parquet(write_part(batch, touched_root, f"batch_id={batch_id}"))
         touched = batch.select(*TASK_KEY)
-        singles = batch.filter(F.col("_lo").eqNullSafe(F.col("_hi"))).select(
-            *TASK_KEY, *[F.col(f"_lo.{c}").alias(c) for c in ATTEMPT_COLUMNS if c not in TASK_KEY])
-        base_t = base.join(touched, TASK_KEY, "left_semi")
-        out_t = oc.process_returns(tk.pending_tasks(base_t), singles, failures)
-        version = batch_id + 1
-        prev_out = read_latest(spark, out_root, schemas.OUTCOMES, before=version)
-        merged = prev_out.join(touched, TASK_KEY, "left_anti").unionByName(out_t)
-        outs = spark.read.schema(schemas.OUTCOMES).parquet(write_snapshot(merged, out_root, version))
-        rows_t = wb.apply_results(base_t, outs.join(touched, TASK_KEY, "left_semi"), run_ts)
-        prev_rows = read_latest(spark, tasks_root, schemas.TYPED_TASKS, before=version)
-        write_snapshot(merge_updates(prev_rows, rows_t, TASK_KEY), tasks_root, version)
-        write_snapshot(wb.run_summary(outs), sum_root, version)
-        if history_root:
-            append_history(outs.join(touched, TASK_KEY, "left_semi"), history_root,
-                           f"batch-{batch_id}", run_ts)
+        publish(base.join(touched, TASK_KEY, "left_semi"), touched, batch, f"batch-{batch_id}")
 
     run_available(capture_summaries(attempts), "update", sink, f"{work}/checkpoint", cache=False)
 
@@ -100,6 +116,18 @@ def capture_summaries(attempts: DataFrame) -> DataFrame:
     return attempts.groupBy(*TASK_KEY).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
 
 
+def single_captures(summaries: DataFrame) -> DataFrame:
+    """The capture of each task that has one distinct capture."""
+    return summaries.filter(F.col("_lo").eqNullSafe(F.col("_hi"))).select(
+        *TASK_KEY, *[F.col(f"_lo.{c}").alias(c) for c in ATTEMPT_COLUMNS if c not in TASK_KEY])
+
+
+def _missing(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Task rows whose key isn't in ``known``; NULLs compare equal."""
+    keys = known.select(*TASK_KEY)
+    return rows.join(keys, [rows[k].eqNullSafe(keys[k]) for k in TASK_KEY], "left_anti")
+
+
 def _attempt_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     return read_stream(spark, path, schemas.ATTEMPTS, max_files)
 

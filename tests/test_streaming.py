@@ -97,6 +97,23 @@ def test_incremental_returns_equal_batch(spark, folder):
     assert rows(sr.latest_summary(spark, work)) == rows(wb.run_summary(outs))
 
 
+def test_sheets_uploaded_between_starts_enter_with_their_earlier_captures(spark):
+    tables = os.path.join(data_root(), "sf0.001")
+    sheet = pq.read_table(os.path.join(tables, "return_sheet_rows.parquet"))
+    failures = spark.read.parquet(os.path.join(tables, "login_failures.parquet"))
+    attempts = spark.read.schema(schemas.ATTEMPTS).parquet(os.path.join(tables, "return_attempts.parquet"))
+    work, early, whole = (tempfile.mkdtemp(prefix="work-") for _ in range(3))
+    pq.write_table(sheet.slice(0, sheet.num_rows // 3), os.path.join(early, "return_sheet_rows.parquet"))
+    pq.write_table(sheet, os.path.join(whole, "return_sheet_rows.parquet"))
+    for folder in (early, whole, whole):
+        typed = tk.typed_task_rows(spark.read.parquet(os.path.join(folder, "return_sheet_rows.parquet")))
+        stream = sr.read_stream(spark, os.path.join(tables, "return_attempts.parquet"), schemas.ATTEMPTS)
+        sr.run_incremental(spark, typed, failures, stream, work, RUN_TS)
+        outs = oc.process_returns(tk.pending_tasks(typed), attempts, failures)
+        assert rows(sr.latest_tasks(spark, work)) == rows(wb.apply_results(typed, outs, RUN_TS))
+        assert rows(sr.latest_summary(spark, work)) == rows(wb.run_summary(outs))
+
+
 def test_deduplicated_captures(spark):
     source = _attempt_files(spark, "sf0.01")
     work = tempfile.mkdtemp(prefix="work-")
