@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 #: ASCII white space, the only characters that end a word.
 _GAPS = np.zeros(256, bool)
 _GAPS[[32, *range(9, 14)]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 #: Odd, so that it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
@@ -55,14 +57,27 @@ class Words:
     hashes: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Words of a string array; a NULL text has none."""
+def gap_bytes(*gaps: str | range) -> np.ndarray:
+    """Which bytes end a word: ASCII characters, given as text or as ranges of codes."""
+    found = np.zeros(256, bool)
+    for some in gaps:
+        found[[ord(c) for c in some] if isinstance(some, str) else list(some)] = True
+    return found
+
+
+def split_words(texts: pa.Array, gaps: np.ndarray = _GAPS, lower: bool = False) -> Words:
+    """Words of a string array; a NULL text has none.
+
+    ``gaps`` marks the ASCII characters that end a word. ``lower`` lower-cases A to Z.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]
+    if lower:
+        data = _LOWER[data]
     offsets = offsets - offsets[0]
-    gap = _GAPS[data]
+    gap = gaps[data]
     # fresh[i]: byte i follows a gap or begins a text.
     fresh = np.ones(len(data) + 1, bool)
     fresh[1:] = gap
