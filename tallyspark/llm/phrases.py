@@ -4,8 +4,9 @@ A sample of the documents proposes phrases that may be frequent. One pass over a
 documents then counts these and their negative border exactly: the phrases outside the
 proposals whose shorter parts all lie inside. A border phrase that turns out frequent was
 missed by the sample. It joins the proposals, and another pass counts what it adds to the
-border, until no such phrase is left. The sample only saves passes: without it the same
-steps would count phrases one word longer each time.
+border, until no such phrase is left. A last pass spells out the frequent phrases. The
+sample only saves passes: without it the same steps would count phrases one word longer
+each time.
 
 Tasks know the proposals from a bit array of fixed size, whatever the size of the corpus.
 A bit set by chance makes a pass count a phrase for nothing and changes no result.
@@ -45,31 +46,33 @@ def _parts(texts: pa.Array, langs: pa.Array) -> tuple[Words, np.ndarray, np.ndar
     return words, piece, mixed_bits(words.hashes + seeds[owner])
 
 
-def _by_length(piece: np.ndarray, hashes: np.ndarray):
-    """For 1 to ``LONGEST`` words: whether a phrase starts at each word, and its hash."""
-    rolled = hashes
-    for k in range(1, LONGEST + 1):
-        n = max(len(hashes) - k + 1, 0)
-        if k > 1:
-            rolled = rolled[:n] * _BASE + hashes[k - 1:]
-        yield piece[:n] == piece[k - 1:], mixed_bits(rolled + np.uint64(k))
-
-
-def _holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+def _holds(bits: np.ndarray | None, grams: np.ndarray) -> np.ndarray:
+    """Whether the proposals hold phrases; without an array they hold all."""
+    if bits is None:
+        return np.ones(len(grams), bool)
+    at = (grams >> 3) & (FILTER_BITS - 1)
     return (bits[at >> 6] >> (at & 63)) & 1 == 1
 
 
-def _within(bits: np.ndarray | None, piece: np.ndarray, hashes: np.ndarray):
-    """For each length: where a phrase starts whose shorter parts are all among the proposals."""
-    before = None
-    for whole, found in _by_length(piece, hashes):
-        if before is not None:
-            whole = whole & before[:-1] & before[1:]
-        elif bits is None:
-            whole = np.zeros(len(whole), bool)
-        yield whole, found
-        before = whole & _holds(bits, found) if bits is not None else np.zeros(len(whole), bool)
+def _starts(piece: np.ndarray, hashes: np.ndarray, bits: np.ndarray | None, before: np.ndarray | None = None):
+    """For 1 to ``LONGEST`` words: where phrases start whose shorter parts are all proposed.
+
+    Yields the length, the first words, the phrases' hashes (their last three bits are the
+    length), and which of them had that already with the proposals ``before``.
+    """
+    n, rolled = len(hashes), hashes.copy()
+    at, done = np.arange(n), np.full(n, before is not None)
+    for k in range(1, LONGEST + 1):
+        if k > 1:
+            at = np.flatnonzero(inside[:-1] & inside[1:])
+            at = at[piece[at] == piece[np.minimum(at + k - 1, n - 1)]]
+            done = old[at] & old[at + 1]
+            rolled[at] = rolled[at] * _BASE + hashes[at + k - 1]
+        grams = (mixed_bits(rolled[at]) & ~np.uint64(7) | np.uint64(k)).astype(np.int64)
+        yield k, at, grams, done
+        inside, old = np.zeros((2, n + 1), bool)
+        inside[at] = _holds(bits, grams)
+        old[at] = done & _holds(before, grams)
 
 
 def _joined(words: Words, first: np.ndarray, last: np.ndarray) -> pa.Array:
@@ -84,94 +87,80 @@ def _joined(words: Words, first: np.ndarray, last: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(first), pa.py_buffer(cuts), pa.py_buffer(out[keep]))
 
 
-def _bit_array(hashes: DataFrame) -> np.ndarray:
+def _bit_array(grams: DataFrame) -> np.ndarray:
     """Bit array of the column ``gram``; at most ``FILTER_BITS / 64`` rows reach the driver."""
-    bit = f"pmod(gram, {FILTER_BITS}L)"
-    words = hashes.groupBy(F.expr(f"cast(shiftright({bit}, 6) as int)").alias("at")).agg(
+    bit = f"(shiftright(gram, 3) & {FILTER_BITS - 1}L)"
+    words = grams.groupBy(F.expr(f"cast(shiftright({bit}, 6) as int)").alias("at")).agg(
         F.expr(f"bit_or(shiftleft(1L, cast({bit} & 63 as int)))").alias("bits")).toArrow()
     out = np.zeros(FILTER_BITS // 64, np.int64)
     out[words.column("at").to_numpy()] = words.column("bits").to_numpy()
     return out
 
 
-def _proposals(docs: DataFrame, least: int, sampled: int) -> np.ndarray:
-    """Phrases that occur in a sample about half as often as a phrase at the limit would, or more."""
+def _counted(docs: DataFrame, bits: np.ndarray | None, before: np.ndarray | None = None) -> DataFrame:
+    """Counts of the proposals and their border by hash, but for those of an earlier pass."""
+    shared = docs.sparkSession.sparkContext.broadcast((bits, before))
+
     def count(batches):
         for batch in slices(batches):
             _, piece, hashes = _parts(batch.column("text"), batch.column("lang"))
-            grams = np.concatenate([found[whole] for whole, found in _by_length(piece, hashes)])
+            grams = np.concatenate([found[~done] for _, _, found, done in _starts(piece, hashes, *shared.value)])
             grams, n = np.unique(grams, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], names=["gram", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], names=["gram", "n"])
 
-    some = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("phrases")), F.lit(sampled)) == 0)
-    grams = some.select("text", "lang").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return _bit_array(grams.where(F.col("n") >= max(2, least // (2 * sampled))))
+    found = docs.select("text", "lang").mapInArrow(count, "gram long, n long")
+    return found.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _counted(docs: DataFrame, bits: np.ndarray, before: np.ndarray | None) -> DataFrame:
-    """Exact counts of the proposals and their border, but for those of an earlier pass.
+def _spelled(docs: DataFrame, bits: np.ndarray) -> DataFrame:
+    """Counts of the phrases in ``bits`` by their words: ``lang``, ``phrase``, ``n``.
 
-    Columns ``lang``, ``phrase`` and ``n``. In the first pass the empty phrase counts all words.
+    The empty phrase counts all words of a language.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((bits, before))
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def count(batches):
-        now, then = shared.value
         for batch in slices(batches):
             words, piece, hashes = _parts(batch.column("text"), batch.column("lang"))
-            owner = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
             grams, first, last = [], [], []
-            pairs = zip(_within(now, piece, hashes), _within(then, piece, hashes), strict=True)
-            for k, ((whole, found), (done, _)) in enumerate(pairs):
-                at = np.flatnonzero(whole & ~done if then is not None else whole)
-                grams.append(found[at])
-                first.append(at)
-                last.append(at + k)
-            first, last = np.concatenate(first), np.concatenate(last)
+            for k, at, found, _ in _starts(piece, hashes, shared.value):
+                held = _holds(shared.value, found)
+                grams.append(found[held])
+                first.append(at[held])
+                last.append(at[held] + k - 1)
             _, one, n = np.unique(np.concatenate(grams), return_index=True, return_counts=True)
-            first, last = first[one], last[one]
-            yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(owner[first])), _joined(words, first, last),
-                                              pa.array(n)], names=["lang", "phrase", "n"])
-            if then is None:
-                yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([""] * batch.num_rows), pa.array(np.diff(words.first))],
-                                                 names=["lang", "phrase", "n"])
+            first, last = np.concatenate(first)[one], np.concatenate(last)[one]
+            owner = np.searchsorted(words.first, first, "right") - 1
+            size = np.diff(words.first)
+            yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(owner)), _joined(words, first, last), pa.array(n)],
+                                             names=["lang", "phrase", "n"])
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([""] * len(size), pa.string()), pa.array(size)],
+                                             names=["lang", "phrase", "n"])
 
     found = docs.select("text", "lang").mapInArrow(count, "lang string, phrase string, n long")
     return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _missed(frequent: DataFrame, bits: np.ndarray) -> DataFrame:
-    """Hashes of frequent phrases, short enough to be a part of others, that weren't proposed."""
-    shared = frequent.sparkSession.sparkContext.broadcast(bits)
-
-    def find(batches):
-        for batch in slices(batches, "phrase"):
-            words, piece, hashes = _parts(batch.column("phrase"), batch.column("lang"))
-            size, grams = np.diff(words.first), []
-            for k, (_, found) in enumerate(_by_length(piece, hashes), 1):
-                grams.append(found[words.first[:-1][size == k]])
-            grams = np.concatenate(grams[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(grams[~_holds(shared.value, grams)].astype(np.int64))], names=["gram"])
-
-    return frequent.select("phrase", "lang").mapInArrow(find, "gram long")
-
-
 def frequent_phrases(docs: DataFrame, least: int = LEAST, sampled: int = SAMPLED) -> DataFrame:
     """Phrases of 1 to ``LONGEST`` words that occur ``least`` times or more in their language.
 
     Columns ``lang``, ``phrase`` and ``n``; the empty phrase counts all the words of a
-    language, however few.
+    language, however few. The passes tell phrases apart by 64-bit hashes; those that they
+    find frequent are counted once more by their words.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
-    bits, before, out = _proposals(docs, least, sampled), None, None
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("phrases")), F.lit(sampled)) == 0)
+    proposed = _counted(sample, None).where(F.col("n") >= max(2, least // (2 * sampled)))
+    bits, before, frequent = _bit_array(proposed), None, np.zeros(FILTER_BITS // 64, np.int64)
     while True:
-        found = saved(spark, _counted(docs, bits, before).where((F.col("n") >= least) | (F.col("phrase") == "")), "phrases")
-        out = found if out is None else out.unionByName(found)
-        added = _bit_array(_missed(found.where("phrase <> ''"), bits))
-        if not added.any():
-            return out
-        bits, before = bits | added, bits
+        found = saved(spark, _counted(docs, bits, before).where(F.col("n") >= least), "frequent-hashes")
+        found = _bit_array(found)
+        frequent |= found
+        if not (found & ~bits).any():  # no border phrase is frequent
+            break
+        bits, before = bits | found, bits
+    return _spelled(docs, frequent).where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
 def _whole(column: str) -> Column:
