@@ -44,6 +44,13 @@ def _described(name: str, attributes: str) -> str:
     return " ".join([name, *(f".{word}" for word in dict.fromkeys(found))])
 
 
+def whole_path(elements: list[str], text: str, linked: bool) -> str:
+    """The path of a block: the elements around it, the innermost, and how long the text is."""
+    n = text.count(" ") + 1
+    inner = next((name for some in reversed(elements) for name in reversed(some.split()) if name[0] != "."), "body")
+    return " ".join([*elements, f"in-{inner}", "short" if n < 5 else "middle" if n < 20 else "long", *(["linked"] if linked else [])])
+
+
 def _opened(name: str, stack: list[tuple[str, str]]) -> None:
     """Close what a new element ends: a paragraph, and siblings whose end tag is missing."""
     if stack and stack[-1][0] == "p":
@@ -61,7 +68,7 @@ def page_blocks(html: str) -> list[Block]:
     """All blocks of text of a page, in order; white space inside them is one space.
 
     Character references are decoded. Line breaks count as white space, other inline tags
-    as nothing. A path also says whether all of the text is linked, and how long it is.
+    as nothing. A path also says whether most of the text is linked.
     """
     blocks, stack, text, endless = [], [], [], set()
     at, linking, linked = 0, False, 0
@@ -70,11 +77,7 @@ def page_blocks(html: str) -> list[Block]:
         nonlocal linked
         whole = " ".join("".join(text).split())
         if whole:
-            n = whole.count(" ") + 1
-            size = "short" if n < 5 else "middle" if n < 20 else "long"
-            around = [described for _, described in stack[-DEPTH:]]
-            leaf = f"in-{stack[-1][0]}" if stack else "bare"
-            blocks.append(Block(" ".join([*around, leaf, size, *(["linked"] if 2 * linked > len(whole) else [])]), whole))
+            blocks.append(Block(whole_path([described for _, described in stack[-DEPTH:]], whole, 2 * linked > len(whole)), whole))
         text.clear()
         linked = 0
 
