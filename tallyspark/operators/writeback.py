@@ -8,6 +8,9 @@ from tallyspark.functions.text import blank_as_empty, strip_ws
 from tallyspark.schemas import TASK_KEY, TYPED_TASKS
 from tallyspark.operators.ranking import global_positions
 
+#: Columns of a whole task sheet, results included.
+SHEET_WIDTH = 16
+
 
 def next_status(status, success, outcome_status):
     """'Done' on success, 'Needs Review' for a human-review outcome, else unchanged."""
@@ -42,6 +45,23 @@ def apply_results(typed: DataFrame, outcomes: DataFrame, run_ts: str) -> DataFra
     return j.select(*cols)
 
 
+def updated_cells(rows: DataFrame, outcomes: DataFrame, run_ts: str) -> DataFrame:
+    """Sheet rows with the run's results in their cells; all other cells keep their text.
+
+    A row with an outcome is widened to the ``SHEET_WIDTH`` columns of a whole sheet. Its old
+    return ID goes, its old refund stays if there is no new one.
+    """
+    new = outcomes.select(*TASK_KEY, F.struct("success", "return_id", "return_status", "refund_amount", "log_message").alias("_new"))
+    old = lambda i: F.get(F.col("cells"), i)
+    results = {9: next_status(old(9), F.col("_new.success"), F.col("_new.return_status")), 11: F.col("_new.return_id"),
+               12: F.col("_new.return_status"), 13: F.coalesce(F.col("_new.refund_amount").cast("string"), old(13)),
+               14: F.lit(run_ts), 15: F.col("_new.log_message")}
+    beyond = F.slice("cells", SHEET_WIDTH + 1, F.greatest(F.size("cells") - SHEET_WIDTH, F.lit(0)))
+    updated = F.concat(F.array(*(results.get(i, old(i)) for i in range(SHEET_WIDTH))), beyond)
+    joined = rows.join(new, TASK_KEY, "left")
+    return joined.select(*TASK_KEY, F.when(F.col("_new").isNotNull(), updated).otherwise(F.col("cells")).alias("cells"))
+
+
 def run_summary(outcomes: DataFrame) -> DataFrame:
     return outcomes.agg(F.count(F.lit(1)).alias("total"),
                         F.count_if(F.col("success")).alias("successful"),

@@ -8,8 +8,10 @@ a replayed batch or rerun finds its complete version and reuses it.
 
 from __future__ import annotations
 
+import re
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.sources.tables import table_path
@@ -20,6 +22,14 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
+def local_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows that the driver holds, as a table of one partition without Python workers."""
+    names = [field.split()[0] for field in schema.split(", ")]
+    columns = list(zip(*rows, strict=True)) or [()] * len(names)
+    table = pa.table({name: pa.array(column) for name, column in zip(names, columns, strict=True)})
+    return spark.createDataFrame(table, schema).coalesce(1)
+
+
 def write_results(tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Save each result table as ``<target>/<name>.parquet``; return an index.
 
@@ -40,6 +50,18 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def resolved_uri(spark: SparkSession, path: str, make: bool = False) -> str:
+    """An existing ``path`` as a URI of the store that holds it, for readers and writers outside the JVM.
+
+    With ``make``, a missing folder is made.
+    """
+    fs, hpath, _ = _fs(spark, path)
+    if make:
+        fs.mkdirs(hpath)
+    uri = fs.resolvePath(hpath).toUri().toString()
+    return re.sub("^file:/(?!/)", "file:///", uri)
+
+
 def _complete_attempts(spark: SparkSession, folder: str) -> list[str]:
     """Attempt sub-folders of ``folder`` whose write finished, in name order."""
     fs, hfolder, jvm = _fs(spark, folder)
@@ -50,7 +72,8 @@ def _complete_attempts(spark: SparkSession, folder: str) -> list[str]:
     return sorted(p.toString() for p in done)
 
 
-def _children(spark: SparkSession, root: str, prefix: str) -> list[str]:
+def children(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of the folders right below ``root`` that start with ``prefix``, sorted."""
     fs, hroot, _ = _fs(spark, root)
     if not fs.exists(hroot):
         return []
@@ -84,7 +107,7 @@ def part_path(spark: SparkSession, root: str, name: str) -> str | None:
 
 def read_parts(spark: SparkSession, root: str, schema, prefix: str = "") -> DataFrame | None:
     """All complete parts below ``root`` (names starting with ``prefix``) as one table."""
-    paths = [p for n in _children(spark, root, prefix) if (p := part_path(spark, root, n))]
+    paths = [p for n in children(spark, root, prefix) if (p := part_path(spark, root, n))]
     if not paths:
         return None
     return spark.read.schema(schema).parquet(*paths)
@@ -92,7 +115,7 @@ def read_parts(spark: SparkSession, root: str, schema, prefix: str = "") -> Data
 
 def complete_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions below ``root`` that have a complete attempt, ascending."""
-    names = _children(spark, root, "v=")
+    names = children(spark, root, "v=")
     return sorted(int(n[2:]) for n in names if part_path(spark, root, n))
 
 
