@@ -27,6 +27,7 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ == mod.__name__ and not name.startswith("_") \
                     and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"] \
+                    and inspect.signature(fn).return_annotation == "DataFrame" \
                     and all(p.default is not inspect.Parameter.empty
                             for p in list(inspect.signature(fn).parameters.values())[2:]):
                 jobs[name] = fn

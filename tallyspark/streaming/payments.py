@@ -2,9 +2,8 @@
 
 Each job's totals are a streaming aggregation whose state is keyed and
 partitioned like the batch aggregate; late or back-dated lines simply update
-their key, because no watermark drops them. Derived figures that need the
-whole key set (monthly distinct accounts, cohorts) are recomputed from the
-merged per-key snapshot after each batch.
+their key, because no watermark drops them. Tables with a row per account are
+published as changed rows (``sources.keyed``), small ones whole.
 """
 
 from __future__ import annotations
@@ -14,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tallyspark import schemas
 from tallyspark.functions.dates import month_start
 from tallyspark.operators import payments as pay
+from tallyspark.operators.cohorts import account_months, cohort_active_users
 from tallyspark.session import fresh_dir
-from tallyspark.sources.sinks import read_latest, write_snapshot
+from tallyspark.sources.keyed import KeyedTable
+from tallyspark.sources.sinks import latest_version, read_latest, write_snapshot
 from tallyspark.sources.tables import table_path
-from tallyspark.streaming.runner import merge_updates, read_stream, run_available
+from tallyspark.streaming.runner import read_stream, run_available
 
 
 def _source(spark: SparkSession, tables_dir: str, max_files: int | None) -> DataFrame:
@@ -34,15 +35,25 @@ def run_category_counts(spark: SparkSession, lines: DataFrame, out: str, checkpo
     run_available(counts, "complete", sink, checkpoint)
 
 
+def _per_account(spark: SparkSession, root: str, aggregate) -> KeyedTable:
+    """The published table of an aggregate by account."""
+    return KeyedTable(spark, root, aggregate(spark.createDataFrame([], schemas.PAYMENTS)).schema, ["user_id"])
+
+
 def run_user_net_amounts(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> None:
-    """Per-account totals; each batch merges the accounts it changed."""
-    totals = pay.user_net_amounts(lines)
+    """Per-account totals; each batch publishes the accounts it changed."""
+    totals = _per_account(spark, f"{out}/totals", pay.user_net_amounts)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        prev = read_latest(spark, out, before=batch_id + 1)
-        write_snapshot(merge_updates(prev, batch, ["user_id"]), out, batch_id + 1)
+        totals.publish(batch, batch_id + 1, max((v for v in totals.versions() if v <= batch_id), default=None))
+
+    run_available(pay.user_net_amounts(lines), "update", sink, checkpoint)
+
 
-    run_available(totals, "update", sink, checkpoint)
+def user_net_amounts_view(spark: SparkSession, out: str) -> DataFrame | None:
+    totals = _per_account(spark, f"{out}/totals", pay.user_net_amounts)
+    versions = totals.versions()
+    return totals.read(versions[-1]) if versions else None
 
 
 def run_monthly_net_flow(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> None:
@@ -91,26 +102,32 @@ def monthly_net_flow_view(spark: SparkSession, out: str) -> DataFrame | None:
                        F.coalesce("active_users", F.lit(0).cast("bigint")).alias("active_users"))
 
 
+def _cell_counts(accounts: DataFrame, sign: int) -> DataFrame:
+    cells = accounts.select("cohort_month", F.explode("months").alias("active_month"))
+    return cells.groupBy("cohort_month", "active_month").agg((sign * F.count(F.lit(1))).alias("active_users"))
+
+
 def run_cohort_active_users(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> None:
     """Cohort cells from per-account state: first month and set of active months.
 
-    The month set of an account holds at most one entry per calendar month.
-    A back-dated debit adds an earlier month, which moves the account's cohort
-    when the cells are recomputed from the merged per-account table.
+    The month set of an account holds at most one entry per calendar month. A batch takes
+    the accounts it changed out of the cells they counted in before and adds them to those
+    they count in now, so a back-dated debit moves its account to an earlier cohort.
     """
-    from tallyspark.operators.cohorts import account_months
-    accounts = account_months(lines)
-    accounts_root = f"{out}/_accounts"
+    accounts, cells_root = _per_account(spark, f"{out}/accounts", account_months), f"{out}/cells"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        prev = read_latest(spark, accounts_root, before=batch_id + 1)
-        path = write_snapshot(merge_updates(prev, batch, ["user_id"]), accounts_root, batch_id + 1)
-        merged = spark.read.parquet(path)
-        cells = (merged.select("cohort_month", F.explode("months").alias("active_month"))
-                 .groupBy("cohort_month", "active_month").agg(F.count(F.lit(1)).alias("active_users")))
-        write_snapshot(cells, f"{out}/cells", batch_id + 1)
+        # Cells are written last, so the accounts of their latest version belong to them.
+        last = latest_version(spark, cells_root, before=batch_id + 1)
+        accounts.publish(batch, batch_id + 1, last)
+        cells = _cell_counts(batch, 1)
+        if last is not None:
+            cells = (cells.unionByName(_cell_counts(accounts.read_keys(last, batch), -1))
+                     .unionByName(read_latest(spark, cells_root, before=batch_id + 1)))
+        cells = cells.groupBy("cohort_month", "active_month").agg(F.sum("active_users").alias("active_users"))
+        write_snapshot(cells.where("active_users > 0"), cells_root, batch_id + 1)
 
-    run_available(accounts, "update", sink, checkpoint)
+    run_available(account_months(lines), "update", sink, checkpoint)
 
 
 def stream_job(spark: SparkSession, job, source: str, work: str, result: str = "",
@@ -124,6 +141,8 @@ def stream_job(spark: SparkSession, job, source: str, work: str, result: str = "
     job(spark, lines, out, f"{work}/checkpoint")
     if result == "flow":
         return monthly_net_flow_view(spark, out)
+    if result == "totals":
+        return user_net_amounts_view(spark, out)
     return read_latest(spark, f"{out}/{result}" if result else out)
 
 
@@ -134,17 +153,12 @@ def _run(spark: SparkSession, tables_dir: str, kind: str, job, batch_op, result:
     return found
 
 
-def _cells(txns: DataFrame) -> DataFrame:
-    from tallyspark.operators.cohorts import cohort_active_users
-    return cohort_active_users(txns)
-
-
 def streaming_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir, "stream-category-counts", run_category_counts, pay.category_counts)
 
 
 def streaming_user_net_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir, "stream-user-net", run_user_net_amounts, pay.user_net_amounts)
+    return _run(spark, tables_dir, "stream-user-net", run_user_net_amounts, pay.user_net_amounts, "totals")
 
 
 def streaming_monthly_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,4 +167,4 @@ def streaming_monthly_net_flow(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def streaming_cohort_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir, "stream-cohorts", run_cohort_active_users, _cells, "cells")
+    return _run(spark, tables_dir, "stream-cohorts", run_cohort_active_users, cohort_active_users, "cells")

@@ -1,8 +1,8 @@
-"""Running a streaming query to the end of its input and merging snapshots."""
+"""Running a streaming query to the end of its input."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,15 +55,3 @@ def run_available(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int],
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"streaming query failed: {err}")
-
-
-def merge_updates(prev: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``prev`` whose key was not updated, plus the updated rows.
-
-    Keys compare null-safely, so a NULL key is one row like any other.
-    """
-    if prev is None:
-        return updates
-    upd_keys = updates.select(*keys)
-    cond = [prev[k].eqNullSafe(upd_keys[k]) for k in keys]
-    return prev.join(upd_keys, cond, "left_anti").unionByName(updates.select(*prev.columns))

@@ -1,36 +1,25 @@
 """Every job on empty tables and on tables whose nullable columns are all NULL."""
 
 import datetime
-import inspect
 import os
 
 import pytest
 
 from tallyspark import schemas
+from tallyspark.__main__ import available_jobs
 from tallyspark.plans import payments as pay
 from tallyspark.plans import returns as ret
-from tallyspark.streaming import payments as spay
-from tallyspark.streaming import returns as sret
 
-SKIP = {"ingest_payments", "run_payment_report", "analysis_tables", "writeback_run", "append_history",
-        "read_history", "first_order_id", "run_version", "incremental_job", "run_intake"}
+JOBS = sorted(available_jobs().items())
 
 
-def jobs():
-    out = []
-    for mod in (pay, ret, spay, sret):
-        for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            if fn.__module__ != mod.__name__ or name.startswith("_") or name in SKIP:
-                continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
-                out.append((f"{mod.__name__.split('.')[-1]}.{name}", fn))
-    return out
+FILES = "source_file string, content binary"
 
 
 def _tables(spark, root, rows):
     for name, schema in (("payments", schemas.PAYMENTS), ("return_sheet_rows", schemas.SHEET_ROWS),
-                         ("return_attempts", schemas.ATTEMPTS), ("login_failures", schemas.LOGIN_FAILURES)):
+                         ("return_attempts", schemas.ATTEMPTS), ("login_failures", schemas.LOGIN_FAILURES),
+                         ("task_workbooks", FILES), ("payment_workbooks", FILES)):
         spark.createDataFrame(rows.get(name, []), schema).coalesce(1).write.parquet(
             os.path.join(root, f"{name}.parquet"))
     return root
@@ -48,11 +37,11 @@ def null_tables(spark, tmp_path_factory):
     rows = {"payments": [(None, None, None, None, None, i) for i in range(5)],
             "return_sheet_rows": [("f.xlsx", 2, [None] * 16), ("f.xlsx", 3, [None] * 10)],
             "return_attempts": [("f.xlsx", 2, t, None, None, None, None)],
-            "login_failures": [("f.xlsx", "Flipkart", t)]}
+            "login_failures": [("f.xlsx", "Flipkart", t)], "task_workbooks": [("f.xlsx", None)]}
     return _tables(spark, str(tmp_path_factory.mktemp("nulls")), rows)
 
 
-@pytest.mark.parametrize("name,job", jobs(), ids=[n for n, _ in jobs()])
+@pytest.mark.parametrize("name,job", JOBS, ids=[n for n, _ in JOBS])
 def test_jobs_on_empty_and_null_tables(spark, empty_tables, null_tables, name, job):
     for root in (empty_tables, null_tables):
         df = job(spark, root)

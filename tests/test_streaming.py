@@ -38,7 +38,7 @@ def rows(df):
 
 @pytest.mark.parametrize("job,batch,result", [
     (sp.run_category_counts, pay.category_counts, ""),
-    (sp.run_user_net_amounts, pay.user_net_amounts, ""),
+    (sp.run_user_net_amounts, pay.user_net_amounts, "totals"),
     (sp.run_monthly_net_flow, pay.monthly_net_flow, "flow"),
     (sp.run_cohort_active_users, cohorts.cohort_active_users, "cells"),
 ], ids=["category_counts", "user_net_amounts", "monthly_net_flow", "cohort_active_users"])
@@ -114,6 +114,37 @@ def test_sheets_uploaded_between_starts_enter_with_their_earlier_captures(spark)
         assert rows(sr.latest_summary(spark, work)) == rows(wb.run_summary(outs))
 
 
+def test_login_failures_logged_between_starts_end_their_tasks(spark):
+    tables, work = os.path.join(data_root(), "sf0.01"), tempfile.mkdtemp(prefix="work-")
+    typed = tk.typed_task_rows(spark.read.parquet(os.path.join(tables, "return_sheet_rows.parquet")))
+    attempts = spark.read.schema(schemas.ATTEMPTS).parquet(os.path.join(tables, "return_attempts.parquet"))
+    early = spark.read.parquet(os.path.join(tables, "login_failures.parquet"))
+    placed = oc.process_returns(tk.pending_tasks(typed), attempts, early).where("return_status = 'Return Placed'")
+    # Made-up failure of a session whose tasks had got their returns placed.
+    name = placed.agg({"source_file": "min"}).first()[0]
+    late = early.unionByName(spark.createDataFrame([(name, " FLIPKART ", datetime.datetime(2026, 1, 4))], schemas.LOGIN_FAILURES))
+    summaries = []
+    for failures in (early, late, late):
+        stream = sr.read_stream(spark, os.path.join(tables, "return_attempts.parquet"), schemas.ATTEMPTS)
+        sr.run_incremental(spark, typed, failures, stream, work, RUN_TS)
+        outs = oc.process_returns(tk.pending_tasks(typed), attempts, failures)
+        assert rows(sr.latest_tasks(spark, work)) == rows(wb.apply_results(typed, outs, RUN_TS))
+        summaries.append(rows(sr.latest_summary(spark, work)))
+        assert summaries[-1] == rows(wb.run_summary(outs))
+    assert summaries[0] != summaries[1] == summaries[2]
+
+
+def test_captures_that_differ_in_little_stay_apart(spark):
+    t = datetime.datetime(2024, 1, 1)
+    # Made-up captures: NULL beside empty text, and values that run into each other.
+    some = [("f", 1, t, None, None, None, None), ("f", 1, t, "", None, None, None), ("f", 1, t, None, None, "", None),
+            ("f", 1, t, "a", None, "bc", None), ("f", 1, t, "ab", None, "c", None), ("f", 1, t, "a1:b", None, None, None),
+            ("f", 1, t + datetime.timedelta(microseconds=1), "a", None, "bc", None), ("f", 1, t, "-", None, None, None),
+            ("f", 11, t, None, None, None, None), ("f1", 1, t, None, False, None, None), ("f1", 1, t, None, None, "false", None)]
+    table = spark.createDataFrame(some * 2, schemas.ATTEMPTS)
+    assert rows(sr.distinct_captures(table)) == rows(table.distinct()) and sr.distinct_captures(table).count() == len(some)
+
+
 def test_deduplicated_captures(spark):
     source = _attempt_files(spark, "sf0.01")
     work = tempfile.mkdtemp(prefix="work-")
