@@ -1,11 +1,10 @@
 """Adaptive context-mixing range coder for token ids, many blocks in step.
 
-Every id is predicted from the two ids before it (order 2), from the one before it
-(order 1) and from how often its high part occurred so far (order 0). The first two name
-the id that followed the same context last time. Their chances are mixed: counts of which
-prediction held, kept apart by whether both agree, split the coder's range into "order 2
-was right", "order 1 was right" and "neither", and only then the order-0 counts code the
-id itself. All counts start afresh in each block.
+Two memories predict each id: the id that last followed the same two ids (order 2) and
+the one that last followed the same id (order 1). One adaptive distribution mixes them
+with order 0: its symbols are "order 2 was right", "order 1 was right" and, for any other
+id, the number of its bits. A second distribution, kept for each number of bits, codes the
+next three; the bits below follow as they are. All counts start afresh in each block.
 
 Blocks are independent, so numpy codes the same position of all blocks at once.
 """
@@ -18,144 +17,156 @@ import numpy as np
 
 #: Ids in a block, and slots for remembered contexts.
 BLOCK = 4096
-_SLOTS = 1 << 12
-_TOTAL = 16  # bits of the sum of frequencies
+_SLOTS = 1 << 11
+#: Bits below the leading one that are predicted, and bits of the sums of both frequencies.
+#: With the up to 12 bits that follow as they are, an id takes 32 bits of the range at most.
+_NEXT, _MIX, _HEAD = 3, 12, 8
 _U = np.uint64
-_TOP, _LOW = _U(1 << 48), _U(1 << 32)
-
-
-class _Model:
-    """Predictions and counts of ``n`` blocks; encoder and decoder keep equal copies."""
-
-    def __init__(self, n: int):
-        self.rows = np.arange(n)
-        self.seen = [np.zeros((n, _SLOTS), np.uint16), np.zeros((n, _SLOTS), np.uint16)]
-        self.choice = np.ones((n, 2, 3), np.int64)
-        self.high = np.ones((n, 1, 16), np.int64)
-        self.middle = np.ones((n, 16, 16), np.int64)
-        self.before = np.zeros((2, n), np.int64)
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        last, older = self.before
-        self.slots = (last * 40503 + 1) % _SLOTS, (last * 40503 + older * 30011 + 7) % _SLOTS
-        one, two = (table[self.rows, slot].astype(np.int64) for table, slot in zip(self.seen, self.slots, strict=True))
-        return one, two, (one == two).astype(np.int64)
-
-    def learn(self, ids: np.ndarray) -> None:
-        for table, slot in zip(self.seen, self.slots, strict=True):
-            table[self.rows, slot] = ids
-        self.before = np.stack([ids, self.before[0]])
-
-
-def _frequencies(counts: np.ndarray) -> np.ndarray:
-    """Bounds of each symbol's share of ``2**_TOTAL``, from 0 on; every share is positive."""
-    sums = np.cumsum(counts, 1)
-    width, room = counts.shape[1], (1 << _TOTAL) - counts.shape[1]
-    out = np.zeros((len(counts), width + 1), np.int64)
-    out[:, 1:] = sums * room // sums[:, -1:] + np.arange(1, width + 1)
-    return out
-
-
-def _count(counts: np.ndarray, rows: np.ndarray, context: np.ndarray, symbol: np.ndarray) -> None:
-    counts[rows, context, symbol] += 24
+_WORD, _TOP, _LOW = _U(16), _U(32), _U(1 << 32)
+_SIZE = np.array([i.bit_length() for i in range(1 << 16)], np.int64)
+#: By kind (two for the memories, then one for each number of bits): number of bits, free
+#: bits at the end, mask of the predicted ones, and value of the leading one.
+_BITS = np.maximum(np.arange(19) - 2, 0)
+_FREE = np.maximum(_BITS - 1 - _NEXT, 0)
+_MASK = (1 << np.clip(_BITS - 1, 0, _NEXT)) - 1
+_LEAD = np.where(_BITS > 0, 1 << np.maximum(_BITS - 1, 0), 0)
+
+
+class _Shares:
+    """Adaptive frequencies of ``symbols`` symbols in ``contexts`` contexts for ``n`` blocks.
+
+    They sum up to ``2**bits``. Counts are gathered for some steps before the shares follow
+    them. Rows hold the bounds of the symbols, columns the contexts of all blocks.
+    """
+
+    def __init__(self, n: int, contexts: int, symbols: int, bits: int, every: int):
+        self.width, self.symbols, self.bits, self.every = n * contexts, symbols, bits, every
+        self.counts, self.new = np.ones((symbols, self.width), np.float32), []
+        self._follow()
+
+    def _follow(self) -> None:
+        sums, place = np.cumsum(self.counts, 0), np.arange(1, self.symbols + 1, dtype=np.int16)[:, None]
+        self.upper = (sums * (((1 << self.bits) - self.symbols) / sums[-1] * np.float32(0.9999))).astype(np.int16) + place
+        self.upper[-1] = 1 << self.bits
+        self.flat = np.concatenate([np.zeros((1, self.width), np.int16), self.upper]).astype(_U).ravel()
+
+    def find(self, value: np.ndarray, columns: np.ndarray | None) -> np.ndarray:
+        upper = self.upper if columns is None else self.upper.take(columns, 1)
+        value = np.minimum(value, _U((1 << self.bits) - 1)).astype(np.int16)
+        return np.add.reduce((upper <= value).view(np.uint8), 0, np.uint8).astype(np.int64)
+
+    def share(self, symbol: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of the symbols' shares, which are counted."""
+        at = symbol * self.width + columns
+        self.new.append(at)
+        start = self.flat.take(at)
+        size = self.flat.take(at + self.width) - start
+        if len(self.new) == self.every:
+            found = np.bincount(np.concatenate(self.new), minlength=self.counts.size).reshape(self.counts.shape)
+            self.counts = self.counts * np.float32(0.8) + found.astype(np.float32) + np.float32(0.02)
+            self.new = []
+            self._follow()
+        return start, size
 
 
 class _Encoder:
-    def __init__(self, n: int):
-        self.low, self.range = np.zeros(n, _U), np.full(n, 2**64 - 1, _U)
-        self.out: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def code(self, rows: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-        step = self.range[rows] >> _U(_TOTAL)
-        self.low[rows] += step * start.astype(_U)
-        self.range[rows] = step * size.astype(_U)
-        for some, word in _shift(self, rows):
-            self.out.append((some, word))
-
-    def finish(self, n: int) -> list[bytes]:
-        rows = np.arange(n)
-        for _ in range(4):
-            self.out.append((rows, (self.low >> _U(48)).astype(np.uint16)))
-            self.low <<= _U(16)
-        owner, words = (np.concatenate(x) for x in zip(*self.out, strict=True))
-        order = np.argsort(owner, kind="stable")
-        ends = np.cumsum(np.bincount(owner, minlength=n))
-        return [part.astype("<u2").tobytes() for part in np.split(words[order], ends[:-1])]
-
-
-def _shift(state, rows: np.ndarray):
-    """Move settled 16-bit words out of the range, cutting it where a carry could stay open."""
-    while len(rows):
-        low, size = state.low[rows], state.range[rows]
-        settled = (low ^ (low + size)) < _TOP
-        open_ = ~settled & (size < _LOW)
-        size = np.where(open_, (~low + _U(1)) & (_LOW - _U(1)), size)
-        move = settled | open_
-        rows, low, size = rows[move], low[move], size[move]
-        if not len(rows):
-            return
-        yield rows, (low >> _U(48)).astype(np.uint16)
-        state.low[rows], state.range[rows] = low << _U(16), size << _U(16)
+    """Ranges of ``n`` blocks, cut three times an id and then widened by whole words.
+
+    A word may hold a carry for the word before it, settled at the end.
+    """
+
+    def __init__(self, n: int, steps: int):
+        self.low, self.range, self.n = np.zeros(n, _U), np.full(n, 1 << 48, _U), n
+        self.words, self.at = np.zeros((2 * steps + 4) * n, np.int32), np.arange(n)
+
+    def cut(self, bits, start: np.ndarray, size: np.ndarray | None = None) -> None:
+        """Keep a part of each range, cut in ``2**bits``; without a size, one share."""
+        step = self.range >> bits
+        self.low += step * start
+        self.range = step if size is None else step * size
+
+    def widen(self) -> None:
+        some = np.flatnonzero(self.range < _LOW)
+        while len(some):
+            low, at, width = self.low.take(some), self.at.take(some), self.range.take(some) << _WORD
+            self.words[at] = low >> _TOP
+            self.at[some] = at + self.n
+            self.low[some] = (low & (_LOW - _U(1))) << _WORD
+            self.range[some] = width
+            some = some[width < _LOW]
+
+    def finish(self) -> list[bytes]:
+        for _ in range(3):
+            self.words[self.at] = self.low >> _TOP
+            self.low = (self.low & (_LOW - _U(1))) << _WORD
+            self.at += self.n
+        sizes = self.at // self.n
+        words = self.words.reshape(-1, self.n)[:sizes.max()]
+        for i in range(len(words) - 1, 0, -1):
+            words[i - 1] += words[i] >> 16
+        words = np.ascontiguousarray((words & 0xFFFF).astype("<u2").T)
+        return [row[:n].tobytes() for row, n in zip(words, sizes.tolist(), strict=True)]
 
 
 class _Decoder:
     def __init__(self, blocks: list[bytes]):
-        n = len(blocks)
-        self.words = np.frombuffer(b"".join(b + b"\0" * 8 for b in blocks), "<u2")
-        self.at = np.cumsum([0, *(len(b) // 2 + 4 for b in blocks[:-1])])
-        self.low, self.range, self.code = np.zeros(n, _U), np.full(n, 2**64 - 1, _U), np.zeros(n, _U)
-        for _ in range(4):
-            self._read(np.arange(n))
-
-    def _read(self, rows: np.ndarray) -> None:
-        self.code[rows] = self.code[rows] << _U(16) | self.words[self.at[rows]].astype(_U)
-        self.at[rows] += 1
-
-    def symbol(self, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        step = self.range[rows] >> _U(_TOTAL)
-        value = np.minimum((self.code[rows] - self.low[rows]) // step, _U((1 << _TOTAL) - 1)).astype(np.int64)
-        found = (bounds[:, 1:] <= value[:, None]).sum(1)
-        self.narrow(rows, bounds, found, step)
-        return found
-
-    def narrow(self, rows, bounds, found, step) -> None:
-        own = np.arange(len(rows))
-        start = bounds[own, found]
-        self.low[rows] += step * start.astype(_U)
-        self.range[rows] = step * (bounds[own, found + 1] - start).astype(_U)
-        for some, _ in _shift(self, rows):
-            self._read(some)
-
-
-_EVEN = np.tile(np.arange(257) << 8, (1, 1))  # 256 equal shares, for the low byte
-
-
-def _code_all(model: _Model, rows: np.ndarray, coder, ids: np.ndarray | None) -> np.ndarray:
-    """Code or decode the next id of the given blocks; both ways walk the same steps."""
-    def one(rows, bounds, known):
-        if ids is None:
-            return coder.symbol(rows, bounds)
-        own = np.arange(len(rows))
-        coder.code(rows, bounds[own, known], bounds[own, known + 1] - bounds[own, known])
-        return known
-
-    first, second, agree = (x[rows] for x in model.predict())
-    own = None if ids is None else ids[rows]
-    hit = None if ids is None else np.where(own == second, 0, np.where(own == first, 1, 2))
-    hit = one(rows, _frequencies(model.choice[rows, agree]), hit)
-    _count(model.choice, rows, agree, hit)
-    found = np.where(hit == 0, second, first)
-    left = np.flatnonzero(hit == 2)
-    if len(left):
-        some, value = rows[left], None if ids is None else own[left]
-        none = np.zeros(len(some), np.int64)
-        high = one(some, _frequencies(model.high[some, none]), None if ids is None else value >> 12)
-        _count(model.high, some, none, high)
-        middle = one(some, _frequencies(model.middle[some, high]), None if ids is None else value >> 8 & 15)
-        _count(model.middle, some, high, middle)
-        low = one(some, np.broadcast_to(_EVEN, (len(some), 257)), None if ids is None else value & 255)
-        found[left] = high << 12 | middle << 8 | low
-    return found
+        self.words = np.frombuffer(b"".join(b + b"\0\0" for b in blocks), "<u2").astype(_U)
+        sizes = np.array([len(b) // 2 + 1 for b in blocks])
+        self.at, self.last = np.cumsum(sizes) - sizes, np.cumsum(sizes) - 1
+        self.range, self.low = np.full(len(blocks), 1 << 48, _U), np.zeros(len(blocks), _U)
+        for _ in range(3):
+            self.low = self.low << _WORD | self.words[np.minimum(self.at, self.last)]
+            self.at += 1
+
+    def value(self, bits) -> np.ndarray:
+        """Where the code lies in each range, cut in ``2**bits``."""
+        return self.low // (self.range >> bits)
+
+    def cut(self, bits, start: np.ndarray, size: np.ndarray | None = None) -> None:
+        step = self.range >> bits
+        self.low -= step * start
+        self.range = step if size is None else step * size
+
+    def widen(self) -> None:
+        some = np.flatnonzero(self.range < _LOW)
+        while len(some):
+            at, width = self.at.take(some), self.range.take(some) << _WORD
+            # A damaged block may run on; its checksum tells.
+            self.low[some] = self.low.take(some) << _WORD | self.words.take(np.minimum(at, self.last.take(some)))
+            self.at[some] = at + 1
+            self.range[some] = width
+            some = some[width < _LOW]
+
+
+def _pass(coder: _Encoder | _Decoder, table: np.ndarray) -> None:
+    """Code the ids of ``table`` (step, block), or fill it; both ways walk the same steps."""
+    encoding, n = isinstance(coder, _Encoder), table.shape[1]
+    rows = np.arange(n)
+    mix, lower = _Shares(n, 1, 19, _MIX, 16), _Shares(n, 17, 1 << _NEXT, _HEAD, 128)
+    mix_bits, head_bits = _U(_MIX), _U(_HEAD)
+    first, second = np.zeros((2, n * _SLOTS), np.uint16)
+    own, last, older = rows * _SLOTS, rows * 0, rows * 0
+    for t in range(len(table)):
+        slot = own + (last & _SLOTS - 1)
+        deeper = own + ((last * 5 ^ older * 3 ^ last >> 7) & _SLOTS - 1)
+        one, two = first.take(slot), second.take(deeper)
+        if encoding:
+            ids = table[t]
+            kind = np.where(ids == two, 0, np.where(ids == one, 1, _SIZE.take(ids) + 2))
+        else:
+            kind = mix.find(coder.value(mix_bits), None)
+        coder.cut(mix_bits, *mix.share(kind, rows))
+        columns, free = _BITS.take(kind) * n + rows, _FREE.take(kind)
+        head = ids >> free & _MASK.take(kind) if encoding else lower.find(coder.value(head_bits), columns)
+        coder.cut(head_bits, *lower.share(head, columns))
+        most, bits = (1 << free) - 1, free.view(_U)
+        tail = ids & most if encoding else np.minimum(coder.value(bits), most.view(_U)).view(np.int64)
+        coder.cut(bits, tail.view(_U))
+        coder.widen()
+        if not encoding:
+            ids = table[t] = np.where(kind > 1, _LEAD.take(kind) + (head << free) + tail, np.where(kind == 0, two, one)) & 0xFFFF
+        first[slot] = second[deeper] = ids
+        last, older = ids, last
 
 
 def encode_blocks(ids: np.ndarray) -> list[tuple[int, int, bytes]]:
@@ -163,30 +174,23 @@ def encode_blocks(ids: np.ndarray) -> list[tuple[int, int, bytes]]:
     n = -(-len(ids) // BLOCK)
     if not n:
         return []
-    sizes = np.full(n, BLOCK)
-    sizes[-1] = len(ids) - BLOCK * (n - 1)
     table = np.zeros((n, BLOCK), np.int64)
     table.ravel()[:len(ids)] = ids
-    model, coder = _Model(n), _Encoder(n)
-    for t in range(sizes.max()):
-        _code_all(model, np.flatnonzero(sizes > t), coder, table[:, t])
-        model.learn(table[:, t])
-    return [(int(k), zlib.crc32(row[:k].astype("<u4").tobytes()), code)
-            for k, row, code in zip(sizes, table, coder.finish(n), strict=True)]
+    steps = min(len(ids), BLOCK)
+    coder = _Encoder(n, steps)
+    _pass(coder, np.ascontiguousarray(table.T[:steps]))
+    sizes = [BLOCK] * (n - 1) + [len(ids) - BLOCK * (n - 1)]
+    return [(k, zlib.crc32(row[:k].astype("<u4").tobytes()), code) for k, row, code in zip(sizes, table, coder.finish(), strict=True)]
 
 
 def decode_blocks(blocks: list[tuple[int, int, bytes]]) -> np.ndarray:
     """The ids of blocks, in order. Raises ValueError if a block's checksum differs."""
     if not blocks:
         return np.zeros(0, np.uint16)
-    sizes = np.array([n for n, _, _ in blocks])
-    table = np.zeros((len(blocks), sizes.max()), np.int64)
-    model, coder = _Model(len(blocks)), _Decoder([code for _, _, code in blocks])
-    for t in range(sizes.max()):
-        rows = np.flatnonzero(sizes > t)
-        table[rows, t] = _code_all(model, rows, coder, None)
-        model.learn(table[:, t])
-    for i, (n, check, _) in enumerate(blocks):
-        if zlib.crc32(table[i, :n].astype("<u4").tobytes()) != check:
+    table = np.zeros((max(n for n, _, _ in blocks), len(blocks)), np.int64)
+    _pass(_Decoder([code for _, _, code in blocks]), table)
+    found = [row[:n] for row, (n, _, _) in zip(np.ascontiguousarray(table.T), blocks, strict=True)]
+    for i, (ids, (_, check, _)) in enumerate(zip(found, blocks, strict=True)):
+        if zlib.crc32(ids.astype("<u4").tobytes()) != check:
             raise ValueError(f"block {i} of {len(blocks)} is damaged")
-    return np.concatenate([row[:n] for row, n in zip(table, sizes, strict=True)]).astype(np.uint16)
+    return np.concatenate(found).astype(np.uint16)

@@ -26,9 +26,14 @@ def saved(spark: SparkSession, df: DataFrame, kind: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def in_key_order(df: DataFrame, *keys: str) -> DataFrame:
-    """Range-partition and sort, so partition numbers and rows follow the keys."""
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+def in_key_order(df: DataFrame, key: str, text: str) -> DataFrame:
+    """Range-partition and sort, so partition numbers and rows follow ``key``.
+
+    Rows of one key go by a hash of their text, so Spark samples no texts to find the
+    partitions' bounds, and a frequent key is split.
+    """
+    order = [F.col(key), F.xxhash64(text)]
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def following_part(parts: DataFrame) -> DataFrame:

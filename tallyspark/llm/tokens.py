@@ -10,10 +10,12 @@ from __future__ import annotations
 import os
 import zlib
 from functools import cache
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,43 +23,96 @@ from tokenizers import Tokenizer
 
 from tallyspark.llm.coder import BLOCK, decode_blocks, encode_blocks
 from tallyspark.llm.corpus import in_key_order, read_documents
-from tallyspark.llm.words import slices
+from tallyspark.llm.words import gap_bytes, slices, span_hashes, text_bytes
 from tallyspark.session import fresh_dir
 
 END_ID = 2
-#: Blocks coded in step; more use the processor better and take more memory.
+#: Most blocks coded in step; more use the processor better and take more memory.
 TOGETHER = 1024
-#: How byte-level BPE cuts a text before merging; cuts never depend on other words.
-_CUT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_CACHED, _CACHED_CHARS = 300_000, 64
+_GAPS = gap_bytes(" ", range(9, 14))
+_PLAIN = gap_bytes(range(48, 58), range(65, 91), range(97, 123))
+_MARKS = gap_bytes(range(33, 127)) & ~_PLAIN
+#: White space beyond ASCII, which byte-level BPE cuts like the other.
+_WIDE = "[\\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
+_CACHED = 500_000
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where to cut texts so that byte-level BPE encodes the pieces as it encodes the whole.
+
+    It cuts texts before merging, never inside a word, and gives a word the white-space
+    character before it. So a piece begins there, where white space begins, and where a mark
+    follows a letter or digit.
+    """
+    gap = np.append(_GAPS[data], False)
+    first = np.zeros(len(data) + 1, bool)
+    first[offsets] = True
+    before = np.append(True, gap[:-1])
+    cut = first | (gap & ~before) | (gap & ~np.append(gap[1:], True) & ~np.append(first[1:], True))
+    cut[1:-1] |= _PLAIN[data[:-1]] & _MARKS[data[1:]]
+    return np.flatnonzero(cut[:-1])
 
 
 class ByteEncoder:
-    """Ids of the tokenizers library; each distinct piece of text is encoded once."""
+    """Ids of the tokenizers library; each distinct piece of text is encoded once.
+
+    Pieces are told apart by 64-bit hashes.
+    """
 
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.pieces: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """Ids as 16-bit words, without an end id."""
-        if any(s in text for s in self.special):
-            return self._ids([text])[0]
-        pieces = _CUT.findall(text)
-        new = [p for p in set(pieces) if p not in self.pieces]
-        if len(self.pieces) + len(new) > _CACHED:
-            self.pieces.clear()
-            new = list(set(pieces))
-        self.pieces.update(zip(new, self._ids(new), strict=True))
-        out = b"".join(map(self.pieces.__getitem__, pieces))
-        for p in new:
-            if len(p) > _CACHED_CHARS:
-                del self.pieces[p]
-        return out
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, np.uint16).tobytes() for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        self.special = np.array(sorted(self.library.get_added_tokens_decoder()), np.int64)
+        self._forget()
+
+    def _forget(self) -> None:
+        # The first entry is the end id. A size of -1 marks pieces that hold a special token.
+        self.known, self.ids = {}, np.array([END_ID], np.uint16)
+        self.starts, self.sizes = np.zeros(1, np.int64), np.ones(1, np.int64)
+
+    def _learn(self, hashes: list[int], pieces: list[str]) -> None:
+        found = [x.ids for x in self.library.encode_batch_fast(pieces, add_special_tokens=False)]
+        self.known.update(zip(hashes, range(len(self.sizes), len(self.sizes) + len(found)), strict=True))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.uint16, int(sizes.sum()))
+        starts = np.cumsum(sizes) - sizes
+        # Every piece has an id.
+        sizes = np.where(np.logical_or.reduceat(np.isin(ids, self.special), starts), -1, sizes)
+        self.starts, self.sizes = np.append(self.starts, len(self.ids) + starts), np.append(self.sizes, sizes)
+        self.ids = np.append(self.ids, ids)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each with an end id, and how many each has."""
+        data, offsets = text_bytes(texts)
+        cuts = _pieces(data, offsets)
+        ends = np.append(cuts[1:], len(data))[:len(cuts)]
+        codes, hashes = pd.factorize(span_hashes(data, cuts, ends).view(np.int64))
+        if len(self.known) > _CACHED:
+            self._forget()
+        new = [i for i, key in enumerate(hashes.tolist()) if key not in self.known]
+        if new:
+            whole = data.tobytes()
+            at = np.empty(len(hashes), np.int64)
+            at[codes[::-1]] = np.arange(len(codes))[::-1]
+            self._learn(hashes[new].tolist(), [whole[a:b].decode() for a, b in zip(cuts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)])
+        entry = np.fromiter(map(self.known.__getitem__, hashes.tolist()), np.int64, len(hashes))[codes]
+        owned = np.searchsorted(cuts, offsets)
+        entry = np.insert(entry, owned[1:], 0)
+        owned = owned + np.arange(len(owned))
+        starts, sizes = self.starts[entry], self.sizes[entry]
+        counts = np.add.reduceat(np.maximum(sizes, 0), owned[:-1]) if len(texts) else np.zeros(0, np.int64)
+        odd = np.zeros(len(texts), bool)
+        odd[np.searchsorted(owned, np.flatnonzero(sizes < 0), "right") - 1] = True
+        odd |= pc.match_substring_regex(texts, _WIDE).fill_null(False).to_numpy(zero_copy_only=False)
+        sizes = np.maximum(sizes, 0)
+        ids = self.ids[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+        if odd.any():
+            parts = np.split(ids, np.cumsum(counts)[:-1])
+            for i in np.flatnonzero(odd).tolist():
+                whole = self.library.encode(texts[i].as_py(), add_special_tokens=False).ids
+                parts[i] = np.array([*whole, END_ID], np.uint16)
+                counts[i] = len(parts[i])
+            ids = np.concatenate(parts)
+        return ids, counts
 
 
 @cache
@@ -78,7 +133,8 @@ SCHEMA = "part int, place long, n_ids int, crc long, code binary, doc_ids array<
 def write_tokens(docs: DataFrame, tokenizer: str, path: str) -> None:
     """Write the ids of all texts to ``path``, in ascending ``doc_id`` order.
 
-    An end id follows each document; a NULL text has nothing else. A block's row also
+    An end id follows each document; a NULL text has nothing else. Rows that share an id
+    follow each other, in an order that their texts decide. A block's row also
     names the documents that end in it and where, counted in ids from the part's start.
     """
     def write(batches):
@@ -86,30 +142,30 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str) -> None:
 
         def blocks(ids: np.ndarray):
             nonlocal place, done, docs_, ends
-            rows = []
-            for n, crc, code in encode_blocks(ids):
-                done += n
-                k = int(np.searchsorted(ends, done, "right"))
-                rows.append((part, place, n, crc, code, docs_[:k], ends[:k]))
-                docs_, ends, place = docs_[k:], ends[k:], place + 1
-            return pa.RecordBatch.from_arrays(
-                [pa.array(v, t) for v, t in zip(zip(*rows, strict=True), _COLUMNS.values(), strict=True)], names=list(_COLUMNS))
-
-        end, total, held = np.uint16(END_ID).tobytes(), 0, 0
+            for first in range(0, len(ids), TOGETHER * BLOCK):
+                rows = []
+                for n, crc, code in encode_blocks(ids[first:first + TOGETHER * BLOCK]):
+                    done += n
+                    k = int(np.searchsorted(ends, done, "right"))
+                    rows.append((part, place, n, crc, code, docs_[:k], ends[:k]))
+                    docs_, ends, place = docs_[k:], ends[k:], place + 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(v, t) for v, t in zip(zip(*rows, strict=True), _COLUMNS.values(), strict=True)], names=list(_COLUMNS))
+
+        total, held = 0, 0
         for batch in slices(batches):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = encoder(tokenizer).encode(text or "") + end
-                waiting.append(ids)
-                held, total = held + len(ids) // 2, total + len(ids) // 2
-                docs_.append(doc_id)
-                ends.append(total)
+            ids, counts = encoder(tokenizer).encode(batch.column("text"))
+            waiting.append(ids)
+            docs_ += batch.column("doc_id").to_pylist()
+            ends += (total + np.cumsum(counts)).tolist()
+            held, total = held + len(ids), total + len(ids)
             if held >= TOGETHER * BLOCK:
-                ids = np.frombuffer(b"".join(waiting), np.uint16)
-                whole = len(ids) // BLOCK * BLOCK
-                yield blocks(ids[:whole])
-                waiting, held = [ids[whole:].tobytes()], len(ids) - whole
+                ids = np.concatenate(waiting)
+                whole = len(ids) // (TOGETHER * BLOCK) * TOGETHER * BLOCK
+                yield from blocks(ids[:whole])
+                waiting, held = [ids[whole:]], len(ids) - whole
         if held:
-            yield blocks(np.frombuffer(b"".join(waiting), np.uint16))
+            yield from blocks(np.concatenate(waiting))
 
     in_key_order(docs.select("doc_id", "text"), "doc_id", "text").mapInArrow(write, SCHEMA).write.parquet(path)
 

@@ -65,18 +65,29 @@ def gap_bytes(*gaps: str | range) -> np.ndarray:
     return found
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 of all texts, and where each begins, with the end of the last; a NULL text has none."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of byte spans; equal bytes give equal hashes."""
+    up, down = _Powers.upto(len(data) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[data] * up[:len(data)])])
+    return mixed_bits((sums[end] - sums[start]) * down[start])
+
+
 def split_words(texts: pa.Array, gaps: np.ndarray = _GAPS, lower: bool = False) -> Words:
     """Words of a string array; a NULL text has none.
 
     ``gaps`` marks the ASCII characters that end a word. ``lower`` lower-cases A to Z.
     """
-    texts = texts.cast(pa.large_string()).fill_null("")
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]
+    data, offsets = text_bytes(texts)
     if lower:
         data = _LOWER[data]
-    offsets = offsets - offsets[0]
     gap = gaps[data]
     # fresh[i]: byte i follows a gap or begins a text.
     fresh = np.ones(len(data) + 1, bool)
@@ -84,9 +95,7 @@ def split_words(texts: pa.Array, gaps: np.ndarray = _GAPS, lower: bool = False)
     fresh[offsets] = True
     start = np.flatnonzero(~gap & fresh[:-1])
     end = np.flatnonzero(~gap & (fresh[1:] | np.append(gap[1:], True)[:len(data)])) + 1
-    up, down = _Powers.upto(len(data) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[data] * up[:len(data)])])
-    return Words(data, np.searchsorted(start, offsets), start, end, mixed_bits((sums[end] - sums[start]) * down[start]))
+    return Words(data, np.searchsorted(start, offsets), start, end, span_hashes(data, start, end))
 
 
 def windows(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
