@@ -6,10 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tallyspark import schemas
 from tallyspark.operators import cohorts, distribution, payments as pay, ranking
 from tallyspark.session import fresh_dir
 from tallyspark.sources.sinks import write_results, write_table
-from tallyspark.sources.tables import read_payments
+from tallyspark.sources.tables import check_every_file, read_payments, table_path
 
 
 def _imps_debits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,22 +217,21 @@ def approx_cohort_active_users(spark: SparkSession, tables_dir: str) -> DataFram
     return cohorts.approx_cohort_active_users(read_payments(spark, tables_dir))
 
 
-def ingest_payments(spark: SparkSession, tables_dir: str, target: str) -> dict:
-    """Check the export's six-column layout, write it as the typed table, report it.
+def ingest_payments(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    """Write the export as the typed table ``<target>/payments``, and ``<target>/report`` beside it.
 
-    A wrong layout raises before anything is written.
+    The report holds the row count and the first and last booking date. One file with other
+    columns than the six fails the job before anything is written.
     """
-    txns = read_payments(spark, tables_dir)
-    write_table(txns, target)
-    written = spark.read.parquet(target)
-    profile = pay.dataset_profile(written).first()
-    return {"path": target, "row_count": profile["row_count"],
-            "first_date": profile["first_date"], "last_date": profile["last_date"]}
+    check_every_file(spark, table_path(tables_dir, "payments"), schemas.PAYMENTS)
+    write_table(read_payments(spark, tables_dir), f"{target}/payments")
+    written = spark.read.schema(schemas.PAYMENTS).parquet(f"{target}/payments")
+    write_table(pay.dataset_profile(written).select("row_count", "first_date", "last_date"), f"{target}/report")
+    return written
 
 
 def payments_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    report = ingest_payments(spark, tables_dir, fresh_dir(spark, "payments") + "/payments")
-    return spark.read.parquet(report["path"])
+    return ingest_payments(spark, tables_dir, fresh_dir(spark, "payments"))
 
 
 def analysis_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

@@ -8,12 +8,12 @@ a replayed batch or rerun finds its complete version and reuses it.
 
 from __future__ import annotations
 
-import re
 import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyspark.sources.stores import store_of
 from tallyspark.sources.tables import table_path
 
 
@@ -44,27 +44,9 @@ def write_results(tables: dict[str, DataFrame], target: str) -> DataFrame:
     return spark.createDataFrame(index, "analysis string, path string, rows bigint")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def resolved_uri(spark: SparkSession, path: str, make: bool = False) -> str:
-    """An existing ``path`` as a URI of the store that holds it, for readers and writers outside the JVM.
-
-    With ``make``, a missing folder is made.
-    """
-    fs, hpath, _ = _fs(spark, path)
-    if make:
-        fs.mkdirs(hpath)
-    uri = fs.resolvePath(hpath).toUri().toString()
-    return re.sub("^file:/(?!/)", "file:///", uri)
-
-
 def _complete_attempts(spark: SparkSession, folder: str) -> list[str]:
     """Attempt sub-folders of ``folder`` whose write finished, in name order."""
-    fs, hfolder, jvm = _fs(spark, folder)
+    fs, hfolder, jvm = store_of(spark, folder)
     if not fs.exists(hfolder):
         return []
     done = [st.getPath() for st in fs.listStatus(hfolder)
@@ -74,7 +56,7 @@ def _complete_attempts(spark: SparkSession, folder: str) -> list[str]:
 
 def children(spark: SparkSession, root: str, prefix: str) -> list[str]:
     """Names of the folders right below ``root`` that start with ``prefix``, sorted."""
-    fs, hroot, _ = _fs(spark, root)
+    fs, hroot, _ = store_of(spark, root)
     if not fs.exists(hroot):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hroot)

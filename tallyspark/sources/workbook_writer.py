@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, functions as F
 
-from tallyspark.sources.sinks import resolved_uri
+from tallyspark.sources.stores import resolved_uri
 from tallyspark.sources.tables import LayoutError
 
 _HEAD = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tallyspark import schemas
+from tallyspark.sources.stores import resolved_uri
 from tallyspark.sources.tables import LayoutError
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -39,7 +40,8 @@ _DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _LITERAL = re.compile(r'"[^"]*"|\\.|_.|\*.|\[[^\]]*\]')
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 #: What opening and parsing raise for a file that is no whole workbook.
-BROKEN = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, KeyError, IndexError, ValueError, NotImplementedError)
+BROKEN = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, KeyError, IndexError, ValueError, ArithmeticError,
+          NotImplementedError)
 _ROWS_AT_ONCE = 5000
 DECODED = "source_file string, row_number bigint, cells array<string>, error string"
 
@@ -135,7 +137,10 @@ class Workbook:
             return stored
         style = int(cell.get("s", "0"))
         if style < len(self.dates) and self.dates[style]:
-            return date_text(float(stored), self.since_1904)
+            try:
+                return date_text(float(stored), self.since_1904)
+            except OverflowError:  # beyond the calendar: no date, whatever its format says
+                pass
         return number_text(stored, self.every_digit)
 
     def _rows(self) -> Iterator[tuple[int, dict[int, str | None]]]:
@@ -205,9 +210,7 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 def workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """The workbooks below the folder ``path``: ``source_file`` relative to it, and ``content``."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    root = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+    root = resolved_uri(spark, path, follow=False)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(path))
     inside = F.element_at(F.split("path", re.escape(root.rstrip("/") + "/"), 2), -1)

@@ -2,6 +2,8 @@ import datetime
 import os
 from decimal import Decimal
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,5 +152,26 @@ def test_ingest_rejects_another_layout(spark, scratch):
     with pytest.raises(LayoutError):
         plans.ingest_payments(spark, bad_dir, target)
     assert not os.path.exists(target)
+    path = os.path.join(data_root(), "sf0.01", "payments.parquet")
     good = plans.ingest_payments(spark, os.path.join(data_root(), "sf0.01"), os.path.join(scratch, "ok"))
-    assert good["row_count"] == spark.read.parquet(os.path.join(data_root(), "sf0.01", "payments.parquet")).count()
+    assert good.count() == spark.read.parquet(path).count()
+    report = spark.read.parquet(os.path.join(scratch, "ok", "report")).first()
+    expected = duckdb.sql(f"SELECT count(*), min(txn_time)::date, max(txn_time)::date FROM '{path}'").fetchall()[0]
+    assert tuple(report) == expected
+
+
+@pytest.mark.parametrize("change", ["narration", "order", "type"])
+def test_one_file_of_another_layout_fails_the_ingest(spark, scratch, change):
+    from tallyspark.sources.tables import LayoutError
+    folder, target = os.path.join(scratch, "tables", "payments.parquet"), os.path.join(scratch, "typed")
+    spark.read.parquet(os.path.join(data_root(), "sf0.001", "payments.parquet")).repartition(6).write.parquet(folder)
+    file = sorted(name for name in os.listdir(folder) if name.endswith(".parquet"))[3]
+    table = pq.read_table(os.path.join(folder, file), partitioning=None)
+    # Made-up faults: a column is missing, two are swapped, ids are short numbers.
+    table = {"narration": lambda: table.drop_columns(["narration"]), "order": lambda: table.select([1, 0, 2, 3, 4, 5]),
+             "type": lambda: table.set_column(5, "txn_id", table["txn_id"].cast("int32", safe=False))}[change]()
+    os.rename(os.path.join(folder, file), os.path.join(scratch, "aside"))
+    pq.write_table(table, os.path.join(folder, "part-late.parquet"))
+    with pytest.raises(LayoutError, match="part-late"):
+        plans.ingest_payments(spark, os.path.join(scratch, "tables"), target)
+    assert not os.path.exists(target)

@@ -1,5 +1,7 @@
 import datetime
+import io
 import os
+import zipfile
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -78,6 +80,7 @@ def _workbook_bytes(scratch, name, *args, **kwargs):
         return f.read()
 
 
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 FILES = "source_file string, content binary"
 
 
@@ -103,6 +106,26 @@ def test_broken_sheets_are_reported_and_the_rest_read(spark, scratch):
     assert sorted(rows) == [2, 3, 4] and rows[2] == [None] * 11
 
 
+def test_one_bad_cell_stops_no_other_file(spark, scratch):
+    # Made-up sheets: a number far beyond the calendar in a date cell, and one that is no number.
+    sheet = lambda cell: _workbook_bytes(scratch, "x.xlsx", [("Tasks", [(1, list("ab")), (2, ["text", cell])])])
+    styles = f'<styleSheet xmlns="{MAIN}"><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>'
+    def dated(data, number):
+        out = io.BytesIO()
+        with zipfile.ZipFile(io.BytesIO(data)) as old, zipfile.ZipFile(out, "w") as new:
+            for name in old.namelist():
+                new.writestr(name, old.read(name).replace(b'<c r="B2"><v>7</v>', f'<c r="B2" s="1"><v>{number}</v>'.encode()))
+            new.writestr("xl/styles.xml", styles)
+        return out.getvalue()
+
+    whole = sheet(7)
+    rows = {"good": whole, "date": dated(whole, "45292"), "far": dated(whole, "12345678901"), "farther": dated(whole, "1e300"), "last": whole}
+    files = spark.createDataFrame([*rows.items(), ("wrong", dated(whole, "4.5.2")), ("odd", dated(whole, "--"))], FILES)
+    found = {r["source_file"]: r["cells"][1] for r in decode_task_sheets(files, f"{scratch}/out").collect()}
+    assert found == {"good": "7", "date": "2024-01-01 00:00:00", "far": "12345678901", "farther": "1" + "0" * 300, "last": "7"}
+    assert {r["source_file"] for r in spark.read.parquet(f"{scratch}/out/unreadable").collect()} == {"wrong", "odd"}
+
+
 def test_payment_exports_keep_long_ids_and_fail_as_a_whole(spark, scratch):
     head = (1, list("abcdef"))
     # Made-up lines: a 17-digit reference as text, a blank row and a repeated line.
