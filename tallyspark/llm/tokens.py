@@ -8,6 +8,7 @@ Blocks decode by themselves. An index beside them has one row per document.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from functools import cache
 from itertools import chain
@@ -61,11 +62,13 @@ class ByteEncoder:
 
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
-        self.special = np.array(sorted(self.library.get_added_tokens_decoder()), np.int64)
+        special = (re.escape(token.content) for token in self.library.get_added_tokens_decoder().values())
+        #: Texts that can't be cut this way: with special tokens or white space beyond ASCII.
+        self.whole = "|".join([_WIDE, *special])
         self._forget()
 
     def _forget(self) -> None:
-        # The first entry is the end id. A size of -1 marks pieces that hold a special token.
+        # The first entry is the end id.
         self.known, self.ids = {}, np.array([END_ID], np.uint16)
         self.starts, self.sizes = np.zeros(1, np.int64), np.ones(1, np.int64)
 
@@ -74,10 +77,8 @@ class ByteEncoder:
         self.known.update(zip(hashes, range(len(self.sizes), len(self.sizes) + len(found)), strict=True))
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter(chain.from_iterable(found), np.uint16, int(sizes.sum()))
-        starts = np.cumsum(sizes) - sizes
-        # Every piece has an id.
-        sizes = np.where(np.logical_or.reduceat(np.isin(ids, self.special), starts), -1, sizes)
-        self.starts, self.sizes = np.append(self.starts, len(self.ids) + starts), np.append(self.sizes, sizes)
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.append(self.sizes, sizes)
         self.ids = np.append(self.ids, ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,11 +100,8 @@ class ByteEncoder:
         entry = np.insert(entry, owned[1:], 0)
         owned = owned + np.arange(len(owned))
         starts, sizes = self.starts[entry], self.sizes[entry]
-        counts = np.add.reduceat(np.maximum(sizes, 0), owned[:-1]) if len(texts) else np.zeros(0, np.int64)
-        odd = np.zeros(len(texts), bool)
-        odd[np.searchsorted(owned, np.flatnonzero(sizes < 0), "right") - 1] = True
-        odd |= pc.match_substring_regex(texts, _WIDE).fill_null(False).to_numpy(zero_copy_only=False)
-        sizes = np.maximum(sizes, 0)
+        counts = np.add.reduceat(sizes, owned[:-1]) if len(texts) else np.zeros(0, np.int64)
+        odd = pc.match_substring_regex(texts, self.whole).fill_null(False).to_numpy(zero_copy_only=False)
         ids = self.ids[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
         if odd.any():
             parts = np.split(ids, np.cumsum(counts)[:-1])
