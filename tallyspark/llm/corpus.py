@@ -26,6 +26,14 @@ def saved(spark: SparkSession, df: DataFrame, kind: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or one made from it that no column of ``df`` has."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def in_key_order(df: DataFrame, key: str, text: str) -> DataFrame:
     """Range-partition and sort, so partition numbers and rows follow ``key``.
 

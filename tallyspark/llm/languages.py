@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.corpus import read_documents
+from tallyspark.llm.corpus import free_name, read_documents
 from tallyspark.llm.words import mixed_bits, slices
 
 #: Labelled documents to learn from, about so many a language, chosen by a hash of the id.
@@ -50,7 +50,7 @@ def _slots(grams: np.ndarray, seed: np.uint64) -> np.ndarray:
 
 @dataclass
 class LanguageFilter:
-    """Masks by slot; bit ``i`` stands for ``languages[i]``. Up to 64 languages fit."""
+    """Rows of masks by slot; bit ``i`` of row ``k`` stands for ``languages[64 * k + i]``."""
 
     languages: list[str]
     masks: np.ndarray
@@ -58,15 +58,13 @@ class LanguageFilter:
     def judge(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and score of each text; the score is the share of n-grams it explains."""
         grams, starts = _grams(texts)
-        held = self.masks[_slots(grams, _SEEDS[0])]
-        for seed in _SEEDS[1:]:
-            held &= self.masks[_slots(grams, seed)]
+        held = np.bitwise_and.reduce([self.masks[:, _slots(grams, seed)] for seed in _SEEDS])
         counts = np.diff(np.append(starts, len(grams)))
         shares = np.empty((len(self.languages), len(texts)))
         for i in range(len(self.languages)):
-            bit = np.uint64(1) << np.uint64(i)
-            chance = np.mean((self.masks & bit) != 0) ** len(_SEEDS)
-            hits = np.add.reduceat(((held & bit) != 0).astype(np.int64), starts)
+            row, bit = i // 64, np.uint64(1) << np.uint64(i % 64)
+            chance = np.mean((self.masks[row] & bit) != 0) ** len(_SEEDS)
+            hits = np.add.reduceat(((held[row] & bit) != 0).astype(np.int64), starts)
             shares[i] = (hits / counts - chance) / max(1 - chance, 1e-9)
         best = shares.argmax(0)
         letters = pc.match_substring_regex(texts.fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
@@ -83,10 +81,8 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; a mask holds 64")
     if not languages:
-        return LanguageFilter([UNKNOWN], np.zeros(SLOTS, np.uint64))
+        return LanguageFilter([UNKNOWN], np.zeros((1, SLOTS), np.uint64))
     keep = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < keep[F.col("lang")] * 1_000_000)
 
@@ -103,40 +99,40 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter
     seen = seen.groupBy("lang", "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_SEEN).toPandas()
     rate = seen["n"] / seen.groupby("lang")["n"].transform("sum")
     own = seen[rate >= LEAST_SHARE * rate.groupby(seen["gram"]).transform("max")]
-    masks = np.zeros(SLOTS, np.uint64)
-    bits = np.uint64(1) << own["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(np.uint64)
+    masks = np.zeros((-(-len(languages) // 64), SLOTS), np.uint64)
+    place = own["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(np.int64)
     for seed in _SEEDS:
-        np.bitwise_or.at(masks, _slots(own["gram"].to_numpy(np.int64).astype(np.uint64), seed), bits)
+        np.bitwise_or.at(masks, (place // 64, _slots(own["gram"].to_numpy(np.int64).astype(np.uint64), seed)), np.uint64(1) << (place % 64).astype(np.uint64))
     return LanguageFilter(languages, masks)
 
 
-def with_language(docs: DataFrame, filter_: LanguageFilter) -> DataFrame:
-    """``docs`` with columns ``lang_pred`` and ``score``, judged by the whole text alone.
+def with_language(docs: DataFrame, filter_: LanguageFilter, name: str = "lang_pred", score_name: str = "score") -> DataFrame:
+    """``docs`` with columns ``lang_pred`` and ``score``, or other names, judged by the whole text alone.
 
     A text that is NULL or has no letter is ``und`` with score 0. Columns of these names
     are replaced.
     """
-    kept = docs.drop("lang_pred", "score")
+    kept = docs.drop(name, score_name)
     shared = docs.sparkSession.sparkContext.broadcast(filter_)
 
     def judge(batches):
         for batch in slices(batches):
             langs, score = shared.value.judge(batch.column("text"))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(langs, pa.string()), pa.array(score, pa.float64())],
-                                             names=[*batch.schema.names, "lang_pred", "score"])
+                                             names=[*batch.schema.names, name, score_name])
 
-    schema = kept.withColumns({"lang_pred": F.lit(None).cast("string"), "score": F.lit(None).cast("double")}).schema
+    schema = kept.withColumns({name: F.lit(None).cast("string"), score_name: F.lit(None).cast("double")}).schema
     return kept.mapInArrow(judge, schema)
 
 
 def known_languages(docs: DataFrame) -> DataFrame:
-    """Documents in a language that the corpus's own labels teach; the others go.
+    """Documents in a language that the corpus's own labels teach; the others go, NULL texts too.
 
-    A missing ``lang`` is filled in with the prediction.
+    A missing ``lang`` is filled in with the prediction; all other columns stay as they are.
     """
-    judged = with_language(docs, learn_languages(docs)).where(
-        (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
-    return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    name, score = free_name(docs, "lang_pred"), free_name(docs, "score")
+    judged = with_language(docs, learn_languages(docs), name, score).where((F.col(name) != UNKNOWN) & (F.col(score) >= LEAST_SCORE))
+    return judged.withColumn("lang", F.coalesce("lang", name)).select(docs.columns)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -1,9 +1,9 @@
 """Secret scans: fixed patterns plus sliding-window entropy, in DataFrame functions only.
 
 Fixed patterns find assigned credentials, access keys and long hexadecimal strings.
-Further candidates are long runs of token characters. A window slides over each run;
-character counts are updated for the character that enters and the one that leaves,
-which updates the window's Shannon entropy without counting anew. A run is reported if
+Further candidates are long runs of token characters. A window slides over each run; its
+Shannon entropy follows the counts of the character that enters and the one that leaves,
+without counting the others anew. A run is reported if
 some window reaches the threshold of the run's character class, unless the allow-list
 knows it.
 """
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.corpus import read_documents
+from tallyspark.llm.corpus import free_name, read_documents
 
 #: Kinds in output order. The assigned value is group 2.
 PATTERNS = {
@@ -27,6 +27,8 @@ PATTERNS = {
 ASSIGNED_CHARS = 6
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 WINDOW = 20
+#: Windows of a long run that are looked at together.
+CHUNK = 500
 #: Bits per character that a window must reach, by the characters of the whole run; the
 #: first class that fits counts. Of random strings as long as one window, 2 in 100 stay
 #: below the level of hexadecimal digits, of base32 and of letters of one case with digits.
@@ -69,34 +71,40 @@ def _matches(text: Column, pattern: str, keep, rank: int) -> Column:
     return F.when(F.size(parts) > 1, F.aggregate(parts, start, step, lambda s: s["found"])).otherwise(none)
 
 
-def _weight(count: Column) -> Column:
-    """``c * log2(c)``, the count's share in the entropy sum; 0 for 0."""
-    return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(0.0)
+def _chunk_entropy(run: Column, window: int) -> Column:
+    """``window_entropy`` of a short run."""
+    # What the entropy sum of c * log2(c) gains when a count rises to 1, 2 and so on.
+    weight = [c * math.log2(c) if c else 0.0 for c in range(window + 2)]
+    gain = F.array(*(F.lit(more - less) for less, more in zip(weight, weight[1:], strict=False)))
+
+    def step(state, i):
+        held = F.substring(run, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
+        count = lambda char: F.char_length(held) - F.char_length(F.replace(held, char, F.lit("")))
+        entered, left = F.substring(run, i, F.lit(1)), F.substring(run, i - window, F.lit(1))
+        total = state["total"] + F.get(gain, count(entered))
+        fewer = count(left) + F.when(entered == left, 1).otherwise(0)
+        total = F.when(i > window, total - F.get(gain, fewer - 1)).otherwise(total)
+        entropy = F.when(i >= window, math.log2(window) - total / window).otherwise(0.0)
+        return F.struct(total.alias("total"), F.greatest(state["best"], entropy).alias("best"))
+
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+    return F.aggregate(F.sequence(F.lit(1), F.char_length(run)), start, step, lambda s: s["best"])
+
+
+def _chunks(run: Column, window: int) -> Column:
+    """A run in chunks that overlap by a window, so that the cost grows with its length."""
+    starts = F.sequence(F.lit(1), F.greatest(F.char_length(run) - window + 1, F.lit(1)), F.lit(CHUNK))
+    return F.transform(starts, lambda at: F.substring(run, at, F.lit(CHUNK + window - 1)))
 
 
 def window_entropy(run: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits per character, of any window of an ASCII run.
 
-    Runs shorter than the window never fill one and give 0.
+    A step costs the same for any alphabet: the counts of the characters that enter and
+    leave come from the window itself. Runs shorter than the window never fill one and
+    give 0.
     """
-    code = lambda i: F.ascii(F.substring(run, i, F.lit(1)))
-    bump = lambda counts, at, by: F.transform(counts, lambda c, i: F.when(i == at, c + by).otherwise(c))
-
-    def step(state, i):
-        entered = code(i)
-        more = state["counts"][entered]
-        total = state["total"] + _weight(more + 1) - _weight(more)
-        counts = bump(state["counts"], entered, 1)
-        left = code(i - window)
-        fewer = counts[left]
-        slides = i > window
-        total = F.when(slides, total - _weight(fewer) + _weight(fewer - 1)).otherwise(total)
-        entropy = F.when(i >= window, math.log2(window) - total / window).otherwise(0.0)
-        return F.struct(F.when(slides, bump(counts, left, -1)).otherwise(counts).alias("counts"),
-                        total.alias("total"), F.greatest(state["best"], entropy).alias("best"))
-
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(run)), start, step, lambda s: s["best"])
+    return F.array_max(F.transform(_chunks(run, window), lambda chunk: _chunk_entropy(chunk, window)))
 
 
 def _random_looking(run: Column, allowed: Sequence[str]) -> Column:
@@ -106,7 +114,10 @@ def _random_looking(run: Column, allowed: Sequence[str]) -> Column:
     least = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES.items()):
         least = F.when(run.rlike(pattern), bits).otherwise(least)
-    return F.when(known | (F.char_length(run) < WINDOW), False).otherwise(window_entropy(run) >= least)
+    # The level is found once a run, and the first chunk that reaches it decides.
+    reached = F.transform(F.array(least), lambda level: F.exists(
+        _chunks(run, WINDOW), lambda chunk: _chunk_entropy(chunk, WINDOW) >= level))
+    return F.when(known | (F.char_length(run) < WINDOW), False).otherwise(reached[0])
 
 
 def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> tuple[Column, Column]:
@@ -124,22 +135,23 @@ def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> tuple[Column
     return fixed, more
 
 
-def with_secret_spans(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
-    """``docs`` with columns ``fixed_spans`` and ``secret_spans`` (all spans).
+def with_secret_spans(docs: DataFrame, allowed: Sequence[str] = ALLOWED, fixed_name: str = "fixed_spans",
+                      spans_name: str = "secret_spans") -> DataFrame:
+    """``docs`` with columns ``fixed_spans`` and ``secret_spans`` (all spans), or other names for them.
 
     Columns of these names are replaced. A NULL or empty text has no spans.
     """
     fixed, more = secret_spans(F.col("text"), allowed)
-    found = docs.withColumns({"fixed_spans": fixed, "secret_spans": more})
-    new = F.filter("secret_spans", lambda x: ~F.exists(
-        "fixed_spans", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
-    return found.withColumn("secret_spans", F.array_sort(F.concat("fixed_spans", new)))
+    found = docs.withColumns({fixed_name: fixed, spans_name: more})
+    new = F.filter(spans_name, lambda x: ~F.exists(
+        fixed_name, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
+    return found.withColumn(spans_name, F.array_sort(F.concat(fixed_name, new)))
 
 
 def redacted(docs: DataFrame, mark: str = "<secret>") -> DataFrame:
-    """``docs`` with every secret replaced by ``mark``; all rows and columns stay.
+    """``docs`` with every secret replaced by ``mark``; all rows and other columns stay as they are.
 
-    ``n_chars``, where present, follows the new text.
+    ``n_chars``, where present, follows the new text. A NULL text stays NULL.
     """
     def step(state, span):
         text = F.col("text")
@@ -151,12 +163,11 @@ def redacted(docs: DataFrame, mark: str = "<secret>") -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     rest = lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.char_length("text")))
-    found = with_secret_spans(docs)
-    clean = found.withColumn("text", F.when(F.size("secret_spans") > 0, F.aggregate("secret_spans", start, step, rest))
-                             .otherwise(F.col("text")))
+    spans = free_name(docs, "secret_spans")
+    found = with_secret_spans(docs, fixed_name=free_name(docs, "fixed_spans"), spans_name=spans)
+    clean = found.withColumn("text", F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size("secret_spans") > 0, F.char_length("text").cast("long"))
-                                 .otherwise(F.col("n_chars")))
+        clean = clean.withColumn("n_chars", F.when(F.size(spans) > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
     return clean.select(docs.columns)
 
 
