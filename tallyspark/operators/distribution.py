@@ -15,7 +15,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from tallyspark.operators.selection import exact_quantiles, grouped_quantiles
+from tallyspark.operators.selection import bounds_and_sketch, exact_quantiles, grouped_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -187,11 +187,11 @@ def box_plot_figures(values: DataFrame, col: str = "amount", whis: float = 1.5)
     On a decimal column the figures are exact decimals, so comparing an amount
     with a fence is exact; an amount equal to a fence is inside.
     """
-    s = values.agg(F.min(col).alias("lo"), F.max(col).alias("hi"),
-                   F.count(F.lit(1)).alias("m")).first()
-    if not s["m"]:
+    bounds = bounds_and_sketch(values, col)
+    least, greatest, m = bounds[:3]
+    if not m:
         return None
-    q = exact_quantiles(values, col, QUARTILES, bounds=(s["lo"], s["hi"], s["m"]))
+    q = exact_quantiles(values, col, QUARTILES, bounds)
     q1, med, q3 = (q[p] for p in QUARTILES)
     exact = isinstance(q1, Decimal)
     k = Decimal(repr(whis)) if exact else whis
@@ -202,7 +202,7 @@ def box_plot_figures(values: DataFrame, col: str = "amount", whis: float = 1.5)
     lw = q1 if w["lw"] is None else min(q1, w["lw"])
     uw = q3 if w["uw"] is None else max(q3, w["uw"])
     return {"q1": q1, "median": med, "q3": q3, "iqr": iqr, "lower_fence": lf, "upper_fence": uf,
-            "lower_whisker": lw, "upper_whisker": uw, "min": s["lo"], "max": s["hi"]}
+            "lower_whisker": lw, "upper_whisker": uw, "min": least, "max": greatest}
 
 
 BOX_PLOT_COLUMNS = ["q1", "median", "q3", "iqr", "lower_fence", "upper_fence",

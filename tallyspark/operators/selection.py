@@ -1,12 +1,13 @@
 """Exact order statistics of large columns without sorting them.
 
 ``percentile`` keeps every distinct value of a group in one aggregation buffer,
-and a global sort shuffles the whole column. Instead each target position k is
-found by narrowing a value window: one pass buckets the rows inside the window
-into equal-width buckets (partial-aggregated counts, minimum and maximum per
-bucket), the bucket that holds position k becomes the next window, and once a
-window holds few rows (or one distinct value) a last pass counts its distinct
-values exactly. Each pass is a scan plus an aggregate of at most
+and a global sort shuffles the whole column. Instead a mergeable quantile sketch
+brackets each target position k by two values, and one pass counts the rows below,
+inside and above each bracket. A bracket of few rows has its distinct values counted
+in that pass, which gives the value at k: two scans in all. Inside a wider one, rows
+fall into equal-width buckets (partial-aggregated counts, minimum and maximum per
+bucket), and the bucket that holds position k is the window of the next pass. The
+sketch only guides: a position outside its bracket is found in the passes that follow. Each pass is a scan plus an aggregate of at most
 windows x buckets rows; only one row per window reaches the driver. A value
 that holds a third of all rows is one bucket with one distinct value and is
 resolved at once.
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 BUCKETS = 1024
 EXACT_ROWS = 200_000   # a window this small is resolved by counting its distinct values
+#: Size parameter of the quantile sketch, and a rank error that it hardly ever exceeds.
+SKETCH_SIZE, SKETCH_ERROR = 8192, 0.001
 
 
 @dataclass
@@ -36,21 +39,47 @@ class _Window:
     rows: int         # values inside the window
     value: object = None
     done: bool = False
+    open: bool = False  # rows outside lo and hi are counted too, and ``rows`` is an estimate
+
+    @property
+    def shape(self) -> tuple:
+        """What targets of one window share; few rows or a single value are counted exactly."""
+        return self.lo, self.hi, self.rows <= EXACT_ROWS or self.lo == self.hi, self.open
+
+
+def bounds_and_sketch(df: DataFrame, value: str) -> tuple:
+    """Least and greatest value, number of rows, and a quantile sketch of ``value``, in one scan."""
+    return tuple(df.agg(F.min(value), F.max(value), F.count(F.lit(1)),
+                        F.kll_sketch_agg_double(F.col(value).cast("double"), F.lit(SKETCH_SIZE))).first())
+
+
+def _bracketed(spark: SparkSession, windows: list[_Window], n: int, sketch: bytes, vtype: T.DataType) -> None:
+    """Start each window at the values that the sketch finds a little below and above its position."""
+    todo = [w for w in windows if not w.done]
+    ranks = [min(1.0, max(0.0, w.k / n + side * SKETCH_ERROR)) for w in todo for side in (-1, 1)]
+    found = spark.range(1).select(F.kll_sketch_get_quantile_double(
+        F.lit(bytearray(sketch)), F.array(*map(F.lit, ranks))).cast(T.ArrayType(vtype))).first()[0]
+    for i, w in enumerate(todo):
+        w.lo, w.hi, w.open = found[2 * i], found[2 * i + 1], True
+        w.rows = int(2 * SKETCH_ERROR * n)
 
 
 def order_statistics(df: DataFrame, value: str, positions: Sequence[int], bounds: tuple | None = None) -> dict:
     """``{k: value}`` for 1-based ascending ``positions`` k of ``value``.
 
-    ``df`` holds the non-NULL values; ``bounds`` is (min, max, count) when the caller
-    already has them.
+    ``df`` holds the non-NULL values; ``bounds`` is (min, max, count), with the sketch of
+    ``bounds_and_sketch`` or without, when the caller already has them.
     """
     spark = df.sparkSession
     vtype = df.schema[value].dataType
-    lo, hi, n = bounds or df.agg(F.min(value), F.max(value), F.count(F.lit(1))).first()
+    lo, hi, n, *sketch = bounds or bounds_and_sketch(df, value)
     windows = [_Window(k, lo, hi, 0, n, lo if lo == hi else None, lo == hi)
                for k in sorted(set(positions)) if 1 <= k <= n]
+    if sketch and n > EXACT_ROWS and lo != hi:
+        _bracketed(spark, windows, n, sketch[0], vtype)
     wschema = T.StructType([T.StructField("_wid", T.IntegerType()), T.StructField("_lo", vtype),
-                            T.StructField("_hi", vtype), T.StructField("_exact", T.BooleanType())])
+                            T.StructField("_hi", vtype), T.StructField("_exact", T.BooleanType()),
+                            T.StructField("_open", T.BooleanType())])
     base = df.select(F.col(value).alias("_v"), F.lit(0).alias("_c"))
 
     # Every pass settles a window, narrows it or marks it for exact counting, so this ends.
@@ -58,25 +87,27 @@ def order_statistics(df: DataFrame, value: str, positions: Sequence[int], bounds
         # Targets inside the same value window share one histogram.
         shared: dict[tuple, int] = {}
         for w in todo:
-            shared.setdefault((w.lo, w.hi, w.rows <= EXACT_ROWS), len(shared))
-        wrows = [(wid, lo, hi, exact) for (lo, hi, exact), wid in shared.items()]
+            shared.setdefault(w.shape, len(shared))
+        wrows = [(wid, *shape) for shape, wid in shared.items()]
         wdf = spark.createDataFrame(wrows, wschema).withColumn("_c", F.lit(0))
         inside = (base.join(F.broadcast(wdf), "_c")
-                  .filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))))
+                  .filter(F.col("_open") | (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))))
+        side = F.when(F.col("_v") < F.col("_lo"), -1).when(F.col("_v") > F.col("_hi"), 1).otherwise(0)
+        inside = inside.withColumn("_side", side)
         span = F.col("_hi").cast("double") - F.col("_lo").cast("double")
         frac = (F.col("_v").cast("double") - F.col("_lo").cast("double")) / span
-        bucket = F.when(F.col("_exact"), F.lit(None)).otherwise(
+        bucket = F.when(F.col("_exact") | (F.col("_side") != 0), F.lit(None)).otherwise(
             F.least(F.lit(BUCKETS - 1), F.floor(frac * BUCKETS)).cast("long"))
         # In exact mode the value itself is the bucket: min = max = the value.
-        hist = (inside.groupBy("_wid", bucket.alias("_b"),
-                               F.when(F.col("_exact"), F.col("_v")).alias("_ev"))
+        hist = (inside.groupBy("_wid", "_side", bucket.alias("_b"),
+                               F.when(F.col("_exact") & (F.col("_side") == 0), F.col("_v")).alias("_ev"))
                 .agg(F.count(F.lit(1)).alias("_cnt"), F.min("_v").alias("_bmin"),
                      F.max("_v").alias("_bmax")))
         order = Window.partitionBy("_wid").orderBy("_bmin")
         hist = hist.withColumn(
             "_before", F.coalesce(F.sum("_cnt").over(order.rowsBetween(Window.unboundedPreceding, -1)),
                                   F.lit(0)))
-        wanted = [(i, shared[(w.lo, w.hi, w.rows <= EXACT_ROWS)], w.k - w.below)
+        wanted = [(i, shared[w.shape], w.k - w.below)
                   for i, w in enumerate(windows) if not w.done]
         targets = spark.createDataFrame(wanted, "_tid int, _wid int, _rel long")
         chosen = (hist.join(F.broadcast(targets), "_wid")
@@ -88,10 +119,10 @@ def order_statistics(df: DataFrame, value: str, positions: Sequence[int], bounds
             lo, hi, rows, below = r["_bmin"], r["_bmax"], r["_cnt"], w.below + r["_before"]
             if lo == hi:
                 w.value, w.done = lo, True
-            elif (lo, hi, rows) == (w.lo, w.hi, w.rows):
+            elif not w.open and (lo, hi, rows) == (w.lo, w.hi, w.rows):
                 w.rows = 0  # no progress in floating point: count distinct values next
             else:
-                w.lo, w.hi, w.rows, w.below = lo, hi, rows, below
+                w.lo, w.hi, w.rows, w.below, w.open = lo, hi, rows, below, False
     return {w.k: w.value for w in windows}
 
 
@@ -121,7 +152,7 @@ def interpolate(stats: dict, m: int, p: float):
 
 def exact_quantiles(df: DataFrame, value: str, ps: Sequence[float], bounds: tuple | None = None) -> dict:
     """``{p: quantile}`` by linear interpolation; ``bounds`` as for ``order_statistics``."""
-    bounds = bounds or tuple(df.agg(F.min(value), F.max(value), F.count(F.lit(1))).first())
+    bounds = bounds or bounds_and_sketch(df, value)
     positions = [k for p in ps for k in interpolation_positions(bounds[2], p)[:2]]
     stats = order_statistics(df, value, positions, bounds)
     return {p: interpolate(stats, bounds[2], p) for p in ps}

@@ -36,6 +36,20 @@ def test_order_statistics_with_hot_value(spark, monkeypatch, buckets, exact):
         assert float(q[p]) == pytest.approx(brute_quantile(vals, p), abs=1e-9)
 
 
+def test_two_scans_find_quartiles_beside_a_hot_value(spark, monkeypatch):
+    monkeypatch.setattr(selection, "EXACT_ROWS", 2000)
+    # A third of the rows hold one value, the others are spread out.
+    df = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, 500).otherwise(F.pmod(F.xxhash64("id"), F.lit(10**8)) / 100)
+                                     .cast("decimal(18,2)").alias("x"))
+    passes, join = [], type(df).join
+    monkeypatch.setattr(type(df), "join", lambda self, *a, **k: passes.append("_lo" in a[0].columns) or join(self, *a, **k))
+    found = selection.exact_quantiles(df, "x", (0.25, 0.5, 0.75))
+    assert sum(passes) == 1  # one pass after the sketch
+    ordered = sorted(r["x"] for r in df.collect())
+    for p, q in found.items():
+        assert float(q) == pytest.approx(brute_quantile(ordered, p), abs=1e-9)
+
+
 def test_grouped_quantiles_with_null_group(spark):
     rng = random.Random(3)
     rows = [(rng.choice(["a", "b", None]), float(rng.randint(0, 50))) for _ in range(600)]
