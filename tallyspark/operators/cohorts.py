@@ -130,6 +130,27 @@ def cohort_sizes(txns: DataFrame) -> DataFrame:
     return user_cohorts(txns).groupBy("cohort_month").agg(F.count(F.lit(1)).alias("users"))
 
 
+def monthly_account_sketches(txns: DataFrame) -> DataFrame:
+    """Per month, a mergeable sketch of the accounts with a debit line, 16 KB at most.
+
+    Its standard error is about 0.8 percent.
+    """
+    return debit_lines(txns).groupBy("txn_month").agg(F.hll_sketch_agg("user_id", 14).alias("accounts"))
+
+
+def merged_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch a month; an account that is in several of them counts once."""
+    return sketches.groupBy("txn_month").agg(F.hll_union_agg("accounts").alias("accounts"))
+
+
+def trailing_active_accounts(sketches: DataFrame, months: int = 12) -> DataFrame:
+    """Approximate number of accounts active in the ``months`` up to each month that has lines."""
+    counted_in = F.explode(F.sequence("txn_month", F.add_months("txn_month", months - 1), F.expr("INTERVAL 1 MONTH")))
+    spread = sketches.select(counted_in.alias("txn_month"), "accounts").join(sketches.select("txn_month"), "txn_month", "left_semi")
+    return merged_sketches(spread).select(
+        "txn_month", F.hll_sketch_estimate("accounts").cast("double").alias("users_estimate"))
+
+
 def cohort_matrix(txns: DataFrame, months: list[date] | None = None) -> DataFrame:
     """Wide form: one row per cohort, one ``yyyy-MM`` column per observed month.
 

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallyspark import schemas
-from tallyspark.operators import cohorts, distribution, payments as pay, ranking
+from tallyspark.operators import bookings, cohorts, distribution, movements, payments as pay, ranking
 from tallyspark.session import fresh_dir
 from tallyspark.sources.sinks import write_results, write_table
-from tallyspark.sources.tables import check_every_file, read_payments, table_path
+from tallyspark.sources.tables import check_every_file, read_payment_exports, read_payments, table_path
 
 
 def _imps_debits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,6 +103,18 @@ def user_percent_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select("user_id", "net_amount", "pct_rank", "decile")
 
 
+def top_tenth_movements(spark: SparkSession, tables_dir: str, threshold: float = 0.90) -> DataFrame:
+    return movements.top_share_movements(read_payments(spark, tables_dir), threshold)
+
+
+def backdated_payment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bookings.backdated_payment_lines(read_payments(spark, tables_dir), read_payment_exports(spark, tables_dir))
+
+
+def restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bookings.restated_months(read_payments(spark, tables_dir), read_payment_exports(spark, tables_dir))
+
+
 def approx_top_percentile_threshold(spark: SparkSession, tables_dir: str, p: float = 0.9,
                                     eps: float = 0.001) -> DataFrame:
     """Approximate p-quantile of account nets and the exact count reaching it."""

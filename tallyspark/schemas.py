@@ -15,6 +15,13 @@ PAYMENTS = T.StructType([
     T.StructField("txn_id", T.LongType()),
 ])
 
+PAYMENT_EXPORTS = T.StructType([
+    T.StructField("export_id", T.LongType()),
+    T.StructField("exported_at", T.TimestampNTZType()),
+    T.StructField("first_txn_id", T.LongType()),
+    T.StructField("last_txn_id", T.LongType()),
+])
+
 SHEET_ROWS = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("row_number", T.LongType()),

@@ -1,4 +1,4 @@
-"""Readers of the four input tables, each checked against its fixed layout.
+"""Readers of the input tables, each checked against its fixed layout.
 
 Tables are addressed by a folder that holds ``<name>.parquet``; the reader
 declares the schema, so no inference pass runs, and Catalyst pushes filters and
@@ -73,6 +73,10 @@ def read_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_checked(spark, table_path(tables_dir, "payments"), schemas.PAYMENTS)
 
 
+def read_payment_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_checked(spark, table_path(tables_dir, "payment_exports"), schemas.PAYMENT_EXPORTS)
+
+
 def read_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_checked(spark, table_path(tables_dir, "return_sheet_rows"), schemas.SHEET_ROWS)
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tallyspark import schemas
 from tallyspark.functions.dates import month_start
 from tallyspark.operators import payments as pay
-from tallyspark.operators.cohorts import account_months, cohort_active_users
+from tallyspark.operators.cohorts import (account_months, cohort_active_users, merged_sketches, monthly_account_sketches,
+                                          trailing_active_accounts)
 from tallyspark.session import fresh_dir
 from tallyspark.sources.keyed import KeyedTable
 from tallyspark.sources.sinks import latest_version, read_latest, write_snapshot
@@ -130,6 +131,20 @@ def run_cohort_active_users(spark: SparkSession, lines: DataFrame, out: str, che
     run_available(account_months(lines), "update", sink, checkpoint)
 
 
+def run_account_sketches(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> None:
+    """A sketch of the active accounts per month; each batch merges its own into those kept.
+
+    Merging is idempotent, so repeated lines and replayed batches change nothing, and a
+    back-dated line joins its own month without any earlier line being read again.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        sketches = monthly_account_sketches(batch)
+        kept = read_latest(spark, out, before=batch_id + 1)
+        write_snapshot(sketches if kept is None else merged_sketches(sketches.unionByName(kept)), out, batch_id + 1)
+
+    run_available(lines, "append", sink, checkpoint, cache=False)
+
+
 def stream_job(spark: SparkSession, job, source: str, work: str, result: str = "",
                max_files: int | None = None) -> DataFrame | None:
     """Run (or resume) ``job`` over the payment files at ``source`` in ``work``.
@@ -168,3 +183,15 @@ def streaming_monthly_net_flow(spark: SparkSession, tables_dir: str) -> DataFram
 
 def streaming_cohort_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir, "stream-cohorts", run_cohort_active_users, cohort_active_users, "cells")
+
+
+def trailing_year_job(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
+    """Take in the payment files that are new at ``source``; active accounts of each trailing year."""
+    sketches = stream_job(spark, run_account_sketches, source, work, max_files=max_files)
+    if sketches is None:
+        sketches = monthly_account_sketches(spark.createDataFrame([], schemas.PAYMENTS))
+    return trailing_active_accounts(sketches)
+
+
+def trailing_year_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trailing_year_job(spark, table_path(tables_dir, "payments"), fresh_dir(spark, "trailing-year"))

@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ["payments", "return_sheet_rows", "return_attempts", "login_failures"]
+TABLES = ["payments", "payment_exports", "return_sheet_rows", "return_attempts", "login_failures"]
 
 
 def duck(folder):

@@ -17,7 +17,7 @@ FILES = "source_file string, content binary"
 
 
 def _tables(spark, root, rows):
-    for name, schema in (("payments", schemas.PAYMENTS), ("return_sheet_rows", schemas.SHEET_ROWS),
+    for name, schema in (("payments", schemas.PAYMENTS), ("payment_exports", schemas.PAYMENT_EXPORTS), ("return_sheet_rows", schemas.SHEET_ROWS),
                          ("return_attempts", schemas.ATTEMPTS), ("login_failures", schemas.LOGIN_FAILURES),
                          ("task_workbooks", FILES), ("payment_workbooks", FILES)):
         spark.createDataFrame(rows.get(name, []), schema).coalesce(1).write.parquet(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark import schemas
-from tallyspark.operators import cohorts, distribution, payments as pay, ranking
+from tallyspark.operators import bookings, cohorts, distribution, movements, payments as pay, ranking
 from tallyspark.plans import payments as plans
 from tests.conftest import data_root
 from tests.duckcheck import assert_same
@@ -45,6 +45,9 @@ CASES = [
     ("cohort_retention_rates", cohorts.COHORT_RETENTION_RATES_SQL),
     ("user_monthly_debit_totals", cohorts.USER_MONTHLY_DEBIT_TOTALS_SQL),
     ("cohort_axes", cohorts.COHORT_AXES_SQL),
+    ("backdated_payment_lines", bookings.BACKDATED_PAYMENT_LINES_SQL),
+    ("restated_months", bookings.RESTATED_MONTHS_SQL),
+    ("top_tenth_movements", movements.TOP_TENTH_MOVEMENTS_SQL),
 ]
 
 
