@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from tallyspark.operators import outcomes as oc, tasks as tk, writeback as wb
+from tallyspark.operators import outcomes as oc, retries, tasks as tk, writeback as wb
 from tallyspark.schemas import OUTCOME_COLUMNS, OUTCOMES, TASK_KEY, TASKS, TYPED_TASKS
 from tallyspark.session import fresh_dir
 from tallyspark.sources.sinks import (complete_versions, read_latest, read_parts, version_path,
@@ -128,6 +128,13 @@ def first_order_id(tasks: DataFrame) -> str:
     return "" if row is None else row["order_id"]
 
 
+def orders_found_elsewhere(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that a run reports as not found although another page of the sheet shows them."""
+    attempts = read_attempts(spark, tables_dir)
+    return retries.orders_found_elsewhere(
+        oc.decide(_tasks(spark, tables_dir), attempts, read_login_failures(spark, tables_dir)), attempts)
+
+
 def awaiting_attempt_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending tasks marked for an attempt that have no usable capture yet.
 
