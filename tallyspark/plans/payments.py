@@ -20,7 +20,11 @@ def _imps_debits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seventh_highest_imps_debit(spark: SparkSession, tables_dir: str, n: int = 7) -> DataFrame:
-    rows = ranking.nth_highest(_imps_debits(spark, tables_dir), "amount", n)
+    return _nth_highest_debit(_imps_debits(spark, tables_dir), n)
+
+
+def _nth_highest_debit(debits: DataFrame, n: int = 7) -> DataFrame:
+    rows = ranking.nth_highest(debits, "amount", n)
     return rows.select("amount", "user_id", "txn_time", "txn_id", F.col("rnk").cast("int"))
 
 
@@ -29,7 +33,11 @@ def imps_debit_at_position(spark: SparkSession, tables_dir: str, n: int = 7) ->
 
 
 def top_imps_debits(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    rows = ranking.top_ranked(_imps_debits(spark, tables_dir), "amount", k)
+    return _top_debits(_imps_debits(spark, tables_dir), k)
+
+
+def _top_debits(debits: DataFrame, k: int = 10) -> DataFrame:
+    rows = ranking.top_ranked(debits, "amount", k)
     return rows.select(F.col("rnk").cast("int"), "amount", "user_id", "txn_time", "txn_id")
 
 
@@ -249,29 +257,38 @@ def payments_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def analysis_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The result tables of the five payment analyses.
 
-    Inputs that several tables share are computed once: the account totals
-    (checkpointed), the cohort cells and the box-plot figures.
+    The payments are read four times: for the totals of each account, for the cohort cells,
+    for the figures of each rail, and for a table of the credits and IMPS debits, from which
+    the ranking of debits and the distribution of credits are computed.
     """
     txns = read_payments(spark, tables_dir)
     totals = pay.user_net_amounts(txns).checkpoint(eager=True)
-    loads = pay.load_amounts(txns).select("txn_id", "user_id", "txn_time", "amount")
+    cells = cohorts.cohort_active_users(txns).checkpoint(eager=True)
+    rails = pay.category_summary(txns).checkpoint(eager=True)
+    imps_debit = (F.col("txn_type") == pay.DEBIT) & (F.col("narration") == "IMPS")
+    chosen = txns.where(imps_debit | (F.col("txn_type") == pay.CREDIT)).select("txn_type", "amount", "user_id", "txn_time", "txn_id")
+    place = fresh_dir(spark, "report-lines")
+    chosen.write.partitionBy("txn_type").parquet(place)
+    chosen = spark.read.schema(chosen.schema).parquet(place)
+    debits, credits = (chosen.where(F.col("txn_type") == kind).drop("txn_type") for kind in (pay.DEBIT, pay.CREDIT))
+    loads = credits.where("amount IS NOT NULL")
     amounts = loads.select("amount")
     figures = distribution.box_plot_figures(amounts)
-    cells = cohorts.cohort_active_users(txns).checkpoint(eager=True)
-    credits = pay.filter_transactions(txns, txn_type=pay.CREDIT).select("amount")
     return {
-        "seventh_highest_imps_debit": seventh_highest_imps_debit(spark, tables_dir),
-        "imps_debit_at_position": imps_debit_at_position(spark, tables_dir),
-        "top_imps_debits": top_imps_debits(spark, tables_dir),
-        "category_counts": pay.category_counts(txns),
-        "category_summary": pay.category_summary(txns),
-        "load_amount_summary": distribution.amount_summary(credits),
+        "seventh_highest_imps_debit": _nth_highest_debit(debits),
+        "imps_debit_at_position": ranking.nth_by_position(debits, "amount", 7),
+        "top_imps_debits": _top_debits(debits),
+        "category_counts": rails.where(F.col("transaction_category").isin(*pay.LISTED_CATEGORIES)).select(
+            "transaction_category", "total_transactions", "debit_count", "credit_count"),
+        "category_summary": rails,
+        "load_amount_summary": distribution.amount_summary(credits.select("amount")),
         "load_amount_histogram": distribution.histogram(amounts),
         "load_amount_normal_fit": distribution.normal_fit(amounts),
         "load_amount_box_plot": distribution.box_plot_stats(amounts, figures=figures),
-        "load_amount_outliers": distribution.box_plot_outliers(loads, figures=figures),
+        "load_amount_outliers": distribution.box_plot_outliers(
+            loads.select("txn_id", "user_id", "txn_time", "amount"), figures=figures),
         "debit_cohort_grid": cohorts.cohort_grid_from_cells(cells),
-        "cohort_sizes": cohorts.cohort_sizes(txns),
+        "cohort_sizes": cells.where("cohort_month = active_month").select("cohort_month", F.col("active_users").alias("users")),
         "cohort_heat_cells": cohorts.heat_cells_from_cells(cells),
         "top_decile_users": ranking.top_ntile(totals).select(
             "user_id", "net_amount", "total_debit", "total_credit", "decile"),
