@@ -2,11 +2,12 @@
 
 An account's net amount changes only in months in which it has lines, so the work follows
 these changes, not accounts times months. Values are dealt into ranges; counts per range and
-month tell in which range each month's border lies, and only that range is looked at closely.
+month tell in which range each month's border lies, and only that range is split further.
 """
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -14,14 +15,17 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from tallyspark.functions.dates import month_start
 from tallyspark.operators.payments import CREDIT, DEBIT, signed_part
 
+#: A range of values with at most this many changes is looked at value by value.
+CLOSE_LOOK = 20_000
 _LEAST = Decimal("-999999999999999999999999999.99")
 
 
 def monthly_standings(txns: DataFrame) -> DataFrame:
     """Net amount of each account as of each month in which it has lines.
 
-    ``until`` is the next such month and ``before`` the net amount up to then. An account
-    has at most one row a month here, whatever the number of its lines.
+    ``until`` is the next such month, ``before`` the net amount before this one, and ``first``
+    marks an account's first month. An account has at most one row a month here, whatever the
+    number of its lines.
     """
     months = (txns.where("txn_time IS NOT NULL").groupBy("user_id", month_start(F.col("txn_time")).alias("txn_month"))
               .agg(F.sum(signed_part(DEBIT)).alias("_debit"), F.sum(signed_part(CREDIT)).alias("_credit")))
@@ -30,7 +34,15 @@ def monthly_standings(txns: DataFrame) -> DataFrame:
     debit, credit = (F.sum(c).over(so_far).cast("decimal(28,2)") for c in ("_debit", "_credit"))
     return (months.withColumn("net_amount", debit - credit)
             .select("user_id", "txn_month", "net_amount", F.lead("txn_month").over(in_order).alias("until"),
-                    F.lag("net_amount").over(in_order).alias("before")))
+                    F.lag("net_amount").over(in_order).alias("before"),
+                    F.lag("txn_month").over(in_order).isNull().alias("first")))
+
+
+def least_place(accounts: int, threshold: float) -> int:
+    """The fewest accounts that must be smaller for a percent rank of ``threshold``."""
+    others = max(accounts - 1, 1)
+    place = math.ceil(threshold * others)  # the product may be rounded, so its neighbours are tried too
+    return next(k for k in (place - 1, place, place + 1) if k / others >= threshold)
 
 
 def monthly_borders(standings: DataFrame, threshold: float) -> list[tuple]:
@@ -38,30 +50,48 @@ def monthly_borders(standings: DataFrame, threshold: float) -> list[tuple]:
 
     An account belongs to the top share if its percent rank, (smaller values) / (accounts - 1),
     is at least ``threshold``; NULL is the smallest value. ``value`` is None if nobody does.
+    One row per month reaches the driver in each step.
     """
-    changes = (standings.select("net_amount", F.explode(F.array(
-        F.struct(F.col("txn_month").alias("month"), F.lit(1).alias("n")),
-        F.struct(F.col("until").alias("month"), F.lit(-1).alias("n")))).alias("_c"))
-        .where("_c.month IS NOT NULL").groupBy("net_amount", F.col("_c.month").alias("txn_month")).agg(F.sum("_c.n").alias("n")))
-    changes = changes.repartitionByRange("net_amount").withColumn("_part", F.spark_partition_id()).checkpoint()
-    months = [r[0] for r in changes.select("txn_month").distinct().orderBy("txn_month").collect()]
-    if not months:
-        return []
-    # Accounts standing in each range of values at the end of each month.
-    every = changes.select("_part").distinct().select("_part", F.explode(F.array(*map(F.lit, months))).alias("txn_month"))
-    per_part = changes.groupBy("_part", "txn_month").agg(F.sum("n").alias("n"))
-    by_part = Window.partitionBy("_part").orderBy("txn_month").rowsBetween(Window.unboundedPreceding, 0)
-    by_month = Window.partitionBy("txn_month")
-    standing = every.join(per_part, ["_part", "txn_month"], "left").withColumn("_here", F.coalesce(F.sum("n").over(by_part), F.lit(0)))
-    upto = F.sum("_here").over(by_month.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0))
-    others = F.greatest(F.sum("_here").over(by_month) - 1, F.lit(1))
-    guess = F.ceil(others * F.lit(threshold))  # the product may be rounded, so its neighbours are tried too
-    place = F.when((guess - 1) / others >= threshold, guess - 1).when(guess / others >= threshold, guess).otherwise(guess + 1)
-    wanted = (standing.withColumn("_place", place).withColumn("_below", upto - F.col("_here"))
-              .where((F.col("_below") <= F.col("_place")) & (F.col("_place") < F.col("_below") + F.col("_here")))
-              .select("_part", F.col("txn_month").alias("month"), "_place", "_below"))
-    # One range a month: its values as they stood then, in order.
-    values = (changes.join(F.broadcast(wanted), "_part").where("txn_month <= month")
+    spark = standings.sparkSession
+    parts = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    entry = F.struct(F.col("txn_month").alias("month"), F.lit(1).alias("n"))
+    leaving = F.struct(F.col("until").alias("month"), F.lit(-1).alias("n"))
+    changes = (standings.select("net_amount", F.explode(F.array(entry, leaving)).alias("_c")).where("_c.month IS NOT NULL")
+               .groupBy("net_amount", F.col("_c.month").alias("txn_month")).agg(F.sum("_c.n").alias("n"))
+               .withColumn("_range", F.lit(0)))
+    accounts, targets, months = 0, [], []
+    # Accounts join once and never leave as a whole.
+    for month, joined in standings.groupBy("txn_month").agg(F.count_if(F.col("first"))).orderBy("txn_month").collect():
+        accounts += joined
+        months.append(month)
+        place = least_place(accounts, threshold)
+        if place < accounts:
+            targets.append((month, 0, place, 0))
+    if not targets:
+        return [(m, None, False) for m in months]
+    schema, rows = "month date, _range int, _place bigint, _below bigint", None
+    by_range = Window.partitionBy("_range").orderBy("txn_month").rowsBetween(Window.unboundedPreceding, 0)
+    upto = F.sum("_here").over(Window.partitionBy("txn_month").orderBy("_range").rowsBetween(Window.unboundedPreceding, 0))
+    while rows is None or CLOSE_LOOK < rows < before:
+        # Split the ranges that hold a border, and find the part that holds it now.
+        before, ranges = rows or math.inf, sorted({r for _, r, _, _ in targets})
+        number = F.array_position(F.array(*map(F.lit, ranges)), F.col("_old")).cast("int") - 1
+        changes = (changes.where(F.col("_range").isin(ranges)).withColumnRenamed("_range", "_old")
+                   .repartitionByRange(parts, "_old", "net_amount")
+                   .withColumn("_range", F.spark_partition_id() * len(ranges) + number).checkpoint())
+        counts = changes.groupBy("_old", "_range", "txn_month").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("_rows"))
+        every = counts.groupBy("_old", "_range").agg(F.sum("_rows").alias("_size")).withColumn(
+            "txn_month", F.explode(F.array(*map(F.lit, months))))
+        standing = every.join(counts.select("_range", "txn_month", "n"), ["_range", "txn_month"], "left").withColumn(
+            "_here", F.coalesce(F.sum("n").over(by_range), F.lit(0)))
+        wanted = F.broadcast(spark.createDataFrame(targets, schema).withColumnsRenamed({"month": "txn_month", "_range": "_old"}))
+        found = (standing.join(wanted, ["_old", "txn_month"]).withColumn("_below", F.col("_below") + upto - F.col("_here"))
+                 .where("_below <= _place AND _place < _below + _here")
+                 .select("txn_month", "_range", "_place", "_below", "_size").collect())
+        targets, rows = [tuple(r)[:4] for r in found], max(r["_size"] for r in found)
+        changes = changes.drop("_old")
+    # The values of one small range a month, as they stood then, in order.
+    values = (changes.join(F.broadcast(spark.createDataFrame(targets, schema)), "_range").where("txn_month <= month")
               .groupBy("month", "_place", "_below", "net_amount").agg(F.sum("n").alias("n")).where("n > 0"))
     smaller = F.col("_below") + F.sum("n").over(
         Window.partitionBy("month").orderBy("net_amount").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")

@@ -32,7 +32,8 @@ def write_tables(folder, lines, exports=()):
     return str(folder)
 
 
-def test_movements_with_ties_nulls_and_few_accounts(spark, tmp_path):
+def test_movements_with_ties_nulls_and_few_accounts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(movements, "CLOSE_LOOK", 4)  # ranges are split several times
     for seed, n, users in ((1, 300, 40), (2, 60, 3), (3, 12, 12), (4, 5, 1)):
         folder = write_tables(tmp_path / str(seed), made_up_lines(seed, n, users))
         assert_same(plans.top_tenth_movements(spark, folder), folder, movements.TOP_TENTH_MOVEMENTS_SQL)
