@@ -3,7 +3,8 @@
 Rows are dealt into buckets by a hash of their key. A version writes its changed rows into
 their buckets and a list of the files that make up each bucket now, so publishing costs
 time in proportion to the change. Among the files of a bucket the latest row of a key
-counts. A bucket of many files is merged into one when it changes.
+counts. A bucket of many files is merged into one when it changes. Each of these files is a
+folder, in which a large bucket has several parts, so no task writes more than a share of it.
 
 Nothing is overwritten or deleted: a reader keeps the version it began with, and a version
 that was interrupted before its list was complete is never seen.
@@ -92,7 +93,8 @@ class KeyedTable:
 
         def write(rows: DataFrame) -> dict[int, str]:
             place = f"{self.root}/rows/{version}-{uuid.uuid4().hex}"
-            rows.withColumn("_bucket", self._bucket(buckets)).repartition("_bucket").write.partitionBy("_bucket").parquet(place)
+            # Rebalancing keeps a bucket together, but deals a large one out to several tasks.
+            rows.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(place)
             return self._paths(place)
 
         new = [(b, buckets, path) for b, path in write(changes.withColumn("_version", F.lit(version).cast("long"))).items()]

@@ -1,6 +1,6 @@
 import random
 
-from pyspark.sql import types as T
+from pyspark.sql import functions as F, types as T
 
 from tallyspark.sources import keyed
 from tallyspark.sources.keyed import KeyedTable
@@ -37,3 +37,20 @@ def test_a_change_of_one_row_writes_one_bucket(spark, scratch, monkeypatch):
         assert len(added) == 1 and len(before) == 10
     assert len(table.files(keyed.MOST_FILES)) == 10  # merged once
     assert {r["value"] for r in table.read(version).where("n = 7").collect()} == {f"new{version}"} and table.read(version).count() == 1000
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark, scratch):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    table = KeyedTable(spark, scratch, SCHEMA, ["name", "n"])
+    rows = spark.range(0, 40_000, 1, 16).selectExpr("'a' name", "id n", "sha2(string(id), 256) value")
+    try:
+        spark.conf.set(size, "256k")
+        table.publish(rows, 0, None)
+        table.publish(rows.withColumn("value", F.lower("value")), 1, 0)
+    finally:
+        spark.conf.set(size, before)
+    for file in table.files(1):
+        parts = [r["count"] for r in spark.read.parquet(file["path"]).groupBy(F.input_file_name()).count().collect()]
+        assert sum(parts) == 40_000 and max(parts) < 10_000
+    assert len(table.files(1)) == 2 and table.read(1).count() == 40_000
