@@ -151,7 +151,7 @@ def _pass(coder: _Encoder | _Decoder, table: np.ndarray) -> None:
         deeper = own + ((last * 5 ^ older * 3 ^ last >> 7) & _SLOTS - 1)
         one, two = first.take(slot), second.take(deeper)
         if encoding:
-            ids = table[t]
+            ids = table[t].astype(np.int64)
             kind = np.where(ids == two, 0, np.where(ids == one, 1, _SIZE.take(ids) + 2))
         else:
             kind = mix.find(coder.value(mix_bits), None)
@@ -174,7 +174,7 @@ def encode_blocks(ids: np.ndarray) -> list[tuple[int, int, bytes]]:
     n = -(-len(ids) // BLOCK)
     if not n:
         return []
-    table = np.zeros((n, BLOCK), np.int64)
+    table = np.zeros((n, BLOCK), np.uint16)
     table.ravel()[:len(ids)] = ids
     steps = min(len(ids), BLOCK)
     coder = _Encoder(n, steps)
@@ -187,10 +187,10 @@ def decode_blocks(blocks: list[tuple[int, int, bytes]]) -> np.ndarray:
     """The ids of blocks, in order. Raises ValueError if a block's checksum differs."""
     if not blocks:
         return np.zeros(0, np.uint16)
-    table = np.zeros((max(n for n, _, _ in blocks), len(blocks)), np.int64)
+    table = np.zeros((max(n for n, _, _ in blocks), len(blocks)), np.uint16)
     _pass(_Decoder([code for _, _, code in blocks]), table)
     found = [row[:n] for row, (n, _, _) in zip(np.ascontiguousarray(table.T), blocks, strict=True)]
     for i, (ids, (_, check, _)) in enumerate(zip(found, blocks, strict=True)):
         if zlib.crc32(ids.astype("<u4").tobytes()) != check:
             raise ValueError(f"block {i} of {len(blocks)} is damaged")
-    return np.concatenate(found).astype(np.uint16)
+    return np.concatenate(found)

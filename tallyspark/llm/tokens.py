@@ -29,13 +29,14 @@ from tallyspark.session import fresh_dir
 
 END_ID = 2
 #: Most blocks coded in step; more use the processor better and take more memory.
-TOGETHER = 1024
+TOGETHER = 2048
 _GAPS = gap_bytes(" ", range(9, 14))
 _PLAIN = gap_bytes(range(48, 58), range(65, 91), range(97, 123))
 _MARKS = gap_bytes(range(33, 127)) & ~_PLAIN
 #: White space beyond ASCII, which byte-level BPE cuts like the other.
 _WIDE = "[\\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
-_CACHED = 500_000
+#: Known pieces at most, in about 40 bytes each.
+_CACHED = 2_000_000
 
 
 def _pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -68,18 +69,23 @@ class ByteEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        # The first entry is the end id.
-        self.known, self.ids = {}, np.array([END_ID], np.uint16)
+        # Hashes are sorted; ``entries`` tells which start and size are theirs. The first entry is the
+        # end id, under the hash of no bytes, which no piece has.
+        self.known, self.entries, self.ids = np.zeros(1, np.int64), np.zeros(1, np.int32), np.array([END_ID], np.uint16)
         self.starts, self.sizes = np.zeros(1, np.int64), np.ones(1, np.int64)
 
-    def _learn(self, hashes: list[int], pieces: list[str]) -> None:
-        found = [x.ids for x in self.library.encode_batch_fast(pieces, add_special_tokens=False)]
-        self.known.update(zip(hashes, range(len(self.sizes), len(self.sizes) + len(found)), strict=True))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.uint16, int(sizes.sum()))
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        # The library encodes each piece of a list by itself; a list costs less than as many texts.
+        lists = [pieces[i:i + 100] for i in range(0, len(pieces), 100)]
+        found = self.library.encode_batch(lists, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.concatenate([np.bincount(x.word_ids, minlength=len(some)) for x, some in zip(found, lists, strict=True)])
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.known, hashes[order])
+        self.known = np.insert(self.known, at, hashes[order])
+        self.entries = np.insert(self.entries, at, len(self.sizes) + order)
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
         self.sizes = np.append(self.sizes, sizes)
-        self.ids = np.append(self.ids, ids)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(x.ids for x in found), np.uint16, int(sizes.sum())))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each with an end id, and how many each has."""
@@ -89,13 +95,15 @@ class ByteEncoder:
         codes, hashes = pd.factorize(span_hashes(data, cuts, ends).view(np.int64))
         if len(self.known) > _CACHED:
             self._forget()
-        new = [i for i, key in enumerate(hashes.tolist()) if key not in self.known]
-        if new:
+        new = np.flatnonzero(self.known[np.searchsorted(self.known[:-1], hashes)] != hashes)
+        if len(new):
             whole = data.tobytes()
             at = np.empty(len(hashes), np.int64)
-            at[codes[::-1]] = np.arange(len(codes))[::-1]
-            self._learn(hashes[new].tolist(), [whole[a:b].decode() for a, b in zip(cuts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)])
-        entry = np.fromiter(map(self.known.__getitem__, hashes.tolist()), np.int64, len(hashes))[codes]
+            at[codes[::-1]] = cuts[::-1]
+            to = np.empty(len(hashes), np.int64)
+            to[codes[::-1]] = ends[::-1]
+            self._learn(hashes[new], [whole[a:b].decode() for a, b in zip(at[new].tolist(), to[new].tolist(), strict=True)])
+        entry = self.entries[np.searchsorted(self.known, hashes)][codes]
         owned = np.searchsorted(cuts, offsets)
         entry = np.insert(entry, owned[1:], 0)
         owned = owned + np.arange(len(owned))

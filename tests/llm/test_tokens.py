@@ -3,9 +3,11 @@ import zlib
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tallyspark.llm import tokens
 from tallyspark.llm.coder import BLOCK, decode_blocks, encode_blocks
 from tallyspark.llm.tokens import default_tokenizer, read_tokens, write_tokens
 
@@ -41,3 +43,16 @@ def test_files_hold_what_the_library_encodes(spark, sf0001, scratch):
         start += len(ids)
     write_tokens(docs.limit(0), default_tokenizer(), f"{scratch}/none")
     assert read_tokens(spark, f"{scratch}/none").count() == 0
+
+
+def test_known_pieces_give_the_same_ids_before_and_after_they_are_forgotten(monkeypatch):
+    encoder, learnt = tokens.ByteEncoder(default_tokenizer()), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda hashes, pieces: (learnt.append(len(pieces)), learn(hashes, pieces)))
+    texts = [" ".join(f"w{i * k}é" for i in range(150)) for k in range(3)] + [None, "", "don't stop"]
+    expected = [[*encoder.library.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+    for most in (10**6, 10**6, 10):
+        monkeypatch.setattr(tokens, "_CACHED", most)
+        ids, counts = encoder.encode(pa.array(texts))
+        assert counts.tolist() == [len(x) for x in expected] and ids.tolist() == sum(expected, [])
+    assert len(learnt) == 2 and learnt[0] == learnt[1]  # nothing is learnt twice until it is forgotten
