@@ -66,6 +66,8 @@ class ByteEncoder:
         special = (re.escape(token.content) for token in self.library.get_added_tokens_decoder().values())
         #: Texts that can't be cut this way: with special tokens or white space beyond ASCII.
         self.whole = "|".join([_WIDE, *special])
+        # Byte-level BPE writes each byte as one character.
+        self.widths = np.array([len(self.library.id_to_token(i) or "") for i in range(self.library.get_vocab_size())])
         self._forget()
 
     def _forget(self) -> None:
@@ -76,16 +78,24 @@ class ByteEncoder:
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         # The library encodes each piece of a list by itself; a list costs less than as many texts.
-        lists = [pieces[i:i + 100] for i in range(0, len(pieces), 100)]
-        found = self.library.encode_batch(lists, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.concatenate([np.bincount(x.word_ids, minlength=len(some)) for x, some in zip(found, lists, strict=True)])
+        # It is faster without telling which ids are whose, which their bytes tell as well.
+        lists = [pieces[i:i + 1000] for i in range(0, len(pieces), 1000)]
+        found = self.library.encode_batch_fast(lists, is_pretokenized=True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(x.ids for x in found), np.uint16)
+        done, ends = np.cumsum(self.widths[ids]), np.cumsum([len(piece.encode()) for piece in pieces])
+        last = np.searchsorted(done, ends)
+        if last[-1] + 1 == len(ids) and (done[last] == ends).all():
+            sizes = np.diff(last, prepend=-1)
+        else:  # the tokenizer changes texts
+            found = self.library.encode_batch(lists, is_pretokenized=True, add_special_tokens=False)
+            sizes = np.concatenate([np.bincount(x.word_ids, minlength=len(some)) for x, some in zip(found, lists, strict=True)])
         order = np.argsort(hashes)
         at = np.searchsorted(self.known, hashes[order])
         self.known = np.insert(self.known, at, hashes[order])
         self.entries = np.insert(self.entries, at, len(self.sizes) + order)
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
         self.sizes = np.append(self.sizes, sizes)
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(x.ids for x in found), np.uint16, int(sizes.sum())))
+        self.ids = np.append(self.ids, ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each with an end id, and how many each has."""

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tallyspark.llm import tokens
+from tallyspark.llm import coder, tokens
 from tallyspark.llm.coder import BLOCK, decode_blocks, encode_blocks
 from tallyspark.llm.tokens import default_tokenizer, read_tokens, write_tokens
 
@@ -27,6 +27,17 @@ def test_blocks_give_the_ids_back(n):
             decode_blocks([(size, check ^ 1, code)])
 
 
+def test_encoding_looks_shares_up_for_many_steps_at_once(monkeypatch):
+    calls, share = [], coder._Shares.share
+    monkeypatch.setattr(coder._Shares, "share", lambda self, *at: (calls.append(1), share(self, *at))[1])
+    ids = (np.arange(3 * BLOCK) ** 2 % 50_021).astype(np.uint16)
+    blocks = encode_blocks(ids)
+    assert len(calls) <= BLOCK / 8
+    # Files that were written step by step stay readable: their code is the same.
+    assert zlib.crc32(b"".join(code for _, _, code in blocks)) == 1321966124
+    assert (decode_blocks(blocks) == ids).all()
+
+
 def test_files_hold_what_the_library_encodes(spark, sf0001, scratch):
     texts = [t for t, in duckdb.sql(f"SELECT text FROM '{sf0001}/documents.parquet'").fetchall()]
     texts += [None, "", " ", "a<|endoftext|>b", "don't  stop\r\n\n x ", "é😀 ​\xa0 12½", "x" * 9000, "a", "a"]
